@@ -70,7 +70,7 @@ def epoch_millis(instant: Column) -> Column:
 def parse_calendar_day(text: Column) -> Column:
     """``YYYY-MM-DD`` or ``YYYY.MM.DD`` -> date; any other text -> NULL."""
     valid = text.rlike(CALENDAR_DAY_PATTERN)
-    return F.when(valid, F.try_to_date(F.translate(text, ".", "-"), F.lit("yyyy-MM-dd")))
+    return F.when(valid, F.try_to_date(F.translate(text, ".", "-"), "yyyy-MM-dd"))
 
 
 def parse_local_datetime(text: Column) -> Column:
