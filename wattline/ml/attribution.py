@@ -17,16 +17,22 @@ their size is bounded by the tree settings (rounds x 2^(depth+1) nodes), not by
 
 from __future__ import annotations
 
+import sys
 from math import factorial
 
 import numpy as np
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wattline.ml.models import ModelSpec
 
+# The per-batch functions below travel to the Python workers by value, so the
+# workers need NumPy and pandas but not this package on their path.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 
 def tree_tables(spark: SparkSession, model_path: str) -> tuple[list[dict], list[float]]:
     """Node arrays of every tree of the saved boosted-tree stage, and the tree weights."""

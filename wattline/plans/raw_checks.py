@@ -168,3 +168,39 @@ def write_keyed_consumption(rows: DataFrame, table_path: str) -> None:
     keyed = latest_consumption(rows).withColumn(RAW_PARTITION, utc_date(F.col("Datum_von")))
     tables.write_partitioned(keyed, table_path, [RAW_PARTITION], ["area", "Datum_von"])
 
+
+
+# Reference SQL (DuckDB) for the key tests, the day filter, the spine and the dedupe.
+NULL_STARTS_SQL = " UNION ALL ".join(
+    f"SELECT '{f.table}' AS table_name, area, loaded_at FROM {f.table} WHERE Datum_von IS NULL"
+    for f in ENERGY_FEEDS)
+
+REPEATED_STARTS_SQL = " UNION ALL ".join(
+    f"SELECT '{f.table}' AS table_name, area, Datum_von, count(*) AS n FROM {f.table} "
+    f"WHERE Datum_von IS NOT NULL GROUP BY area, Datum_von HAVING count(*) > 1"
+    for f in ENERGY_FEEDS)
+
+REPEATED_POINTS_SQL = " UNION ALL ".join(
+    f"SELECT '{t}' AS table_name, location_id, date, count(*) AS n FROM {t} "
+    f"GROUP BY location_id, date HAVING count(*) > 1"
+    for t in WEATHER_RAW_TABLES)
+
+TIME_SPINE_SQL = """
+SELECT area, lo + k * INTERVAL 15 MINUTE AS timestamp_15min
+FROM (SELECT area, min(Datum_von) AS lo, max(Datum_von) AS hi
+      FROM actual_consumption WHERE Datum_von IS NOT NULL GROUP BY area) b,
+     range(0, CAST(epoch(hi - lo) / 900 AS BIGINT) + 1) r(k)
+"""
+
+LOCAL_DAY_RANGE_SQL = """
+SELECT * FROM actual_consumption
+WHERE Datum_von >= timezone('Europe/Berlin', TIMESTAMP '2024-10-20 00:00:00')
+  AND Datum_von <  timezone('Europe/Berlin', TIMESTAMP '2024-10-21 00:00:00')
+"""
+
+LATEST_GENERATION_SQL = (
+    "SELECT * EXCLUDE (rn) FROM (SELECT *, row_number() OVER (PARTITION BY area, Datum_von "
+    "ORDER BY loaded_at DESC, "
+    + ", ".join(f"{c} DESC NULLS LAST" for c in GENERATION.raw_columns)
+    + ", Datum_bis DESC NULLS LAST) AS rn FROM actual_energy_generation "
+    "WHERE Datum_von IS NOT NULL) WHERE rn = 1")

@@ -61,10 +61,6 @@ def stage_generation(raw: DataFrame) -> DataFrame:
     )
 
 
-WEATHER_ROUNDED = ("temperature_2m", "snowfall", "precipitation")
-RADIATION = ("direct_radiation", "diffuse_radiation")
-
-
 def stage_weather_actual(raw: DataFrame) -> DataFrame:
     """Hourly actuals: one-decimal measures, whole-number direction, ``solar_radiation``."""
     def r(c):
@@ -137,3 +133,31 @@ def staged_weather_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Staged 15-minute forecast weather rows."""
     return stage_weather_forecast(read_table(spark, tables_dir, "forecasted_weather"))
 
+
+
+# Reference SQL (DuckDB) for the staged energy feeds.  A double is rounded on its
+# shortest decimal text, half away from zero, as the staging rules require.
+def _duck_round(expr: str) -> str:
+    return f"CAST(round(CAST(CAST({expr} AS VARCHAR) AS DECIMAL(38,12)), 1) AS DECIMAL(10,1))"
+
+
+STAGED_CONSUMPTION_SQL = (
+    "SELECT area, Datum_von AS timestamp_15min, "
+    + ", ".join(f"{_duck_round(r)} AS {n}" for r, n in zip(CONSUMPTION.raw_columns,
+                                                          CONSUMPTION.staged_names))
+    + " FROM actual_consumption")
+
+STAGED_PRICES_SQL = (
+    "SELECT area, Datum_von AS timestamp_15min, "
+    + ", ".join(f"{_duck_round(r)} AS {n}" for r, n in zip(PRICES.raw_columns, PRICES.staged_names))
+    + " FROM market_prices_whole_sale")
+
+STAGED_GENERATION_SQL = (
+    "SELECT area, Datum_von AS timestamp_15min, "
+    + ", ".join(f"{_duck_round(f'coalesce({r}, 0)')} AS {n}"
+                for r, n in zip(GENERATION.raw_columns, GENERATION.staged_names))
+    + ", "
+    + ", ".join(_duck_round(" + ".join(
+        f"coalesce({GENERATION.raw_columns[GENERATION.staged_names.index(p)]}, 0)" for p in parts))
+        + f" AS {name}" for name, parts in GENERATION_TOTALS)
+    + " FROM actual_energy_generation")

@@ -49,15 +49,6 @@ STAGERS = (
 )
 
 
-def staged_latest(spark: SparkSession, tables_dir: str, feed: EnergyFeed, stager,
-                  area: str | None = None) -> DataFrame:
-    """Staged rows of a feed after keeping the latest load per (area, slot)."""
-    raw = read_table(spark, tables_dir, feed.table)
-    if area is not None:
-        raw = raw.where(F.col("area") == F.lit(area))
-    return stager(latest_raw(raw, feed))
-
-
 def align_on_spine(spine: DataFrame, inputs: list[DataFrame], key: str = KEY) -> DataFrame:
     """Left-join each input onto the spine by ``key``."""
     out = spine
@@ -66,21 +57,22 @@ def align_on_spine(spine: DataFrame, inputs: list[DataFrame], key: str = KEY) ->
     return out
 
 
-def wide_table(spark: SparkSession, tables_dir: str, area: str = MAIN_AREA,
-               weather_actual: DataFrame | None = None,
-               weather_forecast: DataFrame | None = None) -> DataFrame:
-    """139 columns: the slot, 42 energy and price columns, 48 + 48 weather columns."""
-    consumption_raw = read_table(spark, tables_dir, CONSUMPTION.table) \
-        .where(F.col("area") == F.lit(area))
-    hourly = read_table(spark, tables_dir, "historical_weather")
+def wide_table_from(raw: dict[str, DataFrame], area: str = MAIN_AREA,
+                    weather_actual: DataFrame | None = None,
+                    weather_forecast: DataFrame | None = None) -> DataFrame:
+    """The wide table from raw tables given by logical name (see :func:`wide_table`)."""
+    consumption_raw = raw[CONSUMPTION.table].where(F.col("area") == F.lit(area))
+    hourly = raw["historical_weather"]
     spine = cross_source_spine(consumption_raw, "Datum_von", hourly, "date")
-    energy = [prefix_columns(staged_latest(spark, tables_dir, feed, stager, area).drop("area"),
-                             feed.wide_prefix)
-              for feed, stager in STAGERS]
+    energy = []
+    for feed, stager in STAGERS:
+        feed_rows = raw[feed.table].where(F.col("area") == F.lit(area))
+        staged = stager(latest_raw(feed_rows, feed)).drop("area")
+        energy.append(prefix_columns(staged, feed.wide_prefix))
     if weather_actual is None:
         weather_actual = weather_actual_15min(hourly)
     if weather_forecast is None:
-        weather_forecast = weather_forecast_15min(read_table(spark, tables_dir, "forecasted_weather"))
+        weather_forecast = weather_forecast_15min(raw["forecasted_weather"])
     return align_on_spine(spine, [
         *energy,
         prefix_columns(weather_actual, WEATHER_ACTUAL_PREFIX),
@@ -88,6 +80,17 @@ def wide_table(spark: SparkSession, tables_dir: str, area: str = MAIN_AREA,
     ])
 
 
+WIDE_INPUTS = tuple(f.table for f, _ in STAGERS) + ("historical_weather", "forecasted_weather")
+
+
+def wide_table(spark: SparkSession, tables_dir: str, area: str = MAIN_AREA,
+               weather_actual: DataFrame | None = None,
+               weather_forecast: DataFrame | None = None) -> DataFrame:
+    """139 columns: the slot, 42 energy and price columns, 48 + 48 weather columns."""
+    raw = {name: read_table(spark, tables_dir, name) for name in WIDE_INPUTS}
+    return wide_table_from(raw, area, weather_actual, weather_forecast)
+
+
 WIDE_PARTITION = "slot_date"
 
 
