@@ -18,11 +18,8 @@ from wattline.sources.raw_tables import read_table
 GEN = GENERATION.wide_prefix
 PRICE = PRICES.wide_prefix
 LOAD = CONSUMPTION.wide_prefix
-ZERO = F.lit(0).cast("decimal(10,1)")
-
-
 def _zero_if_null(name: str) -> Column:
-    return F.coalesce(F.col(name), ZERO)
+    return F.coalesce(F.col(name), F.lit(0).cast("decimal(10,1)"))
 
 
 # Daily KPIs ---------------------------------------------------------------------------

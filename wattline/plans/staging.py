@@ -138,7 +138,7 @@ def staged_weather_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
 # Reference SQL (DuckDB) for the staged energy feeds.  A double is rounded on its
 # shortest decimal text, half away from zero, as the staging rules require.
 def _duck_round(expr: str) -> str:
-    return f"CAST(round(CAST(CAST({expr} AS VARCHAR) AS DECIMAL(38,12)), 1) AS DECIMAL(10,1))"
+    return f"CAST(round(CAST(CAST({expr} AS VARCHAR) AS DECIMAL(38,20)), 1) AS DECIMAL(10,1))"
 
 
 STAGED_CONSUMPTION_SQL = (
