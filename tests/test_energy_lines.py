@@ -57,3 +57,15 @@ def test_keyed_append_is_idempotent(spark, tmp_path):
     assert first.count() == 2
     again = energy_load.append_consumption_keyed(spark, df, spark.read.parquet(target), target)
     assert again.count() == 0
+
+
+def test_colliding_header_rejects_file(spark, tmp_path):
+    # made-up header whose two labels clean to the same column name
+    bad = "landing/energy/actual_consumption/area=DE-LU/2024-01-01_2024-01-01.csv"
+    data = [(bad, 1, "Datum von;Datum bis;Last (MWh);Last [MWh]"),
+            (bad, 2, "01.01.2024 00:00;01.01.2024 00:15;1,0;2,0")]
+    df = spark.createDataFrame(data, "file_name string, line_no bigint, line string")
+    names = {r["label"]: r["collides"] for r in energy_csv.header_identifiers(df).collect()}
+    assert names["Last (MWh)"] and names["Last [MWh]"] and not names["Datum von"]
+    loaded = energy_load.load_lines(spark, df, str(tmp_path / "out"))
+    assert loaded.count() == 0

@@ -12,7 +12,7 @@ from wattline.functions.times import utc_date, utc_hour
 from wattline.operators.spine import time_spine
 from wattline.plans.feeds import CONSUMPTION, GENERATION, MAIN_AREA, PRICES
 from wattline.plans.staging import stage_consumption, stage_generation, stage_prices
-from wattline.plans.wide import latest_raw, stored_wide_table
+from wattline.plans.wide import energy_wide_table, latest_raw
 from wattline.sources.raw_tables import read_table
 
 GEN = GENERATION.wide_prefix
@@ -61,7 +61,7 @@ def daily_kpis_from_wide(wide: DataFrame) -> DataFrame:
 
 def mart_daily_kpis(spark: SparkSession, tables_dir: str, area: str = MAIN_AREA) -> DataFrame:
     """Daily executive figures of one area from the wide table."""
-    return daily_kpis_from_wide(stored_wide_table(spark, tables_dir, area))
+    return daily_kpis_from_wide(energy_wide_table(spark, tables_dir, area))
 
 
 def per_area_daily_kpis(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -114,7 +114,7 @@ def generation_stack(wide: DataFrame) -> DataFrame:
 
 def mart_generation_stack(spark: SparkSession, tables_dir: str, area: str = MAIN_AREA) -> DataFrame:
     """Per quarter hour: price and generation layers for a stacked chart."""
-    return generation_stack(stored_wide_table(spark, tables_dir, area))
+    return generation_stack(energy_wide_table(spark, tables_dir, area))
 
 
 # Cross-border prices --------------------------------------------------------------------
@@ -153,7 +153,7 @@ def cross_border_prices(wide: DataFrame) -> DataFrame:
 def mart_cross_border_prices(spark: SparkSession, tables_dir: str,
                              area: str = MAIN_AREA) -> DataFrame:
     """Non-missing prices of six zones in long form with UTC date and hour."""
-    return cross_border_prices(stored_wide_table(spark, tables_dir, area))
+    return cross_border_prices(energy_wide_table(spark, tables_dir, area))
 
 
 HEATMAP_COLUMNS = (("1 - NL", "nl"), ("2 - DE/LU", "de_lu"), ("3 - BE", "be"),

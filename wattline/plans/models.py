@@ -11,14 +11,15 @@ from wattline.ml import attribution
 from wattline.ml import models as M
 from wattline.plans.feeds import MAIN_AREA
 from wattline.plans.marts import SOLAR_INDEX_WEIGHTS
-from wattline.plans.wide import stored_wide_table
-from wattline.session import new_run_folder
+from wattline.plans.wide import GENERATION, wide_table
+from wattline.session import materialize, new_run_folder
 
 GEN = "energy__actual_generation_"
 
 
 def _wide(spark: SparkSession, tables_dir: str, area: str = MAIN_AREA) -> DataFrame:
-    return stored_wide_table(spark, tables_dir, area)
+    """Wide-table rows with the generation and actual-weather columns the models read."""
+    return wide_table(spark, tables_dir, area, parts=(GENERATION.table, "weather_actual"))
 
 
 def training_rows_solar(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -34,7 +35,7 @@ def training_rows_wind(spark: SparkSession, tables_dir: str) -> DataFrame:
 def _train(spark: SparkSession, tables_dir: str, spec: M.ModelSpec, models_root: str | None = None,
            wide: DataFrame | None = None):
     wide = wide if wide is not None else _wide(spark, tables_dir)
-    rows = M.training_rows_solar(wide) if spec is M.SOLAR else M.training_rows_wind(wide)
+    rows = materialize(M.training_rows_solar(wide) if spec is M.SOLAR else M.training_rows_wind(wide))
     root = models_root or f"{new_run_folder(spark, 'models')}/models"
     model, report = M.train_and_save(rows, spec, root)
     return model, report, rows, root
@@ -137,7 +138,7 @@ def wind_prediction(wide: DataFrame, offshore, onshore) -> DataFrame:
 
 def mart_wind_prediction(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per slot: actual wind and the two tree models' predictions; stored as a table."""
-    wide = _wide(spark, tables_dir)
+    wide = materialize(_wide(spark, tables_dir))
     offshore, _, _, root = _train(spark, tables_dir, M.WIND_OFFSHORE, wide=wide)
     onshore = _train(spark, tables_dir, M.WIND_ONSHORE, models_root=root, wide=wide)[0]
     path = f"{root}/../mart_wind_prediction"
@@ -167,6 +168,6 @@ def weather_generation(wide: DataFrame, total_model) -> DataFrame:
 
 def mart_weather_generation(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per slot: wind actual vs. total-wind model, wind speeds, solar and radiation index."""
-    wide = _wide(spark, tables_dir)
+    wide = materialize(_wide(spark, tables_dir))
     model = _train(spark, tables_dir, M.WIND_TOTAL, wide=wide)[0]
     return weather_generation(wide, model)

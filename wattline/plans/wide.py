@@ -57,27 +57,41 @@ def align_on_spine(spine: DataFrame, inputs: list[DataFrame], key: str = KEY) ->
     return out
 
 
+ENERGY_PARTS = tuple(f.table for f, _ in STAGERS)
+WEATHER_PARTS = ("weather_actual", "weather_forecast")
+ALL_PARTS = ENERGY_PARTS + WEATHER_PARTS
+
+
 def wide_table_from(raw: dict[str, DataFrame], area: str = MAIN_AREA,
                     weather_actual: DataFrame | None = None,
-                    weather_forecast: DataFrame | None = None) -> DataFrame:
-    """The wide table from raw tables given by logical name (see :func:`wide_table`)."""
+                    weather_forecast: DataFrame | None = None,
+                    parts: tuple[str, ...] = ALL_PARTS) -> DataFrame:
+    """The wide table from raw tables given by logical name (see :func:`wide_table`).
+
+    ``parts`` limits the joined inputs to those a consumer reads.  Every input
+    holds one row per slot, so leaving one out removes its columns but never
+    changes the rows; the weather pivots, the costliest inputs, are then not
+    computed at all for reports that only read energy columns.
+    """
     consumption_raw = raw[CONSUMPTION.table].where(F.col("area") == F.lit(area))
     hourly = raw["historical_weather"]
     spine = cross_source_spine(consumption_raw, "Datum_von", hourly, "date")
-    energy = []
+    inputs = []
     for feed, stager in STAGERS:
+        if feed.table not in parts:
+            continue
         feed_rows = raw[feed.table].where(F.col("area") == F.lit(area))
         staged = stager(latest_raw(feed_rows, feed)).drop("area")
-        energy.append(prefix_columns(staged, feed.wide_prefix))
-    if weather_actual is None:
-        weather_actual = weather_actual_15min(hourly)
-    if weather_forecast is None:
-        weather_forecast = weather_forecast_15min(raw["forecasted_weather"])
-    return align_on_spine(spine, [
-        *energy,
-        prefix_columns(weather_actual, WEATHER_ACTUAL_PREFIX),
-        prefix_columns(weather_forecast, WEATHER_FORECAST_PREFIX),
-    ])
+        inputs.append(prefix_columns(staged, feed.wide_prefix))
+    if "weather_actual" in parts:
+        if weather_actual is None:
+            weather_actual = weather_actual_15min(hourly)
+        inputs.append(prefix_columns(weather_actual, WEATHER_ACTUAL_PREFIX))
+    if "weather_forecast" in parts:
+        if weather_forecast is None:
+            weather_forecast = weather_forecast_15min(raw["forecasted_weather"])
+        inputs.append(prefix_columns(weather_forecast, WEATHER_FORECAST_PREFIX))
+    return align_on_spine(spine, inputs)
 
 
 WIDE_INPUTS = tuple(f.table for f, _ in STAGERS) + ("historical_weather", "forecasted_weather")
@@ -85,10 +99,11 @@ WIDE_INPUTS = tuple(f.table for f, _ in STAGERS) + ("historical_weather", "forec
 
 def wide_table(spark: SparkSession, tables_dir: str, area: str = MAIN_AREA,
                weather_actual: DataFrame | None = None,
-               weather_forecast: DataFrame | None = None) -> DataFrame:
+               weather_forecast: DataFrame | None = None,
+               parts: tuple[str, ...] = ALL_PARTS) -> DataFrame:
     """139 columns: the slot, 42 energy and price columns, 48 + 48 weather columns."""
     raw = {name: read_table(spark, tables_dir, name) for name in WIDE_INPUTS}
-    return wide_table_from(raw, area, weather_actual, weather_forecast)
+    return wide_table_from(raw, area, weather_actual, weather_forecast, parts)
 
 
 WIDE_PARTITION = "slot_date"
@@ -108,9 +123,14 @@ def stored_wide_table(spark: SparkSession, tables_dir: str, area: str = MAIN_ARE
                       path: str | None = None) -> DataFrame:
     """Build the wide table once, store it, and return the stored copy.
 
-    Every report and model reads the stored table, so the joins and the weather
-    pivots run once per build rather than once per consumer.
+    Every report and model of a nightly run reads the stored table, so the
+    joins and the weather pivots run once per build rather than once per consumer.
     """
     path = path or f"{new_run_folder(spark, 'wide')}/wide_table"
     write_wide_table(wide_table(spark, tables_dir, area), path)
     return read_wide_table(spark, path)
+
+
+def energy_wide_table(spark: SparkSession, tables_dir: str, area: str = MAIN_AREA) -> DataFrame:
+    """The wide table's rows with the energy and price columns only."""
+    return wide_table(spark, tables_dir, area, parts=ENERGY_PARTS)
