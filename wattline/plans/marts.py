@@ -61,7 +61,8 @@ def daily_kpis_from_wide(wide: DataFrame) -> DataFrame:
 
 def mart_daily_kpis(spark: SparkSession, tables_dir: str, area: str = MAIN_AREA) -> DataFrame:
     """Daily executive figures of one area from the wide table."""
-    return daily_kpis_from_wide(energy_wide_table(spark, tables_dir, area))
+    parts = (CONSUMPTION.table, GENERATION.table, PRICES.table)
+    return daily_kpis_from_wide(energy_wide_table(spark, tables_dir, area, parts))
 
 
 def per_area_daily_kpis(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -114,7 +115,7 @@ def generation_stack(wide: DataFrame) -> DataFrame:
 
 def mart_generation_stack(spark: SparkSession, tables_dir: str, area: str = MAIN_AREA) -> DataFrame:
     """Per quarter hour: price and generation layers for a stacked chart."""
-    return generation_stack(energy_wide_table(spark, tables_dir, area))
+    return generation_stack(energy_wide_table(spark, tables_dir, area, (GENERATION.table, PRICES.table)))
 
 
 # Cross-border prices --------------------------------------------------------------------
@@ -153,7 +154,7 @@ def cross_border_prices(wide: DataFrame) -> DataFrame:
 def mart_cross_border_prices(spark: SparkSession, tables_dir: str,
                              area: str = MAIN_AREA) -> DataFrame:
     """Non-missing prices of six zones in long form with UTC date and hour."""
-    return cross_border_prices(energy_wide_table(spark, tables_dir, area))
+    return cross_border_prices(energy_wide_table(spark, tables_dir, area, (PRICES.table,)))
 
 
 HEATMAP_COLUMNS = (("1 - NL", "nl"), ("2 - DE/LU", "de_lu"), ("3 - BE", "be"),

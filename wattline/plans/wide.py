@@ -131,6 +131,7 @@ def stored_wide_table(spark: SparkSession, tables_dir: str, area: str = MAIN_ARE
     return read_wide_table(spark, path)
 
 
-def energy_wide_table(spark: SparkSession, tables_dir: str, area: str = MAIN_AREA) -> DataFrame:
-    """The wide table's rows with the energy and price columns only."""
-    return wide_table(spark, tables_dir, area, parts=ENERGY_PARTS)
+def energy_wide_table(spark: SparkSession, tables_dir: str, area: str = MAIN_AREA,
+                      parts: tuple[str, ...] = ENERGY_PARTS) -> DataFrame:
+    """The wide table's rows with the columns of the listed energy feeds only."""
+    return wide_table(spark, tables_dir, area, parts=parts)
