@@ -33,11 +33,12 @@ def lead_columns(df: DataFrame, columns: Sequence[str], key: Sequence[str] | str
 
     in_block = Window.partitionBy(*keys, "_block").orderBy(order)
     leads = [F.lead(c).over(in_block).alias(f"_lead_{c}") for c in columns]
-    rows = rows.select("*", F.lead(order).over(in_block).alias("_lead_t"), *leads)
+    rows = rows.select("*", F.lead(order).over(in_block).alias("_lead_t"),
+                       F.lag(order).over(in_block).isNull().alias("_is_first"), *leads)
 
-    firsts = (rows.groupBy(*keys, "_block")
-              .agg(F.min(F.struct(F.col(order).alias("t"), *[F.col(c) for c in columns]))
-                   .alias("_first")))
+    # one row per non-empty block: its first row, taken from the same window output
+    firsts = rows.where("_is_first").select(
+        *keys, "_block", F.struct(F.col(order).alias("t"), *[F.col(c) for c in columns]).alias("_first"))
     by_block = Window.partitionBy(*keys).orderBy("_block")
     following = firsts.select(*keys, "_block",
                               F.lead("_first").over(by_block).alias("_next_first"))

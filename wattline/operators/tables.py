@@ -35,7 +35,10 @@ def write_partitioned(df: DataFrame, path: str, partition_cols: Sequence[str],
     partition_cols = list(partition_cols)
     out = df
     if partition_cols:
-        out = out.repartition(*partition_cols)
+        # an explicit count keeps adaptive execution from folding the write into
+        # one task that would then write every partition on its own
+        tasks = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        out = out.repartition(tasks, *partition_cols)
     if partition_cols or sort_cols:
         out = out.sortWithinPartitions(*partition_cols, *sort_cols)
     (out.write.mode(mode)
