@@ -59,3 +59,34 @@ def test_actual_staging_rounding(spark):
     from wattline.functions.numbers import round_to_whole
     got = [r[0] for r in raw.select(round_to_whole(F.col("wind_direction_100m"))).collect()]
     assert got == [10, 360]
+
+
+def _raw_hourly(spark, rows):
+    schema = ("location_id long, city string, date timestamp, loaded_at timestamp, temperature_2m float, "
+              "wind_speed_100m float, wind_direction_100m float, snowfall float, precipitation float, "
+              "shortwave_radiation float, direct_radiation float, diffuse_radiation float")
+    return spark.createDataFrame(rows, schema)
+
+
+def test_refresh_replaces_window_and_is_idempotent(spark, tmp_path):
+    def row(hour, value, loaded):
+        return (1, "Kiel", T0 + dt.timedelta(hours=hour), T0 + dt.timedelta(hours=loaded),
+                value, 1.0, 1.0, 0.0, 0.0, 0.0, 0.0, 0.0)
+
+    old = [row(h, 1.0, 0) for h in range(0, 120)]
+    late = [row(100, 9.0, 200), row(10, 9.0, 200)]   # one revision inside the lookback, one before it
+    raw = _raw_hourly(spark, old + late)
+    as_of = T0 + dt.timedelta(hours=150)
+    path = str(tmp_path / "table")
+    weather.write_weather_table(weather.weather_actual_15min(raw.where(F.col("loaded_at") < as_of)), path)
+    after = weather.refresh_weather_table(spark, path, raw, as_of, weather.weather_actual_15min,
+                                          str(tmp_path / "staging"))
+    first_rows = sorted(map(tuple, after.collect()))
+    temps = {r["timestamp_15min"].replace(tzinfo=None): float(r["temperature_2m_kiel"])
+             for r in after.collect()}
+    naive = T0.replace(tzinfo=None)
+    assert temps[naive + dt.timedelta(hours=100)] == 9.0      # inside the window: replaced
+    assert temps[naive + dt.timedelta(hours=10)] == 1.0       # before the window: never reached
+    again = weather.refresh_weather_table(spark, path, raw, as_of, weather.weather_actual_15min,
+                                          str(tmp_path / "staging"))
+    assert sorted(map(tuple, again.collect())) == first_rows
