@@ -6,7 +6,7 @@ from decimal import Decimal
 import duckdb
 import pytest
 
-from wattline.plans import raw_checks, staging
+from wattline.plans import marts, raw_checks, staging, weather, weather_load
 
 CASES = [
     ("stage_consumption", staging.staged_consumption, staging.STAGED_CONSUMPTION_SQL),
@@ -18,9 +18,20 @@ CASES = [
     ("time_spine", raw_checks.time_spine, raw_checks.TIME_SPINE_SQL),
     ("local_day_range", raw_checks.local_day_range, raw_checks.LOCAL_DAY_RANGE_SQL),
     ("dedupe_raw_latest", raw_checks.dedupe_raw_latest, raw_checks.LATEST_GENERATION_SQL),
+    ("interpolate_linear", weather.interpolate_weather, weather.INTERPOLATED_WEATHER_SQL),
+    ("pivot_weather_actual", weather.pivot_weather_actual, weather.PIVOT_WEATHER_ACTUAL_SQL),
+    ("pivot_weather_forecast", weather.pivot_weather_forecast, weather.PIVOT_WEATHER_FORECAST_SQL),
+    ("stage_generation_forecast", staging.staged_generation_forecast,
+     staging.STAGED_GENERATION_FORECAST_SQL),
+    ("mart_daily_kpis", marts.mart_daily_kpis, marts.DAILY_KPIS_SQL),
+    ("per_area_daily_kpis", marts.per_area_daily_kpis, marts.PER_AREA_DAILY_KPIS_SQL),
+    ("daily_rollup", marts.daily_rollup, marts.DAILY_ROLLUP_SQL),
+    ("zone_prices_long", marts.zone_prices_long, marts.ZONE_PRICES_LONG_SQL),
+    ("cross_source_spine", raw_checks.cross_source_spine, raw_checks.CROSS_SOURCE_SPINE_SQL),
+    ("local_midnight_epoch", weather_load.local_midnight_epoch, weather_load.LOCAL_MIDNIGHT_EPOCH_SQL),
 ]
 TABLES = ["actual_consumption", "actual_energy_generation", "forecasted_energy_generation_day_ahead",
-          "market_prices_whole_sale", "historical_weather", "forecasted_weather"]
+          "market_prices_whole_sale", "historical_weather", "forecasted_weather", "weather_requests"]
 
 
 def _norm(v):

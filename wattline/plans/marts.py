@@ -223,3 +223,78 @@ SOLAR_INDEX_WEIGHTS = (
 
 def solar_index(wide: DataFrame) -> Column:
     return weighted_index(dict(SOLAR_INDEX_WEIGHTS)).cast("decimal(16,3)")
+
+
+# Reference SQL (DuckDB) ----------------------------------------------------------------------
+
+def _latest_staged_sql(feed, area: str | None) -> str:
+    from wattline.plans.reference_sql import latest_rows
+    from wattline.plans.staging import staged_feed_sql
+    where = "Datum_von IS NOT NULL" + (f" AND area = '{area}'" if area else "")
+    latest = latest_rows(feed.table, ["area", "Datum_von"], ["loaded_at", *feed.raw_columns, "Datum_bis"],
+                         where)
+    return staged_feed_sql(feed, latest)
+
+
+def _kpi_select(group: str) -> str:
+    from wattline.plans.reference_sql import rounded_ratio, tenths
+    pg = f"sum({tenths('p')} * {tenths('g')})"
+    d = f"(10 * sum({tenths('g')}))"
+    avg = rounded_ratio(pg, d, 2)
+    flag = (f"CASE WHEN {d} IS NULL OR {d} = 0 THEN 'Normal' "
+            f"WHEN sign({pg}) * sign({d}) < 0 THEN 'Negative' "
+            f"WHEN ({d} > 0 AND {pg} > 150 * {d}) OR ({d} < 0 AND {pg} < 150 * {d}) THEN 'High Spike' "
+            f"ELSE 'Normal' END")
+    return (f"SELECT {group}CAST(timestamp_15min AS DATE) AS energy_date, "
+            f"CAST(sum(r) AS DECIMAL(20,1)) AS total_renewable_gen, "
+            f"CAST(sum(g) AS DECIMAL(20,1)) AS total_daily_gen, {avg} AS avg_price_de_lu, "
+            f"CAST(max(q) AS DECIMAL(38,2)) AS peak_residual_load, "
+            f"CAST(min(p) AS DECIMAL(38,2)) AS min_price_de_lu, "
+            f"CAST(max(p) AS DECIMAL(38,2)) AS max_price_de_lu, "
+            f"{rounded_ratio(f'sum({tenths(chr(114))})', f'sum({tenths(chr(103))})', 4)} "
+            f"AS renewable_share_pct, {flag} AS price_status_flag")
+
+
+def _kpi_slots_sql(spine: str, area: str | None, keys: str) -> str:
+    return (f"WITH spine AS ({spine}), "
+            f"gen AS ({_latest_staged_sql(GENERATION, area)}), "
+            f"prices AS ({_latest_staged_sql(PRICES, area)}), "
+            f"cons AS ({_latest_staged_sql(CONSUMPTION, area)}), "
+            f"slots AS (SELECT spine.*, prices.de_lu AS p, gen.total_generation AS g, "
+            f"gen.total_renewable_energy AS r, cons.residuallast AS q FROM spine "
+            f"LEFT JOIN gen USING ({keys}) LEFT JOIN prices USING ({keys}) "
+            f"LEFT JOIN cons USING ({keys})) ")
+
+
+DAILY_KPIS_SQL = (
+    _kpi_slots_sql(
+        "SELECT lo + k * INTERVAL 15 MINUTE AS timestamp_15min FROM "
+        f"(SELECT (SELECT min(Datum_von) FROM actual_consumption WHERE area = '{MAIN_AREA}') AS lo, "
+        "(SELECT max(date) FROM historical_weather) AS hi) b, "
+        "range(0, CAST(epoch(hi - lo) / 900 AS BIGINT) + 1) r(k) WHERE lo <= hi",
+        MAIN_AREA, "timestamp_15min")
+    + _kpi_select("") + " FROM slots GROUP BY energy_date")
+
+PER_AREA_DAILY_KPIS_SQL = (
+    _kpi_slots_sql(
+        "SELECT area, lo + k * INTERVAL 15 MINUTE AS timestamp_15min FROM "
+        "(SELECT area, min(Datum_von) AS lo, max(Datum_von) AS hi FROM actual_consumption "
+        "WHERE Datum_von IS NOT NULL GROUP BY area) b, "
+        "range(0, CAST(epoch(hi - lo) / 900 AS BIGINT) + 1) r(k)",
+        None, "area, timestamp_15min")
+    + _kpi_select("area, ") + " FROM slots GROUP BY area, energy_date")
+
+DAILY_ROLLUP_SQL = (
+    f"WITH staged AS ({_latest_staged_sql(CONSUMPTION, None)}), "
+    "long AS (" + " UNION ALL ".join(
+        f"SELECT area, timestamp_15min, '{m}' AS measure, {m} AS value FROM staged"
+        for m in CONSUMPTION.staged_names) + ") "
+    "SELECT area, CAST(timestamp_15min AS DATE) AS energy_date, measure, "
+    "CAST(sum(value) AS DECIMAL(20,1)) AS total, CAST(min(value) AS DECIMAL(10,1)) AS low, "
+    "CAST(max(value) AS DECIMAL(10,1)) AS high, count(value) AS slots "
+    "FROM long GROUP BY area, energy_date, measure")
+
+ZONE_PRICES_LONG_SQL = (
+    f"WITH staged AS ({_latest_staged_sql(PRICES, None)}) "
+    + " UNION ALL ".join(f"SELECT area, timestamp_15min, '{z}' AS zone, {z} AS price FROM staged "
+                         f"WHERE {z} IS NOT NULL" for z in PRICES.staged_names))

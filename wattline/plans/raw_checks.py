@@ -204,3 +204,9 @@ LATEST_GENERATION_SQL = (
     + ", ".join(f"{c} DESC NULLS LAST" for c in GENERATION.raw_columns)
     + ", Datum_bis DESC NULLS LAST) AS rn FROM actual_energy_generation "
     "WHERE Datum_von IS NOT NULL) WHERE rn = 1")
+
+CROSS_SOURCE_SPINE_SQL = (
+    "SELECT lo + k * INTERVAL 15 MINUTE AS timestamp_15min FROM "
+    f"(SELECT (SELECT min(Datum_von) FROM actual_consumption WHERE area = '{MAIN_AREA}') AS lo, "
+    "(SELECT max(date) FROM historical_weather) AS hi) b, "
+    "range(0, CAST(epoch(hi - lo) / 900 AS BIGINT) + 1) r(k) WHERE lo <= hi")

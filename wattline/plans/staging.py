@@ -135,29 +135,22 @@ def staged_weather_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 
-# Reference SQL (DuckDB) for the staged energy feeds.  A double is rounded on its
-# shortest decimal text, half away from zero, as the staging rules require.
-def _duck_round(expr: str) -> str:
-    return f"CAST(round(CAST(CAST({expr} AS VARCHAR) AS DECIMAL(38,20)), 1) AS DECIMAL(10,1))"
-
-
-STAGED_CONSUMPTION_SQL = (
-    "SELECT area, Datum_von AS timestamp_15min, "
-    + ", ".join(f"{_duck_round(r)} AS {n}" for r, n in zip(CONSUMPTION.raw_columns,
-                                                          CONSUMPTION.staged_names))
-    + " FROM actual_consumption")
-
-STAGED_PRICES_SQL = (
-    "SELECT area, Datum_von AS timestamp_15min, "
-    + ", ".join(f"{_duck_round(r)} AS {n}" for r, n in zip(PRICES.raw_columns, PRICES.staged_names))
-    + " FROM market_prices_whole_sale")
-
-STAGED_GENERATION_SQL = (
-    "SELECT area, Datum_von AS timestamp_15min, "
-    + ", ".join(f"{_duck_round(f'coalesce({r}, 0)')} AS {n}"
-                for r, n in zip(GENERATION.raw_columns, GENERATION.staged_names))
-    + ", "
-    + ", ".join(_duck_round(" + ".join(
-        f"coalesce({GENERATION.raw_columns[GENERATION.staged_names.index(p)]}, 0)" for p in parts))
-        + f" AS {name}" for name, parts in GENERATION_TOTALS)
-    + " FROM actual_energy_generation")
+# Reference SQL (DuckDB) for the staged energy feeds.
+def staged_feed_sql(feed: EnergyFeed, source: str, keep: str = "area, Datum_von AS timestamp_15min") -> str:
+    """Staged columns of ``feed`` over the rows of ``source`` (a table or subquery)."""
+    from wattline.plans.reference_sql import round_text
+    if feed is GENERATION:
+        raw = dict(zip(GENERATION.staged_names, GENERATION.raw_columns))
+        parts = [f"{round_text(f'coalesce({raw[n]}, 0)')} AS {n}" for n in GENERATION.staged_names]
+        parts += [round_text(" + ".join(f"coalesce({raw[p]}, 0)" for p in members)) + f" AS {name}"
+                  for name, members in GENERATION_TOTALS]
+    else:
+        parts = [f"{round_text(r)} AS {n}" for r, n in zip(feed.raw_columns, feed.staged_names)]
+    return f"SELECT {keep}, {', '.join(parts)} FROM {source}"
+
+
+STAGED_CONSUMPTION_SQL = staged_feed_sql(CONSUMPTION, "actual_consumption")
+STAGED_PRICES_SQL = staged_feed_sql(PRICES, "market_prices_whole_sale")
+STAGED_GENERATION_SQL = staged_feed_sql(GENERATION, "actual_energy_generation")
+STAGED_GENERATION_FORECAST_SQL = staged_feed_sql(GENERATION_FORECAST,
+                                                 "forecasted_energy_generation_day_ahead")

@@ -130,3 +130,50 @@ def build_weather_forecast_15min(spark: SparkSession, tables_dir: str,
     path = out_path or f"{new_run_folder(spark, 'weather-forecast')}/weather_forecast_15min"
     write_weather_table(pivot_weather_forecast(spark, tables_dir), path)
     return read_weather_table(spark, path)
+
+
+# Reference SQL (DuckDB) -------------------------------------------------------------------
+
+def _staged_weather_sql(table: str, time_name: str, forecast: bool) -> str:
+    from wattline.plans.reference_sql import latest_rows, round_float, round_text
+    raw_measures = FORECAST_RAW_MEASURES if forecast else HOURLY_RAW_MEASURES
+    latest = latest_rows(table, ["location_id", "date"], ["loaded_at", *raw_measures, "city"])
+    speed = (round_text(f"CAST({raw_measures[1]} AS DOUBLE) * 1.05") if forecast
+             else round_float(raw_measures[1]))
+    direction_value = (f"round(CAST(CAST(CAST({raw_measures[2]} AS DOUBLE) AS VARCHAR) AS DECIMAL(38,20)), 1)"
+                       if forecast else f"CAST(CAST(CAST({raw_measures[2]} AS DOUBLE) AS VARCHAR) AS DECIMAL(38,20))")
+    return (f"SELECT location_id, city, date AS {time_name}, "
+            f"{round_float('temperature_2m')} AS temperature_2m, {speed} AS wind_speed_100m, "
+            f"CAST(round({direction_value}, 0) AS BIGINT) AS wind_direction_100m, "
+            f"{round_float('snowfall')} AS snowfall, {round_float('precipitation')} AS precipitation, "
+            f"{round_float('shortwave_radiation')} AS solar_radiation, "
+            f"{round_float('direct_radiation')} AS direct_radiation, "
+            f"{round_float('diffuse_radiation')} AS diffuse_radiation FROM {latest}")
+
+
+def _interpolated_sql() -> str:
+    from wattline.plans.reference_sql import tenths
+    leads = ", ".join(f"lead({m}) OVER w AS next_{m}" for m in WEATHER_MEASURES)
+    steps = []
+    for m in WEATHER_MEASURES:
+        v, w = tenths(m), tenths(f"coalesce(next_{m}, {m})")
+        steps.append(f"CAST(CAST(CAST(round((4 * {v} + ({w} - {v}) * k) / 4.0) AS BIGINT) AS DECIMAL(18,0))"
+                     f" * 0.1 AS DECIMAL(10,1)) AS {m}")
+    return (f"WITH staged AS ({_staged_weather_sql('historical_weather', 'timestamp_hourly', False)}), "
+            f"led AS (SELECT *, {leads} FROM staged WINDOW w AS (PARTITION BY location_id "
+            f"ORDER BY timestamp_hourly)), "
+            f"last AS (SELECT max(timestamp_hourly) AS t_max FROM staged) "
+            f"SELECT location_id, city, timestamp_hourly + k * INTERVAL 15 MINUTE AS timestamp_15min, "
+            f"{', '.join(steps)} FROM led, last, range(0, 4) r(k) "
+            f"WHERE timestamp_hourly + k * INTERVAL 15 MINUTE <= t_max")
+
+
+def _pivot_sql(rows_sql: str) -> str:
+    columns = ", ".join(f"max(CASE WHEN city = '{city}' THEN {m} END) AS {m}_{slug}"
+                        for m in WEATHER_MEASURES for city, slug in PIVOT_CITIES)
+    return f"SELECT timestamp_15min, {columns} FROM ({rows_sql}) GROUP BY timestamp_15min"
+
+
+INTERPOLATED_WEATHER_SQL = _interpolated_sql()
+PIVOT_WEATHER_ACTUAL_SQL = _pivot_sql(INTERPOLATED_WEATHER_SQL)
+PIVOT_WEATHER_FORECAST_SQL = _pivot_sql(_staged_weather_sql("forecasted_weather", "timestamp_15min", True))

@@ -167,3 +167,23 @@ def request_day_bounds(requests: DataFrame) -> DataFrame:
 def local_midnight_epoch(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each weather request's day bounds as epoch milliseconds."""
     return request_day_bounds(read_table(spark, tables_dir, "weather_requests"))
+
+
+# Reference SQL (DuckDB) for the request day bounds.
+def _day_sql(col: str) -> str:
+    pattern = r"\d{4}-\d{2}-\d{2}|\d{4}\.\d{2}\.\d{2}"
+    return (f"CASE WHEN regexp_full_match({col}, '{pattern}') "
+            f"THEN CAST(try_strptime(replace({col}, '.', '-'), '%Y-%m-%d') AS DATE) END")
+
+
+def _midnight_ms_sql(day: str, zone: str) -> str:
+    return f"epoch_ms(timezone('{zone}', CAST({day} AS TIMESTAMP)))"
+
+
+LOCAL_MIDNIGHT_EPOCH_SQL = (
+    f"SELECT request_id, {_midnight_ms_sql(_day_sql('start_date'), 'UTC')} AS start_gmt, "
+    f"{_midnight_ms_sql(_day_sql('start_date'), BERLIN)} AS start_berlin, "
+    f"{_midnight_ms_sql(_day_sql('end_date'), 'UTC')} AS end_gmt, "
+    f"{_midnight_ms_sql(_day_sql('end_date'), BERLIN)} AS end_berlin, "
+    f"{_midnight_ms_sql(_day_sql('end_date') + ' + INTERVAL 1 DAY', BERLIN)} AS end_next_berlin "
+    "FROM weather_requests")
