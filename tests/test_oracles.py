@@ -29,6 +29,11 @@ CASES = [
     ("zone_prices_long", marts.zone_prices_long, marts.ZONE_PRICES_LONG_SQL),
     ("cross_source_spine", raw_checks.cross_source_spine, raw_checks.CROSS_SOURCE_SPINE_SQL),
     ("local_midnight_epoch", weather_load.local_midnight_epoch, weather_load.LOCAL_MIDNIGHT_EPOCH_SQL),
+    ("mart_generation_stack", marts.mart_generation_stack, marts.GENERATION_STACK_SQL),
+    ("mart_cross_border_prices", marts.mart_cross_border_prices, marts.CROSS_BORDER_PRICES_SQL),
+    ("price_heatmap", marts.price_heatmap, marts.PRICE_HEATMAP_SQL),
+    ("priced_slot_weighted_price", marts.priced_slot_weighted_price,
+     marts.PRICED_SLOT_WEIGHTED_PRICE_SQL),
 ]
 TABLES = ["actual_consumption", "actual_energy_generation", "forecasted_energy_generation_day_ahead",
           "market_prices_whole_sale", "historical_weather", "forecasted_weather", "weather_requests"]
@@ -38,7 +43,8 @@ def _norm(v):
     if isinstance(v, dt.datetime):
         return (v if v.tzinfo else v.replace(tzinfo=dt.timezone.utc)).astimezone(dt.timezone.utc)
     if isinstance(v, float):
-        return Decimal(repr(v))
+        # doubles summed in another order may differ in the last bits
+        return Decimal(f"{v:.12g}")
     return v
 
 

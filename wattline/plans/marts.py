@@ -298,3 +298,48 @@ ZONE_PRICES_LONG_SQL = (
     f"WITH staged AS ({_latest_staged_sql(PRICES, None)}) "
     + " UNION ALL ".join(f"SELECT area, timestamp_15min, '{z}' AS zone, {z} AS price FROM staged "
                          f"WHERE {z} IS NOT NULL" for z in PRICES.staged_names))
+
+_MAIN_SPINE_SQL = (
+    "SELECT lo + k * INTERVAL 15 MINUTE AS timestamp_15min FROM "
+    f"(SELECT (SELECT min(Datum_von) FROM actual_consumption WHERE area = '{MAIN_AREA}') AS lo, "
+    "(SELECT max(date) FROM historical_weather) AS hi) b, "
+    "range(0, CAST(epoch(hi - lo) / 900 AS BIGINT) + 1) r(k) WHERE lo <= hi")
+
+
+def _stack_sql() -> str:
+    layers = ", ".join(
+        "CAST(" + " + ".join(f"coalesce(gen.{p}, 0)" for p in parts) + f" AS {dtype.upper()}) AS {name}"
+        for name, parts, dtype in STACK_LAYERS)
+    return (f"WITH spine AS ({_MAIN_SPINE_SQL}), gen AS ({_latest_staged_sql(GENERATION, MAIN_AREA)}), "
+            f"prices AS ({_latest_staged_sql(PRICES, MAIN_AREA)}) "
+            f"SELECT spine.timestamp_15min, CAST(spine.timestamp_15min AS DATE) AS energy_date, "
+            f"prices.de_lu AS price_de_lu, {layers} FROM spine "
+            f"LEFT JOIN gen USING (timestamp_15min) LEFT JOIN prices USING (timestamp_15min)")
+
+
+def _cross_border_sql() -> str:
+    rows = " UNION ALL ".join(
+        f"SELECT timestamp_15min, '{label}' AS country, prices.{col} AS price FROM spine "
+        f"JOIN prices USING (timestamp_15min) WHERE prices.{col} IS NOT NULL"
+        for label, col in CROSS_BORDER_ZONES)
+    return (f"WITH spine AS ({_MAIN_SPINE_SQL}), prices AS ({_latest_staged_sql(PRICES, MAIN_AREA)}), "
+            f"long AS ({rows}) SELECT timestamp_15min, CAST(timestamp_15min AS DATE) AS energy_date, "
+            f"CAST(hour(timestamp_15min) AS INTEGER) AS hour_of_day, country, price FROM long")
+
+
+GENERATION_STACK_SQL = _stack_sql()
+CROSS_BORDER_PRICES_SQL = _cross_border_sql()
+PRICE_HEATMAP_SQL = (
+    f"SELECT energy_date, hour_of_day, "
+    + ", ".join(f"avg(CASE WHEN country = '{label}' THEN CAST(price AS DOUBLE) END) AS {name}"
+                for label, name in HEATMAP_COLUMNS)
+    + f" FROM ({CROSS_BORDER_PRICES_SQL}) GROUP BY energy_date, hour_of_day")
+PRICED_SLOT_WEIGHTED_PRICE_SQL = (
+    f"WITH gen AS ({_latest_staged_sql(GENERATION, None)}), prices AS ({_latest_staged_sql(PRICES, None)}), "
+    "slots AS (SELECT prices.area, prices.timestamp_15min, prices.de_lu AS p, gen.total_generation AS g "
+    "FROM prices JOIN gen USING (area, timestamp_15min) WHERE prices.de_lu IS NOT NULL "
+    "AND gen.total_generation IS NOT NULL) "
+    "SELECT area, CAST(timestamp_15min AS DATE) AS energy_date, "
+    "CASE WHEN sum(g) = 0 THEN NULL ELSE CAST(sum(p * g) AS DOUBLE) / CAST(sum(g) AS DOUBLE) END "
+    "AS weighted_price, count(*) AS slots, avg(CAST(p AS DOUBLE)) AS plain_mean "
+    "FROM slots GROUP BY area, energy_date")
