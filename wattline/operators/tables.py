@@ -13,6 +13,7 @@ import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
 
@@ -71,15 +72,19 @@ def upsert_partitions(spark: SparkSession, path: str, batch: DataFrame, keys: Se
     Only partitions that hold a batch row are rewritten: their untouched rows are
     carried over with an anti join, the batch rows added, the result staged in a
     fresh folder below ``staging_root`` and then written over those partitions.
-    Applying the same batch twice changes nothing.  Returns the staged rows.
+    The batch is checkpointed first so its plan runs once.  Applying the same
+    batch twice changes nothing.  Returns the staged rows.
     """
     keys = list(keys)
+    batch = batch.checkpoint(eager=True)
     if not table_exists(spark, path):
         write_partitioned(batch, path, [partition_col], sort_cols)
         return batch
+    # the touched partition values are few (days of one batch); naming them lets
+    # the scan of the current table skip every other partition
+    touched = [r[0] for r in batch.select(partition_col).distinct().collect()]
     current = spark.read.parquet(path)
-    touched = batch.select(partition_col).distinct()
-    carried = (current.join(touched, on=partition_col, how="left_semi")
+    carried = (current.where(F.col(partition_col).isin(touched))
                .join(batch.select(*keys), on=keys, how="left_anti"))
     merged = carried.unionByName(batch.select(*current.columns))
     staging = f"{staging_root.rstrip('/')}/upsert-{uuid.uuid4().hex[:12]}"
