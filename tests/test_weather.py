@@ -90,3 +90,19 @@ def test_refresh_replaces_window_and_is_idempotent(spark, tmp_path):
     again = weather.refresh_weather_table(spark, path, raw, as_of, weather.weather_actual_15min,
                                           str(tmp_path / "staging"))
     assert sorted(map(tuple, again.collect())) == first_rows
+
+
+def test_blocked_lead_equals_plain_lead(spark, sf001):
+    from pyspark.sql import Window
+
+    staged = weather.stage_weather_actual(weather.latest_weather(
+        spark.read.parquet(f"{sf001}/historical_weather.parquet")))
+    plain = staged.select("location_id", "timestamp_hourly", F.lead("temperature_2m").over(
+        Window.partitionBy("location_id").orderBy("timestamp_hourly")).alias("next_temperature_2m"))
+    expected = sorted(map(tuple, plain.collect()))
+    for block in (3600, 6 * 3600, 30 * 86400):
+        led = lead_columns(staged, ["temperature_2m"], "location_id", "timestamp_hourly",
+                           block_seconds=block)
+        got = sorted(map(tuple, led.select("location_id", "timestamp_hourly", "next_temperature_2m")
+                         .collect()))
+        assert got == expected
