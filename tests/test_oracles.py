@@ -6,7 +6,7 @@ from decimal import Decimal
 import duckdb
 import pytest
 
-from wattline.plans import marts, raw_checks, staging, weather, weather_load
+from wattline.plans import energy_load, marts, raw_checks, staging, weather, weather_load
 
 CASES = [
     ("stage_consumption", staging.staged_consumption, staging.STAGED_CONSUMPTION_SQL),
@@ -34,9 +34,12 @@ CASES = [
     ("price_heatmap", marts.price_heatmap, marts.PRICE_HEATMAP_SQL),
     ("priced_slot_weighted_price", marts.priced_slot_weighted_price,
      marts.PRICED_SLOT_WEIGHTED_PRICE_SQL),
+    ("scan_locale_csv", energy_load.scan_locale_csv, energy_load.SCAN_LOCALE_CSV_SQL),
+    ("localize_to_utc", energy_load.localize_to_utc, energy_load.LOCALIZE_TO_UTC_SQL),
+    ("rejected_energy_lines", energy_load.rejected_energy_lines, energy_load.REJECTED_ENERGY_LINES_SQL),
 ]
 TABLES = ["actual_consumption", "actual_energy_generation", "forecasted_energy_generation_day_ahead",
-          "market_prices_whole_sale", "historical_weather", "forecasted_weather", "weather_requests"]
+          "market_prices_whole_sale", "historical_weather", "forecasted_weather", "weather_requests", "energy_files"]
 
 
 def _norm(v):
@@ -52,7 +55,7 @@ def _rows(rows):
     return sorted((tuple(_norm(v) for v in r) for r in rows), key=repr)
 
 
-@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+@pytest.mark.parametrize("folder", ["sf0.01", "sf0.1", "odd"])
 @pytest.mark.parametrize("name,query,sql", CASES, ids=[c[0] for c in CASES])
 def test_query_matches_sql(spark, data_root, folder, name, query, sql):
     tables_dir = str(data_root / folder)

@@ -307,3 +307,68 @@ def localize_to_utc(spark: SparkSession, tables_dir: str) -> DataFrame:
 def rejected_energy_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every landed line that cannot be loaded, with the reason."""
     return energy_csv.rejected_lines(read_table(spark, tables_dir, "energy_files"))
+
+
+# Reference SQL (DuckDB) for the line-level jobs ------------------------------------------------
+# Berlin time follows its rule directly: summer time from the last Sunday of March 01:00 UTC
+# to the last Sunday of October 01:00 UTC.
+
+def _wall_time_sql(field: str) -> str:
+    pattern = r"\d{1,2}\.\d{1,2}\.\d{4} +\d{1,2}:\d{2}"
+    return (f"CASE WHEN regexp_full_match({field}, '{pattern}') THEN "
+            f"try_strptime(regexp_replace({field}, ' +', ' ', 'g'), '%d.%m.%Y %H:%M') END")
+
+
+_LINES_SQL = (
+    "heads AS (SELECT file_name, string_split(regexp_replace(regexp_replace(line, '^﻿', ''), "
+    "'\\r$', ''), ';') AS labels FROM energy_files WHERE line_no = 1), "
+    "body AS (SELECT e.file_name, e.line_no, regexp_replace(e.line, '\\r$', '') AS text, h.labels "
+    "FROM energy_files e JOIN heads h USING (file_name) WHERE e.line_no > 1), "
+    "classified AS (SELECT *, string_split(text, ';') AS fields FROM body), "
+    f"timed AS (SELECT *, {_wall_time_sql('fields[1]')} AS local_from, "
+    f"{_wall_time_sql('fields[2]')} AS local_to, "
+    "CASE WHEN text = '' THEN 'empty' WHEN len(fields) <> len(labels) THEN 'field_count' END "
+    "AS parse_reason FROM classified), "
+    "checked AS (SELECT *, coalesce(parse_reason, CASE WHEN local_from IS NULL OR local_to IS NULL "
+    "THEN 'bad_time' END) AS reason FROM timed), "
+    "valid AS (SELECT * FROM checked WHERE reason IS NULL)")
+
+_PLACED_SQL = (
+    "days AS (SELECT *, CAST(local_from AS DATE) AS day, "
+    "CAST(make_date(year(local_from), 3, 31) - CAST(dayofweek(make_date(year(local_from), 3, 31)) AS INTEGER) AS DATE) "
+    "AS spring, CAST(make_date(year(local_from), 10, 31) - CAST(dayofweek(make_date(year(local_from), 10, 31)) AS INTEGER) "
+    "AS DATE) AS autumn FROM valid), "
+    "kinds AS (SELECT *, day = spring AND hour(local_from) = 2 AS in_gap, "
+    "day = autumn AND hour(local_from) = 2 AS repeated, "
+    "local_from >= spring + INTERVAL 3 HOUR AND local_from < autumn + INTERVAL 2 HOUR AS summer "
+    "FROM days), "
+    "steps AS (SELECT file_name, day, line_no, coalesce(local_from <= lag(local_from) OVER "
+    "(PARTITION BY file_name, day ORDER BY line_no), false) AS step FROM kinds WHERE repeated), "
+    "per_day AS (SELECT file_name, day, sum(CAST(step AS INTEGER)) AS n_steps, "
+    "min(CASE WHEN step THEN line_no END) AS step_at FROM steps GROUP BY file_name, day), "
+    "placed AS (SELECT k.*, CASE "
+    "WHEN in_gap THEN timezone('UTC', CAST(spring AS TIMESTAMP) + INTERVAL 1 HOUR) "
+    "WHEN repeated THEN CASE WHEN p.n_steps <> 1 THEN NULL "
+    "WHEN k.line_no < p.step_at THEN timezone('UTC', local_from - INTERVAL 2 HOUR) "
+    "ELSE timezone('UTC', local_from - INTERVAL 1 HOUR) END "
+    "WHEN summer THEN timezone('UTC', local_from - INTERVAL 2 HOUR) "
+    "ELSE timezone('UTC', local_from - INTERVAL 1 HOUR) END AS utc_from "
+    "FROM kinds k LEFT JOIN per_day p USING (file_name, day))")
+
+SCAN_LOCALE_CSV_SQL = (
+    f"WITH {_LINES_SQL}, "
+    "cells AS (SELECT *, unnest(generate_series(3, len(labels))) AS i FROM valid) "
+    "SELECT file_name, line_no, regexp_extract(file_name, 'landing/energy/([^/]+)/', 1) AS feed, "
+    "regexp_extract(file_name, 'area=([^/]*)', 1) AS area, labels[i] AS label, local_from, local_to, "
+    "CASE WHEN fields[i] IN ('-', '') THEN NULL ELSE "
+    "CASE WHEN isnan(TRY_CAST(replace(replace(fields[i], '.', ''), ',', '.') AS DOUBLE)) THEN NULL "
+    "ELSE TRY_CAST(replace(replace(fields[i], '.', ''), ',', '.') AS DOUBLE) END END AS value FROM cells")
+
+LOCALIZE_TO_UTC_SQL = (
+    f"WITH {_LINES_SQL}, {_PLACED_SQL} "
+    "SELECT file_name, line_no, local_from, utc_from, utc_from + INTERVAL 15 MINUTE AS utc_to FROM placed")
+
+REJECTED_ENERGY_LINES_SQL = (
+    f"WITH {_LINES_SQL}, {_PLACED_SQL} "
+    "SELECT file_name, line_no, reason, text AS line FROM checked WHERE reason IS NOT NULL "
+    "UNION ALL SELECT file_name, line_no, 'unplaced', text FROM placed WHERE utc_from IS NULL")
