@@ -37,9 +37,17 @@ CASES = [
     ("scan_locale_csv", energy_load.scan_locale_csv, energy_load.SCAN_LOCALE_CSV_SQL),
     ("localize_to_utc", energy_load.localize_to_utc, energy_load.LOCALIZE_TO_UTC_SQL),
     ("rejected_energy_lines", energy_load.rejected_energy_lines, energy_load.REJECTED_ENERGY_LINES_SQL),
+    ("stage_weather_actual", staging.staged_weather_actual, weather.STAGED_WEATHER_ACTUAL_SQL),
+    ("stage_weather_forecast", staging.staged_weather_forecast, weather.STAGED_WEATHER_FORECAST_SQL),
+    ("lead_columns", weather.lead_weather_columns, weather.LEAD_WEATHER_SQL),
+    ("unpack_weather_responses", weather_load.unpack_weather_responses,
+     weather_load.UNPACK_WEATHER_RESPONSES_SQL),
+    ("rejected_weather_responses", weather_load.rejected_weather_responses,
+     weather_load.REJECTED_WEATHER_RESPONSES_SQL),
 ]
 TABLES = ["actual_consumption", "actual_energy_generation", "forecasted_energy_generation_day_ahead",
-          "market_prices_whole_sale", "historical_weather", "forecasted_weather", "weather_requests", "energy_files"]
+          "market_prices_whole_sale", "historical_weather", "forecasted_weather", "weather_requests", "energy_files",
+          "weather_responses", "weather_points"]
 
 
 def _norm(v):

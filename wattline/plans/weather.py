@@ -134,10 +134,11 @@ def build_weather_forecast_15min(spark: SparkSession, tables_dir: str,
 
 # Reference SQL (DuckDB) -------------------------------------------------------------------
 
-def _staged_weather_sql(table: str, time_name: str, forecast: bool) -> str:
+def _staged_weather_sql(table: str, time_name: str, forecast: bool, latest_only: bool = True) -> str:
     from wattline.plans.reference_sql import latest_rows, round_float, round_text
     raw_measures = FORECAST_RAW_MEASURES if forecast else HOURLY_RAW_MEASURES
-    latest = latest_rows(table, ["location_id", "date"], ["loaded_at", *raw_measures, "city"])
+    latest = (latest_rows(table, ["location_id", "date"], ["loaded_at", *raw_measures, "city"])
+              if latest_only else table)
     speed = (round_text(f"CAST({raw_measures[1]} AS DOUBLE) * 1.05") if forecast
              else round_float(raw_measures[1]))
     direction_value = (f"round(CAST(CAST(CAST({raw_measures[2]} AS DOUBLE) AS VARCHAR) AS DECIMAL(38,20)), 1)"
@@ -177,3 +178,9 @@ def _pivot_sql(rows_sql: str) -> str:
 INTERPOLATED_WEATHER_SQL = _interpolated_sql()
 PIVOT_WEATHER_ACTUAL_SQL = _pivot_sql(INTERPOLATED_WEATHER_SQL)
 PIVOT_WEATHER_FORECAST_SQL = _pivot_sql(_staged_weather_sql("forecasted_weather", "timestamp_15min", True))
+STAGED_WEATHER_ACTUAL_SQL = _staged_weather_sql("historical_weather", "timestamp_hourly", False, False)
+STAGED_WEATHER_FORECAST_SQL = _staged_weather_sql("forecasted_weather", "timestamp_15min", True, False)
+LEAD_WEATHER_SQL = (
+    f"SELECT *, {', '.join(f'lead({m}) OVER w AS next_{m}' for m in WEATHER_MEASURES)} "
+    f"FROM ({_staged_weather_sql('historical_weather', 'timestamp_hourly', False)}) "
+    "WINDOW w AS (PARTITION BY location_id ORDER BY timestamp_hourly)")

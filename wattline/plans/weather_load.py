@@ -187,3 +187,27 @@ LOCAL_MIDNIGHT_EPOCH_SQL = (
     f"{_midnight_ms_sql(_day_sql('end_date'), BERLIN)} AS end_berlin, "
     f"{_midnight_ms_sql(_day_sql('end_date') + ' + INTERVAL 1 DAY', BERLIN)} AS end_next_berlin "
     "FROM weather_requests")
+
+
+# Reference SQL (DuckDB) for unpacking responses.
+_CHECKED_RESPONSES_SQL = (
+    "checked AS (SELECT r.*, q.resolution, q.location_ids, q.variables AS names, "
+    "CASE WHEN q.request_id IS NULL THEN 'no_request' "
+    "WHEN r.location_index < 0 OR r.location_index >= len(q.location_ids) THEN 'bad_index' "
+    "WHEN len(r.variables) <> len(q.variables) THEN 'variable_count' "
+    "WHEN r.step <= 0 OR len(list_filter(r.variables, lambda a: a IS NULL OR len(a) * r.step <> "
+    "r.time_end - r.time)) > 0 THEN 'length' END AS reason "
+    "FROM weather_responses r LEFT JOIN weather_requests q USING (request_id))")
+
+REJECTED_WEATHER_RESPONSES_SQL = (
+    f"WITH {_CHECKED_RESPONSES_SQL} SELECT request_id, location_index, reason FROM checked "
+    "WHERE reason IS NOT NULL")
+
+UNPACK_WEATHER_RESPONSES_SQL = (
+    f"WITH {_CHECKED_RESPONSES_SQL}, ok AS (SELECT * FROM checked WHERE reason IS NULL), "
+    "per_var AS (SELECT request_id, location_ids[location_index + 1] AS location_id, resolution, "
+    "time, step, names[j] AS variable, variables[j] AS vals FROM ok, "
+    "LATERAL (SELECT unnest(generate_series(1, len(names))) AS j)), "
+    "cells AS (SELECT *, unnest(generate_series(1, len(vals))) AS i FROM per_var) "
+    "SELECT request_id, location_id, resolution, to_timestamp(time + (i - 1) * step) AS date, variable, "
+    "CASE WHEN isnan(vals[i]) THEN NULL ELSE vals[i] END AS value FROM cells")
