@@ -44,6 +44,8 @@ CASES = [
      weather_load.UNPACK_WEATHER_RESPONSES_SQL),
     ("rejected_weather_responses", weather_load.rejected_weather_responses,
      weather_load.REJECTED_WEATHER_RESPONSES_SQL),
+    ("sanitize_identifiers", energy_load.sanitize_identifiers, energy_load.SANITIZE_IDENTIFIERS_SQL),
+    ("load_energy_files", energy_load.load_energy_files, energy_load.LOAD_ENERGY_FILES_SQL),
 ]
 TABLES = ["actual_consumption", "actual_energy_generation", "forecasted_energy_generation_day_ahead",
           "market_prices_whole_sale", "historical_weather", "forecasted_weather", "weather_requests", "energy_files",

@@ -372,3 +372,35 @@ REJECTED_ENERGY_LINES_SQL = (
     f"WITH {_LINES_SQL}, {_PLACED_SQL} "
     "SELECT file_name, line_no, reason, text AS line FROM checked WHERE reason IS NOT NULL "
     "UNION ALL SELECT file_name, line_no, 'unplaced', text FROM placed WHERE utc_from IS NULL")
+
+
+def _clean_name_sql(label: str) -> str:
+    from wattline.functions.identifiers import UMLAUT_SPELLINGS
+    out = label
+    for char, spelled in UMLAUT_SPELLINGS:
+        out = f"replace({out}, '{char}', '{spelled}')"
+    return f"regexp_replace(regexp_replace({out}, '[^A-Za-z0-9]+', '_', 'g'), '^_+|_+$', '', 'g')"
+
+
+SANITIZE_IDENTIFIERS_SQL = (
+    "WITH heads AS (SELECT file_name, regexp_extract(file_name, 'landing/energy/([^/]+)/', 1) AS feed, "
+    "unnest(string_split(regexp_replace(regexp_replace(line, '^﻿', ''), '\\r$', ''), ';')) AS label "
+    "FROM energy_files WHERE line_no = 1), "
+    f"named AS (SELECT *, {_clean_name_sql('label')} AS column_name FROM heads), "
+    "per AS (SELECT file_name, column_name, count(DISTINCT label) AS n FROM named "
+    "GROUP BY file_name, column_name) "
+    "SELECT feed, label, first(column_name) AS column_name, count(DISTINCT file_name) AS n_files, "
+    "bool_or(n > 1) AS collides FROM named JOIN per USING (file_name, column_name) GROUP BY feed, label")
+
+LOAD_ENERGY_FILES_SQL = (
+    f"WITH {_LINES_SQL}, {_PLACED_SQL}, "
+    "clean AS (SELECT file_name FROM heads WHERE len(list_distinct(list_transform(labels, "
+    f"lambda l: {_clean_name_sql('l')}))) = len(labels)), "
+    "cells AS (SELECT *, unnest(generate_series(3, len(labels))) AS i FROM placed "
+    "WHERE file_name IN (SELECT file_name FROM clean)) "
+    "SELECT regexp_extract(file_name, 'landing/energy/([^/]+)/', 1) AS feed, "
+    "regexp_extract(file_name, 'area=([^/]*)', 1) AS area, file_name, line_no, utc_from AS Datum_von, "
+    f"utc_from + INTERVAL 15 MINUTE AS Datum_bis, {_clean_name_sql('labels[i]')} AS column_name, "
+    "CASE WHEN fields[i] IN ('-', '') THEN NULL ELSE "
+    "CASE WHEN isnan(TRY_CAST(replace(replace(fields[i], '.', ''), ',', '.') AS DOUBLE)) THEN NULL "
+    "ELSE TRY_CAST(replace(replace(fields[i], '.', ''), ',', '.') AS DOUBLE) END END AS value FROM cells")
