@@ -46,6 +46,13 @@ CASES = [
      weather_load.REJECTED_WEATHER_RESPONSES_SQL),
     ("sanitize_identifiers", energy_load.sanitize_identifiers, energy_load.SANITIZE_IDENTIFIERS_SQL),
     ("load_energy_files", energy_load.load_energy_files, energy_load.LOAD_ENERGY_FILES_SQL),
+    ("data_quality_report", raw_checks.data_quality_report, raw_checks.DATA_QUALITY_REPORT_SQL),
+    ("missing_slots_report", raw_checks.missing_slots_report, raw_checks.MISSING_SLOTS_REPORT_SQL),
+    ("backfill_energy_by_year", energy_load.backfill_energy_by_year,
+     energy_load.BACKFILL_ENERGY_BY_YEAR_SQL),
+    ("write_landing_parquet", energy_load.write_landing_parquet, energy_load.WRITE_LANDING_PARQUET_SQL),
+    ("load_energy_range", energy_load.load_energy_range, energy_load.LOAD_ENERGY_RANGE_SQL),
+    ("append_raw_keyed", energy_load.append_raw_keyed, energy_load.APPEND_RAW_KEYED_SQL),
 ]
 TABLES = ["actual_consumption", "actual_energy_generation", "forecasted_energy_generation_day_ahead",
           "market_prices_whole_sale", "historical_weather", "forecasted_weather", "weather_requests", "energy_files",

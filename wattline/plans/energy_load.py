@@ -404,3 +404,61 @@ LOAD_ENERGY_FILES_SQL = (
     "CASE WHEN fields[i] IN ('-', '') THEN NULL ELSE "
     "CASE WHEN isnan(TRY_CAST(replace(replace(fields[i], '.', ''), ',', '.') AS DOUBLE)) THEN NULL "
     "ELSE TRY_CAST(replace(replace(fields[i], '.', ''), ',', '.') AS DOUBLE) END END AS value FROM cells")
+
+_CLEAN_FILES_SQL = (
+    "clean AS (SELECT file_name FROM heads WHERE len(list_distinct(list_transform(labels, "
+    f"lambda l: {_clean_name_sql('l')}))) = len(labels))")
+
+BACKFILL_ENERGY_BY_YEAR_SQL = (
+    f"WITH {_LINES_SQL}, {_PLACED_SQL} "
+    "SELECT regexp_extract(c.file_name, 'landing/energy/([^/]+)/', 1) AS feed, "
+    "regexp_extract(c.file_name, 'area=([^/]*)', 1) AS area, "
+    "CAST(coalesce(year(c.local_from), TRY_CAST(regexp_extract(c.file_name, "
+    "'/(\\d{4})-\\d{2}-\\d{2}_[^/]*$', 1) AS INTEGER)) AS INTEGER) AS year, "
+    "count(CASE WHEN c.reason IS NULL THEN 1 END) AS loaded, "
+    "count(CASE WHEN c.reason IS NOT NULL THEN 1 END) AS rejected, "
+    "count(CASE WHEN c.reason IS NULL AND p.utc_from IS NULL THEN 1 END) AS unplaced "
+    "FROM checked c LEFT JOIN placed p USING (file_name, line_no) WHERE c.text <> '' "
+    "GROUP BY feed, area, year")
+
+WRITE_LANDING_PARQUET_SQL = (
+    f"WITH {_LINES_SQL}, {_CLEAN_FILES_SQL} "
+    "SELECT regexp_extract(file_name, 'landing/energy/([^/]+)/', 1) AS feed, "
+    "regexp_extract(file_name, 'area=([^/]*)', 1) AS area, CAST(local_from AS DATE) AS local_date, "
+    "count(*) AS rows, count(DISTINCT file_name) AS files FROM valid "
+    "WHERE file_name IN (SELECT file_name FROM clean) GROUP BY feed, area, local_date")
+
+LOAD_ENERGY_RANGE_SQL = (
+    f"WITH {_LINES_SQL}, {_PLACED_SQL}, {_CLEAN_FILES_SQL}, "
+    "cells AS (SELECT *, unnest(generate_series(3, len(labels))) AS i FROM placed "
+    "WHERE file_name IN (SELECT file_name FROM clean) "
+    "AND file_name LIKE 'landing/energy/actual_consumption/%' AND ("
+    "(utc_from >= timezone('Europe/Berlin', TIMESTAMP '2023-10-29 00:00:00') "
+    "AND utc_from < timezone('Europe/Berlin', TIMESTAMP '2023-10-30 00:00:00')) "
+    "OR (utc_from IS NULL AND CAST(local_from AS DATE) = DATE '2023-10-29'))) "
+    "SELECT 'actual_consumption' AS feed, regexp_extract(file_name, 'area=([^/]*)', 1) AS area, "
+    "file_name, line_no, utc_from AS Datum_von, utc_from + INTERVAL 15 MINUTE AS Datum_bis, "
+    f"{_clean_name_sql('labels[i]')} AS column_name, "
+    "CASE WHEN fields[i] IN ('-', '') THEN NULL ELSE "
+    "CASE WHEN isnan(TRY_CAST(replace(replace(fields[i], '.', ''), ',', '.') AS DOUBLE)) THEN NULL "
+    "ELSE TRY_CAST(replace(replace(fields[i], '.', ''), ',', '.') AS DOUBLE) END END AS value FROM cells")
+
+
+def _append_keyed_sql() -> str:
+    def value(col: str) -> str:
+        idx = f"list_position(list_transform(labels, lambda l: {_clean_name_sql('l')}), '{col}')"
+        return (f"CASE WHEN {idx} > 0 THEN CASE WHEN fields[{idx}] IN ('-', '') THEN NULL ELSE "
+                f"TRY_CAST(replace(replace(fields[{idx}], '.', ''), ',', '.') AS DOUBLE) END END AS {col}")
+    return (f"WITH {_LINES_SQL}, {_PLACED_SQL}, {_CLEAN_FILES_SQL}, "
+            "fresh AS (SELECT *, regexp_extract(file_name, 'area=([^/]*)', 1) AS area FROM placed "
+            "WHERE file_name IN (SELECT file_name FROM clean) "
+            "AND file_name LIKE 'landing/energy/actual_consumption/%' AND utc_from IS NOT NULL), "
+            "new AS (SELECT * FROM fresh f WHERE NOT EXISTS (SELECT 1 FROM actual_consumption a "
+            "WHERE a.area = f.area AND a.Datum_von = f.utc_from)), "
+            "firsts AS (SELECT * EXCLUDE (rn) FROM (SELECT *, row_number() OVER (PARTITION BY area, "
+            "utc_from ORDER BY file_name, line_no) AS rn FROM new) WHERE rn = 1) "
+            "SELECT area, utc_from AS Datum_von, utc_from + INTERVAL 15 MINUTE AS Datum_bis, "
+            + ", ".join(value(c) for c in CONSUMPTION.raw_columns) + " FROM firsts")
+
+
+APPEND_RAW_KEYED_SQL = _append_keyed_sql()

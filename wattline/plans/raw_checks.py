@@ -210,3 +210,34 @@ CROSS_SOURCE_SPINE_SQL = (
     f"(SELECT (SELECT min(Datum_von) FROM actual_consumption WHERE area = '{MAIN_AREA}') AS lo, "
     "(SELECT max(date) FROM historical_weather) AS hi) b, "
     "range(0, CAST(epoch(hi - lo) / 900 AS BIGINT) + 1) r(k) WHERE lo <= hi")
+
+DATA_QUALITY_REPORT_SQL = " UNION ALL ".join(
+    [f"SELECT '{f.table}' AS table_name, 'not_null' AS test, count(*) AS failures FROM {f.table} "
+     f"WHERE Datum_von IS NULL" for f in ENERGY_FEEDS]
+    + [f"SELECT '{f.table}', 'unique', count(*) FROM (SELECT area, Datum_von FROM {f.table} "
+       f"WHERE Datum_von IS NOT NULL GROUP BY area, Datum_von HAVING count(*) > 1)" for f in ENERGY_FEEDS]
+    + [f"SELECT '{t}', 'unique_combination', count(*) FROM (SELECT location_id, date FROM {t} "
+       f"GROUP BY location_id, date HAVING count(*) > 1)" for t in WEATHER_RAW_TABLES])
+
+
+def _missing_slots_sql(table: str, step: int) -> str:
+    return (f"SELECT '{table}' AS table_name, area, to_timestamp(lo) AS first_start, "
+            f"to_timestamp(hi) AS last_start, (hi - lo) // {step} + 1 AS expected, "
+            f"count(t) AS present, (hi - lo) // {step} + 1 - count(t) AS missing, "
+            f"count(CASE WHEN t - prev > {step} THEN 1 END) AS gap_runs FROM ("
+            f"SELECT area, t, lo, hi, lag(t) OVER (PARTITION BY area ORDER BY t) AS prev FROM ("
+            f"SELECT DISTINCT s.area, s.t, b.lo, b.hi FROM (SELECT area, epoch(Datum_von)::BIGINT AS t "
+            f"FROM {table} WHERE Datum_von IS NOT NULL) s JOIN (SELECT area, min(epoch(Datum_von))::BIGINT "
+            f"AS lo, max(epoch(Datum_von))::BIGINT AS hi FROM {table} WHERE Datum_von IS NOT NULL "
+            f"GROUP BY area) b USING (area) WHERE (s.t - b.lo) % {step} = 0)) GROUP BY area, lo, hi")
+
+
+MISSING_SLOTS_REPORT_SQL = " UNION ALL ".join(_missing_slots_sql(f.table, f.step_seconds)
+                                              for f in ENERGY_FEEDS)
+
+LATEST_CONSUMPTION_SQL = (
+    "SELECT * EXCLUDE (rn) FROM (SELECT *, row_number() OVER (PARTITION BY area, Datum_von "
+    "ORDER BY loaded_at DESC, "
+    + ", ".join(f"{c} DESC NULLS LAST" for c in CONSUMPTION.raw_columns)
+    + ", Datum_bis DESC NULLS LAST) AS rn FROM actual_consumption "
+    "WHERE Datum_von IS NOT NULL) WHERE rn = 1")
