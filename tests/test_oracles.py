@@ -53,6 +53,11 @@ CASES = [
     ("write_landing_parquet", energy_load.write_landing_parquet, energy_load.WRITE_LANDING_PARQUET_SQL),
     ("load_energy_range", energy_load.load_energy_range, energy_load.LOAD_ENERGY_RANGE_SQL),
     ("append_raw_keyed", energy_load.append_raw_keyed, energy_load.APPEND_RAW_KEYED_SQL),
+    ("load_weather_responses", weather_load.load_weather_responses,
+     weather_load.LOAD_WEATHER_RESPONSES_SQL),
+    ("load_weather_range", weather_load.load_weather_range, weather_load.LOAD_WEATHER_RANGE_SQL),
+    ("backfill_weather_by_year", weather_load.backfill_weather_by_year,
+     weather_load.BACKFILL_WEATHER_BY_YEAR_SQL),
 ]
 TABLES = ["actual_consumption", "actual_energy_generation", "forecasted_energy_generation_day_ahead",
           "market_prices_whole_sale", "historical_weather", "forecasted_weather", "weather_requests", "energy_files",

@@ -211,3 +211,38 @@ UNPACK_WEATHER_RESPONSES_SQL = (
     "cells AS (SELECT *, unnest(generate_series(1, len(vals))) AS i FROM per_var) "
     "SELECT request_id, location_id, resolution, to_timestamp(time + (i - 1) * step) AS date, variable, "
     "CASE WHEN isnan(vals[i]) THEN NULL ELSE vals[i] END AS value FROM cells")
+
+
+def _wide_unpack_sql() -> str:
+    from wattline.sources.weather_responses import MEASURES, VARIABLES_BY_RESOLUTION
+
+    def value(measure: str) -> str:
+        cases = []
+        for resolution, pairs in VARIABLES_BY_RESOLUTION.items():
+            name = dict(pairs)[measure]
+            pos = f"list_position(names, '{name}')"
+            cases.append(f"WHEN '{resolution}' THEN CASE WHEN {pos} > 0 THEN "
+                         f"CASE WHEN isnan(variables[{pos}][i + 1]) THEN NULL "
+                         f"ELSE variables[{pos}][i + 1] END END")
+        return f"CASE resolution {' '.join(cases)} END AS {measure}"
+
+    return (f"WITH {_CHECKED_RESPONSES_SQL}, ok AS (SELECT * FROM checked WHERE reason IS NULL), "
+            "steps AS (SELECT *, location_ids[location_index + 1] AS loc, "
+            "unnest(generate_series(0, (time_end - time) // step - 1)) AS i FROM ok) "
+            "SELECT request_id, resolution, loc AS location_id, p.city, "
+            f"to_timestamp(time + i * step) AS date, {', '.join(value(m) for m in MEASURES)} "
+            "FROM steps LEFT JOIN weather_points p ON p.location_id = steps.loc")
+
+
+LOAD_WEATHER_RESPONSES_SQL = _wide_unpack_sql()
+LOAD_WEATHER_RANGE_SQL = f"SELECT * FROM ({LOAD_WEATHER_RESPONSES_SQL}) WHERE resolution = 'minutely_15'"
+BACKFILL_WEATHER_BY_YEAR_SQL = (
+    f"WITH loaded AS (SELECT resolution, year(date) AS year, count(*) AS rows, "
+    f"count(DISTINCT location_id) AS points FROM ({LOAD_WEATHER_RESPONSES_SQL}) GROUP BY ALL), "
+    f"{_CHECKED_RESPONSES_SQL}, bad AS (SELECT resolution, year(to_timestamp(time)) AS year, "
+    "count(*) AS rejected FROM checked WHERE reason IS NOT NULL GROUP BY ALL) "
+    "SELECT coalesce(l.resolution, b.resolution) AS resolution, "
+    "CAST(coalesce(l.year, b.year) AS INTEGER) AS year, coalesce(l.rows, 0) AS rows, "
+    "coalesce(l.points, 0) AS points, coalesce(b.rejected, 0) AS rejected "
+    "FROM loaded l FULL JOIN bad b ON l.resolution IS NOT DISTINCT FROM b.resolution "
+    "AND l.year = b.year")
