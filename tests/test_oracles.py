@@ -7,6 +7,7 @@ import duckdb
 import pytest
 
 from wattline.plans import energy_load, marts, raw_checks, staging, weather, weather_load
+from wattline.sources import series_catalog
 
 CASES = [
     ("stage_consumption", staging.staged_consumption, staging.STAGED_CONSUMPTION_SQL),
@@ -58,10 +59,11 @@ CASES = [
     ("load_weather_range", weather_load.load_weather_range, weather_load.LOAD_WEATHER_RANGE_SQL),
     ("backfill_weather_by_year", weather_load.backfill_weather_by_year,
      weather_load.BACKFILL_WEATHER_BY_YEAR_SQL),
+    ("flatten_series_catalog", series_catalog.flatten_series_catalog, series_catalog.SERIES_MODULES_SQL),
 ]
 TABLES = ["actual_consumption", "actual_energy_generation", "forecasted_energy_generation_day_ahead",
           "market_prices_whole_sale", "historical_weather", "forecasted_weather", "weather_requests", "energy_files",
-          "weather_responses", "weather_points"]
+          "weather_responses", "weather_points", "series_catalog"]
 
 
 def _norm(v):

@@ -43,3 +43,23 @@ def module_ids(catalog: DataFrame, main: str = DEFAULT_MAIN, sub: str = DEFAULT_
 def flatten_series_catalog(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Wholesale-price module ids for the main area from every catalog snapshot."""
     return module_ids(read_table(spark, tables_dir, "series_catalog"))
+
+
+def _tagged_sql(list_name: str) -> str:
+    return (f"coalesce(list_transform(se.module.\"{list_name}\", lambda x: "
+            f"{{'list': '{list_name}', 'id': x.id, 'region': x.region}}), [])")
+
+
+# Reference SQL (DuckDB) for the default category, sub-category and region.
+SERIES_MODULES_SQL = (
+    "WITH m AS (SELECT catalog_id, main, unnest(generate_series(1, len(main))) AS mi FROM series_catalog), "
+    f"m2 AS (SELECT catalog_id, mi - 1 AS main_index, main[mi] AS me FROM m WHERE main[mi].name = '{DEFAULT_MAIN}'), "
+    "s AS (SELECT catalog_id, main_index, me, unnest(generate_series(1, len(me.sub))) AS si FROM m2), "
+    f"s2 AS (SELECT catalog_id, main_index, si - 1 AS sub_index, me.sub[si] AS se FROM s "
+    f"WHERE me.sub[si].name = '{DEFAULT_SUB}' AND me.sub[si].module IS NOT NULL), "
+    f"mods AS (SELECT catalog_id, main_index, sub_index, "
+    f"list_concat({_tagged_sql('default')}, {_tagged_sql('other')}) AS ms FROM s2), "
+    "pos AS (SELECT *, unnest(generate_series(1, len(ms))) AS p FROM mods) "
+    "SELECT catalog_id, CAST(main_index AS INTEGER) AS main_index, CAST(sub_index AS INTEGER) AS sub_index, "
+    "CAST(p - 1 AS INTEGER) AS position, ms[p].list AS list, ms[p].id AS module_id FROM pos "
+    f"WHERE list_contains(ms[p].region, '{DEFAULT_REGION}')")
