@@ -152,7 +152,7 @@ def _staged_weather_sql(table: str, time_name: str, forecast: bool, latest_only:
             f"{round_float('diffuse_radiation')} AS diffuse_radiation FROM {latest}")
 
 
-def _interpolated_sql() -> str:
+def _interpolated_sql(source: str = "historical_weather") -> str:
     from wattline.plans.reference_sql import tenths
     leads = ", ".join(f"lead({m}) OVER w AS next_{m}" for m in WEATHER_MEASURES)
     steps = []
@@ -160,7 +160,7 @@ def _interpolated_sql() -> str:
         v, w = tenths(m), tenths(f"coalesce(next_{m}, {m})")
         steps.append(f"CAST(CAST(CAST(round((4 * {v} + ({w} - {v}) * k) / 4.0) AS BIGINT) AS DECIMAL(18,0))"
                      f" * 0.1 AS DECIMAL(10,1)) AS {m}")
-    return (f"WITH staged AS ({_staged_weather_sql('historical_weather', 'timestamp_hourly', False)}), "
+    return (f"WITH staged AS ({_staged_weather_sql(source, 'timestamp_hourly', False)}), "
             f"led AS (SELECT *, {leads} FROM staged WINDOW w AS (PARTITION BY location_id "
             f"ORDER BY timestamp_hourly)), "
             f"last AS (SELECT max(timestamp_hourly) AS t_max FROM staged) "
@@ -184,3 +184,20 @@ LEAD_WEATHER_SQL = (
     f"SELECT *, {', '.join(f'lead({m}) OVER w AS next_{m}' for m in WEATHER_MEASURES)} "
     f"FROM ({_staged_weather_sql('historical_weather', 'timestamp_hourly', False)}) "
     "WINDOW w AS (PARTITION BY location_id ORDER BY timestamp_hourly)")
+
+
+def _refresh_sql(before_source: str, window_source: str, build) -> str:
+    return (f"WITH before AS ({build(before_source)}), produced AS ({build(window_source)}) "
+            "SELECT * FROM before WHERE timestamp_15min NOT IN (SELECT timestamp_15min FROM produced) "
+            "UNION ALL SELECT * FROM produced")
+
+
+_AS_OF = "TIMESTAMPTZ '2024-10-22 00:00:00+00'"
+REFRESH_WEATHER_ACTUAL_SQL = _refresh_sql(
+    f"(SELECT * FROM historical_weather WHERE loaded_at < {_AS_OF})",
+    f"(SELECT * FROM historical_weather WHERE date >= {_AS_OF} - INTERVAL 3 DAY)",
+    lambda src: _pivot_sql(_interpolated_sql(src)))
+REFRESH_WEATHER_FORECAST_SQL = _refresh_sql(
+    f"(SELECT * FROM forecasted_weather WHERE loaded_at < {_AS_OF})",
+    f"(SELECT * FROM forecasted_weather WHERE date >= {_AS_OF} - INTERVAL 3 DAY)",
+    lambda src: _pivot_sql(_staged_weather_sql(src, "timestamp_15min", True)))
