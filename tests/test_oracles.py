@@ -6,7 +6,7 @@ from decimal import Decimal
 import duckdb
 import pytest
 
-from wattline.plans import energy_load, marts, raw_checks, staging, weather, weather_load
+from wattline.plans import energy_load, marts, models, raw_checks, staging, weather, weather_load
 from wattline.sources import series_catalog
 
 CASES = [
@@ -60,6 +60,8 @@ CASES = [
     ("backfill_weather_by_year", weather_load.backfill_weather_by_year,
      weather_load.BACKFILL_WEATHER_BY_YEAR_SQL),
     ("flatten_series_catalog", series_catalog.flatten_series_catalog, series_catalog.SERIES_MODULES_SQL),
+    ("training_rows_solar", models.training_rows_solar, models.TRAINING_ROWS_SOLAR_SQL),
+    ("training_rows_wind", models.training_rows_wind, models.TRAINING_ROWS_WIND_SQL),
 ]
 TABLES = ["actual_consumption", "actual_energy_generation", "forecasted_energy_generation_day_ahead",
           "market_prices_whole_sale", "historical_weather", "forecasted_weather", "weather_requests", "energy_files",

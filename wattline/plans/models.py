@@ -171,3 +171,28 @@ def mart_weather_generation(spark: SparkSession, tables_dir: str) -> DataFrame:
     wide = materialize(_wide(spark, tables_dir))
     model = _train(spark, tables_dir, M.WIND_TOTAL, wide=wide)[0]
     return weather_generation(wide, model)
+
+
+# Reference SQL (DuckDB) for the training sets -------------------------------------------------
+
+def _training_sql(select: str, where: str) -> str:
+    from wattline.plans.marts import _MAIN_SPINE_SQL, _latest_staged_sql
+    from wattline.plans.weather import PIVOT_WEATHER_ACTUAL_SQL
+    from wattline.plans.feeds import GENERATION as GENERATION_FEED
+    return (f"WITH spine AS ({_MAIN_SPINE_SQL}), gen AS ({_latest_staged_sql(GENERATION_FEED, MAIN_AREA)}), "
+            f"wa AS ({PIVOT_WEATHER_ACTUAL_SQL}) SELECT spine.timestamp_15min, {select} FROM spine "
+            "LEFT JOIN gen USING (timestamp_15min) LEFT JOIN wa USING (timestamp_15min) "
+            f"WHERE {where}")
+
+
+def _feature_sql(features) -> str:
+    return ", ".join(f"wa.{f[len(M.WIDE_ACTUAL):]} AS {f}" for f in features)
+
+
+TRAINING_ROWS_SOLAR_SQL = _training_sql(
+    "CAST(coalesce(gen.photovoltaik, 0) AS DECIMAL(10,1)) AS actual_solar_generation, "
+    + _feature_sql(M.SOLAR_FEATURES), "coalesce(gen.photovoltaik, 0) > 0")
+TRAINING_ROWS_WIND_SQL = _training_sql(
+    "gen.wind_offshore AS gen_wind_offshore, gen.wind_onshore AS gen_wind_onshore, "
+    "CAST(gen.wind_offshore + gen.wind_onshore AS DECIMAL(11,1)) AS actual_wind_generation, "
+    + _feature_sql(M.WIND_FEATURES), "gen.wind_onshore IS NOT NULL")
