@@ -27,11 +27,14 @@ def shared_folder(spark: SparkSession) -> str | None:
 def ensure_shared_folder(spark: SparkSession) -> str:
     """Return the session's checkpoint folder, creating a local one only when none is set.
 
-    On a cluster the folder comes from ``spark.checkpoint.dir``; the local
-    fallback exists for single-machine runs and tests.
+    On a cluster the folder must come from ``spark.checkpoint.dir`` (a missing
+    setting is an error there); the local fallback exists only for
+    ``local[...]`` sessions such as tests.
     """
     folder = shared_folder(spark)
     if not folder:
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError(f"set {CHECKPOINT_CONF} to a folder shared by all executors")
         folder = tempfile.mkdtemp(prefix="wattline-")
         spark.conf.set(CHECKPOINT_CONF, folder)
     if not spark.sparkContext.getCheckpointDir():
