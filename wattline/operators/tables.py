@@ -92,3 +92,19 @@ def upsert_partitions(spark: SparkSession, path: str, batch: DataFrame, keys: Se
     staged = spark.read.parquet(staging)
     write_partitioned(staged, path, [partition_col], sort_cols)
     return staged
+
+
+def stage_by(df: DataFrame, path_prefix: str, partition_cols: Sequence[str]) -> DataFrame:
+    """Write ``df`` once, partitioned by ``partition_cols``, and return the stored copy.
+
+    The copy lands in a new folder named after ``path_prefix`` and is read back
+    with the original schema (partition values are not re-inferred).
+
+    Jobs that then work piece by piece (per feed, per year) filter on those
+    columns, so every piece reads only its own partitions instead of the whole
+    intermediate result.  Writing also cuts the lineage, so a lost executor
+    never forces the parse to run again.
+    """
+    path = f"{path_prefix}-{uuid.uuid4().hex[:12]}"
+    write_partitioned(df, path, partition_cols, mode="errorifexists")
+    return df.sparkSession.read.schema(df.schema).parquet(path)

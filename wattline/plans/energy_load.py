@@ -90,7 +90,7 @@ def load_lines(spark: SparkSession, lines: DataFrame, out_root: str,
     """
     loaded_at = loaded_at or dt.datetime.now(dt.timezone.utc)
     stamp = utc_literal(loaded_at)
-    parsed = materialize(parsed_lines(lines))
+    parsed = tables.stage_by(parsed_lines(lines), f"{out_root}/staging/parsed_lines", ["feed"])
     accepted = loadable(parsed)
 
     rejected = energy_csv.rejected_lines(lines).withColumn("quarantined_at", stamp)
@@ -208,8 +208,9 @@ def backfill_lines(spark: SparkSession, lines: DataFrame, out_root: str,
     """
     loaded_at = loaded_at or dt.datetime.now(dt.timezone.utc)
     stamp = utc_literal(loaded_at)
-    parsed = materialize(loadable(parsed_lines(lines))
-                         .withColumn("year", F.coalesce(F.year("local_from"), F.col("file_year"))))
+    parsed = tables.stage_by(
+        loadable(parsed_lines(lines)).withColumn("year", F.coalesce(F.year("local_from"), F.col("file_year"))),
+        f"{out_root}/staging/parsed_lines", ["feed", "area", "year"])
     counts = materialize(year_pieces(lines))
     columns = feed_columns(parsed)
     pieces = [(r["feed"], r["area"], r["year"])
@@ -218,7 +219,8 @@ def backfill_lines(spark: SparkSession, lines: DataFrame, out_root: str,
     def load_piece(piece):
         feed, area, year = piece
         try:
-            rows = parsed.where((F.col("area") == F.lit(area)) & (F.col("year") == F.lit(year)))
+            rows = parsed.where((F.col("feed") == F.lit(feed)) & (F.col("area") == F.lit(area)) &
+                                (F.col("year") == F.lit(year)))
             tables.append(wide_rows(rows, feed, columns.get(feed, []), stamp), f"{out_root}/raw/{feed}")
             return feed, area, year, "loaded", None
         except Exception as err:  # reported per piece; the other pieces keep loading

@@ -43,7 +43,7 @@ def load_responses(spark: SparkSession, responses: DataFrame, requests: DataFram
     wide = W.unpack_wide(responses, requests, points)
     if date_filter is not None:
         wide = wide.where(date_filter)
-    wide = materialize(wide)
+    wide = tables.stage_by(wide, f"{out_root}/staging/unpacked", ["resolution"]).select(*wide.columns)
     rejected = W.rejected_responses(responses, requests) \
         .withColumn("quarantined_at", utc_literal(loaded_at))
     tables.append(rejected, f"{out_root}/quarantine/weather_responses")
@@ -115,8 +115,9 @@ def backfill_weather(spark: SparkSession, responses: DataFrame, requests: DataFr
                      parallelism: int = 4) -> DataFrame:
     """Load responses in (resolution, year) pieces; a failing piece does not stop the rest."""
     loaded_at = loaded_at or dt.datetime.now(dt.timezone.utc)
-    wide = materialize(W.unpack_wide(responses, requests, points)
-                       .withColumn("_year", F.year(utc_date(F.col("date")))))
+    wide = tables.stage_by(W.unpack_wide(responses, requests, points)
+                           .withColumn("_year", F.year(utc_date(F.col("date")))),
+                           f"{out_root}/staging/unpacked", ["resolution", "_year"])
     checked = W.with_requests(responses, requests).where(F.col("reason").isNotNull())
     rejected = checked.select("request_id", "location_index", "reason", "resolution",
                               F.year(utc_date(F.timestamp_seconds(F.col("time")))).alias("year"))
@@ -128,7 +129,7 @@ def backfill_weather(spark: SparkSession, responses: DataFrame, requests: DataFr
     def load_piece(piece):
         resolution, year = piece
         try:
-            rows = wide.where(F.col("_year") == F.lit(year))
+            rows = wide.where((F.col("resolution") == F.lit(resolution)) & (F.col("_year") == F.lit(year)))
             table = RAW_TABLE_BY_RESOLUTION[resolution]
             tables.append(raw_weather_rows(rows, resolution, loaded_at), f"{out_root}/raw/{table}")
             return resolution, year, "loaded", None
