@@ -227,7 +227,7 @@ def solar_index(wide: DataFrame) -> Column:
 
 # Reference SQL (DuckDB) ----------------------------------------------------------------------
 
-def _latest_staged_sql(feed, area: str | None) -> str:
+def latest_staged_sql(feed, area: str | None) -> str:
     from wattline.plans.reference_sql import latest_rows
     from wattline.plans.staging import staged_feed_sql
     where = "Datum_von IS NOT NULL" + (f" AND area = '{area}'" if area else "")
@@ -257,9 +257,9 @@ def _kpi_select(group: str) -> str:
 
 def _kpi_slots_sql(spine: str, area: str | None, keys: str) -> str:
     return (f"WITH spine AS ({spine}), "
-            f"gen AS ({_latest_staged_sql(GENERATION, area)}), "
-            f"prices AS ({_latest_staged_sql(PRICES, area)}), "
-            f"cons AS ({_latest_staged_sql(CONSUMPTION, area)}), "
+            f"gen AS ({latest_staged_sql(GENERATION, area)}), "
+            f"prices AS ({latest_staged_sql(PRICES, area)}), "
+            f"cons AS ({latest_staged_sql(CONSUMPTION, area)}), "
             f"slots AS (SELECT spine.*, prices.de_lu AS p, gen.total_generation AS g, "
             f"gen.total_renewable_energy AS r, cons.residuallast AS q FROM spine "
             f"LEFT JOIN gen USING ({keys}) LEFT JOIN prices USING ({keys}) "
@@ -285,7 +285,7 @@ PER_AREA_DAILY_KPIS_SQL = (
     + _kpi_select("area, ") + " FROM slots GROUP BY area, energy_date")
 
 DAILY_ROLLUP_SQL = (
-    f"WITH staged AS ({_latest_staged_sql(CONSUMPTION, None)}), "
+    f"WITH staged AS ({latest_staged_sql(CONSUMPTION, None)}), "
     "long AS (" + " UNION ALL ".join(
         f"SELECT area, timestamp_15min, '{m}' AS measure, {m} AS value FROM staged"
         for m in CONSUMPTION.staged_names) + ") "
@@ -295,11 +295,11 @@ DAILY_ROLLUP_SQL = (
     "FROM long GROUP BY area, energy_date, measure")
 
 ZONE_PRICES_LONG_SQL = (
-    f"WITH staged AS ({_latest_staged_sql(PRICES, None)}) "
+    f"WITH staged AS ({latest_staged_sql(PRICES, None)}) "
     + " UNION ALL ".join(f"SELECT area, timestamp_15min, '{z}' AS zone, {z} AS price FROM staged "
                          f"WHERE {z} IS NOT NULL" for z in PRICES.staged_names))
 
-_MAIN_SPINE_SQL = (
+MAIN_SPINE_SQL = (
     "SELECT lo + k * INTERVAL 15 MINUTE AS timestamp_15min FROM "
     f"(SELECT (SELECT min(Datum_von) FROM actual_consumption WHERE area = '{MAIN_AREA}') AS lo, "
     "(SELECT max(date) FROM historical_weather) AS hi) b, "
@@ -310,8 +310,8 @@ def _stack_sql() -> str:
     layers = ", ".join(
         "CAST(" + " + ".join(f"coalesce(gen.{p}, 0)" for p in parts) + f" AS {dtype.upper()}) AS {name}"
         for name, parts, dtype in STACK_LAYERS)
-    return (f"WITH spine AS ({_MAIN_SPINE_SQL}), gen AS ({_latest_staged_sql(GENERATION, MAIN_AREA)}), "
-            f"prices AS ({_latest_staged_sql(PRICES, MAIN_AREA)}) "
+    return (f"WITH spine AS ({MAIN_SPINE_SQL}), gen AS ({latest_staged_sql(GENERATION, MAIN_AREA)}), "
+            f"prices AS ({latest_staged_sql(PRICES, MAIN_AREA)}) "
             f"SELECT spine.timestamp_15min, CAST(spine.timestamp_15min AS DATE) AS energy_date, "
             f"prices.de_lu AS price_de_lu, {layers} FROM spine "
             f"LEFT JOIN gen USING (timestamp_15min) LEFT JOIN prices USING (timestamp_15min)")
@@ -322,7 +322,7 @@ def _cross_border_sql() -> str:
         f"SELECT timestamp_15min, '{label}' AS country, prices.{col} AS price FROM spine "
         f"JOIN prices USING (timestamp_15min) WHERE prices.{col} IS NOT NULL"
         for label, col in CROSS_BORDER_ZONES)
-    return (f"WITH spine AS ({_MAIN_SPINE_SQL}), prices AS ({_latest_staged_sql(PRICES, MAIN_AREA)}), "
+    return (f"WITH spine AS ({MAIN_SPINE_SQL}), prices AS ({latest_staged_sql(PRICES, MAIN_AREA)}), "
             f"long AS ({rows}) SELECT timestamp_15min, CAST(timestamp_15min AS DATE) AS energy_date, "
             f"CAST(hour(timestamp_15min) AS INTEGER) AS hour_of_day, country, price FROM long")
 
@@ -335,7 +335,7 @@ PRICE_HEATMAP_SQL = (
                 for label, name in HEATMAP_COLUMNS)
     + f" FROM ({CROSS_BORDER_PRICES_SQL}) GROUP BY energy_date, hour_of_day")
 PRICED_SLOT_WEIGHTED_PRICE_SQL = (
-    f"WITH gen AS ({_latest_staged_sql(GENERATION, None)}), prices AS ({_latest_staged_sql(PRICES, None)}), "
+    f"WITH gen AS ({latest_staged_sql(GENERATION, None)}), prices AS ({latest_staged_sql(PRICES, None)}), "
     "slots AS (SELECT prices.area, prices.timestamp_15min, prices.de_lu AS p, gen.total_generation AS g "
     "FROM prices JOIN gen USING (area, timestamp_15min) WHERE prices.de_lu IS NOT NULL "
     "AND gen.total_generation IS NOT NULL) "

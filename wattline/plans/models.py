@@ -176,10 +176,10 @@ def mart_weather_generation(spark: SparkSession, tables_dir: str) -> DataFrame:
 # Reference SQL (DuckDB) for the training sets -------------------------------------------------
 
 def _training_sql(select: str, where: str) -> str:
-    from wattline.plans.marts import _MAIN_SPINE_SQL, _latest_staged_sql
+    from wattline.plans.marts import MAIN_SPINE_SQL, latest_staged_sql
     from wattline.plans.weather import PIVOT_WEATHER_ACTUAL_SQL
     from wattline.plans.feeds import GENERATION as GENERATION_FEED
-    return (f"WITH spine AS ({_MAIN_SPINE_SQL}), gen AS ({_latest_staged_sql(GENERATION_FEED, MAIN_AREA)}), "
+    return (f"WITH spine AS ({MAIN_SPINE_SQL}), gen AS ({latest_staged_sql(GENERATION_FEED, MAIN_AREA)}), "
             f"wa AS ({PIVOT_WEATHER_ACTUAL_SQL}) SELECT spine.timestamp_15min, {select} FROM spine "
             "LEFT JOIN gen USING (timestamp_15min) LEFT JOIN wa USING (timestamp_15min) "
             f"WHERE {where}")
