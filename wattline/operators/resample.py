@@ -16,6 +16,23 @@ from pyspark.sql import functions as F
 from wattline.functions.times import add_seconds
 
 DEFAULT_BLOCK_SECONDS = 7 * 86400
+BLOCK = "_block"
+
+
+def time_block(order: Column, block_seconds: int = DEFAULT_BLOCK_SECONDS) -> Column:
+    """Number of the fixed-length time block holding a timestamp."""
+    return F.floor(F.unix_seconds(order) / block_seconds)
+
+
+def block_partitioned(df: DataFrame, key: Sequence[str], time_col: str,
+                      block_seconds: int = DEFAULT_BLOCK_SECONDS) -> DataFrame:
+    """Add the time block of ``time_col`` and hash-partition by (key, block).
+
+    Work that groups by a finer key (such as keeping the latest row per point
+    and hour, grouped by point, hour and block) and the next-row lookup then share
+    this one shuffle instead of each shuffling the whole series.
+    """
+    return df.withColumn(BLOCK, time_block(F.col(time_col), block_seconds)).repartition(*key, BLOCK)
 
 
 def lead_columns(df: DataFrame, columns: Sequence[str], key: Sequence[str] | str, order: str,
@@ -23,13 +40,14 @@ def lead_columns(df: DataFrame, columns: Sequence[str], key: Sequence[str] | str
     """Add ``<prefix><col>`` holding ``col`` of the key's following row, however far away.
 
     ``order`` must be a timestamp and unique within a key.  The key's last row
-    gets NULLs.  Adds a helper column ``_has_next`` (true when a following row
+    gets NULLs.  A ``_block`` column already present must hold the block of
+    ``order`` for ``block_seconds``.  Adds a helper column ``_has_next`` (true when a following row
     exists) that callers may use or drop.
     """
     keys = [key] if isinstance(key, str) else list(key)
     columns = list(columns)
-    block = F.floor(F.unix_seconds(F.col(order)) / block_seconds)
-    rows = df.withColumn("_block", block)
+    # a block column set upstream (see block_partitioned) is reused with its partitioning
+    rows = df if BLOCK in df.columns else df.withColumn(BLOCK, time_block(F.col(order), block_seconds))
 
     in_block = Window.partitionBy(*keys, "_block").orderBy(order)
     leads = [F.lead(c).over(in_block).alias(f"_lead_{c}") for c in columns]
@@ -72,18 +90,22 @@ def interpolate_linear(df: DataFrame, columns: Sequence[str], key: Sequence[str]
                        order: str, out: str = "timestamp_15min",
                        step_minutes: int = 15, period_minutes: int = 60,
                        keep_columns: Sequence[str] = (),
-                       block_seconds: int = DEFAULT_BLOCK_SECONDS) -> DataFrame:
+                       block_seconds: int = DEFAULT_BLOCK_SECONDS,
+                       table_last: DataFrame | None = None) -> DataFrame:
     """Resample each key's series from ``period_minutes`` to ``step_minutes`` slots.
 
     Every row at ``t`` gives slots ``t + m`` for m = 0, step, ... < period, each
     measure moving in a straight line toward the key's next row (however far
     away).  A missing next row or value holds the value flat; a NULL value stays
     NULL.  Slots after the greatest ``order`` of the whole input are dropped, so
-    the last hour of the table yields only its first slot.
+    the last hour of the table yields only its first slot.  ``table_last`` may
+    supply that greatest time as a one-row, one-column DataFrame computed from
+    a cheaper source (for example straight from the raw scan).
     """
     keys = [key] if isinstance(key, str) else list(key)
     led = lead_columns(df, columns, keys, order, prefix="_next_", block_seconds=block_seconds)
-    last = df.agg(F.max(order).alias("_table_last"))
+    last = (table_last.toDF("_table_last") if table_last is not None
+            else df.agg(F.max(order).alias("_table_last")))
     minutes = F.array(*[F.lit(m) for m in range(0, period_minutes, step_minutes)])
     slots = (led.crossJoin(F.broadcast(last))
              .select("*", F.explode(minutes).alias("_minute"))

@@ -61,8 +61,11 @@ def stage_generation(raw: DataFrame) -> DataFrame:
     )
 
 
-def stage_weather_actual(raw: DataFrame) -> DataFrame:
-    """Hourly actuals: one-decimal measures, whole-number direction, ``solar_radiation``."""
+def stage_weather_actual(raw: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Hourly actuals: one-decimal measures, whole-number direction, ``solar_radiation``.
+
+    Columns named in ``keep`` pass through unchanged after the measures.
+    """
     def r(c):
         return round_half_up(F.col(c).cast("double"))
 
@@ -76,6 +79,7 @@ def stage_weather_actual(raw: DataFrame) -> DataFrame:
         r("shortwave_radiation").alias("solar_radiation"),
         r("direct_radiation").alias("direct_radiation"),
         r("diffuse_radiation").alias("diffuse_radiation"),
+        *keep,
     )
 
 

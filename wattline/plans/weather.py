@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from wattline.functions.times import utc_date, utc_literal
 from wattline.operators.dedupe import latest_per_key
 from wattline.operators.pivot import pivot_listed
-from wattline.operators.resample import interpolate_linear, lead_columns
+from wattline.operators.resample import BLOCK, block_partitioned, interpolate_linear, lead_columns
 from wattline.operators.tables import upsert_partitions, write_partitioned
 from wattline.plans.feeds import PIVOT_CITIES, WEATHER_MEASURES
 from wattline.plans.staging import stage_weather_actual, stage_weather_forecast
@@ -39,18 +39,30 @@ def latest_weather(raw: DataFrame, measures=HOURLY_RAW_MEASURES) -> DataFrame:
     return latest_per_key(raw, ["location_id", "date"], ["loaded_at", *measures])
 
 
+def staged_hourly_blocks(raw_hourly: DataFrame) -> DataFrame:
+    """Latest staged hourly rows, with their time block, partitioned by (point, block).
+
+    The latest-load pick groups by (point, hour, block), so it runs on the same
+    partitioning as the next-row lookup: the hourly table is shuffled once.
+    """
+    blocked = block_partitioned(raw_hourly, ["location_id"], "date")
+    latest = latest_per_key(blocked, ["location_id", "date", BLOCK], ["loaded_at", *HOURLY_RAW_MEASURES])
+    return stage_weather_actual(latest, keep=(BLOCK,))
+
+
 def weather_with_next(raw_hourly: DataFrame) -> DataFrame:
     """Staged hourly rows plus ``next_<measure>`` from each point's following row."""
-    staged = stage_weather_actual(latest_weather(raw_hourly))
-    led = lead_columns(staged, WEATHER_MEASURES, "location_id", "timestamp_hourly")
-    return led.drop("_has_next")
+    led = lead_columns(staged_hourly_blocks(raw_hourly), WEATHER_MEASURES, "location_id",
+                       "timestamp_hourly")
+    return led.drop("_has_next", BLOCK)
 
 
 def interpolated_weather(raw_hourly: DataFrame) -> DataFrame:
     """Hourly actuals resampled to quarter hours per point (see :func:`interpolate_linear`)."""
-    staged = stage_weather_actual(latest_weather(raw_hourly))
-    return interpolate_linear(staged, WEATHER_MEASURES, "location_id", "timestamp_hourly",
-                              keep_columns=["city"])
+    # the last hour comes straight from the scan, not from the shuffled rows
+    last = raw_hourly.where(F.col("location_id").isNotNull()).agg(F.max("date"))
+    return interpolate_linear(staged_hourly_blocks(raw_hourly), WEATHER_MEASURES, "location_id",
+                              "timestamp_hourly", keep_columns=["city"], table_last=last)
 
 
 def pivot_cities(rows: DataFrame) -> DataFrame:
