@@ -75,7 +75,14 @@ def weather_actual_15min(raw_hourly: DataFrame) -> DataFrame:
 
 
 def weather_forecast_15min(raw_forecast: DataFrame) -> DataFrame:
-    staged = stage_weather_forecast(latest_weather(raw_forecast, FORECAST_RAW_MEASURES))
+    """Latest forecast per (point, slot), staged and pivoted with one shuffle.
+
+    Partitioning the raw rows by slot satisfies both the latest-load pick (grouped
+    by point and slot) and the pivot (grouped by slot), so the largest table is
+    shuffled once and nothing is shuffled after the pick.
+    """
+    by_slot = raw_forecast.repartition("date")
+    staged = stage_weather_forecast(latest_weather(by_slot, FORECAST_RAW_MEASURES))
     return pivot_cities(staged)
 
 
