@@ -3,7 +3,7 @@ from decimal import Decimal
 
 from pyspark.sql import functions as F
 
-from wattline.functions.identifiers import sanitize_identifier, sanitize_identifier_text
+from wattline.functions.identifiers import sanitize_identifier
 from wattline.functions.numbers import parse_locale_number, round_half_up, threshold_flag
 from wattline.functions.times import local_midnight, parse_calendar_day, parse_local_datetime
 
@@ -30,7 +30,6 @@ def test_sanitize_identifiers(spark):
                 "Anrainer_DE_LU_MWh_Originalaufloesungen", "Oesterreich_MWh", "Caf_ss"]
     df = spark.createDataFrame([(x,) for x in labels], "l string")
     assert [r[0] for r in df.select(sanitize_identifier(F.col("l"))).collect()] == expected
-    assert [sanitize_identifier_text(x) for x in labels] == expected
 
 
 def test_local_datetime_and_days(spark):
@@ -50,3 +49,10 @@ def test_threshold_flag(spark):
     df = spark.createDataFrame([(-1.0,), (150.0,), (150.0001,), (None,)], "v double")
     assert [r[0] for r in df.select(threshold_flag(F.col("v"))).collect()] == \
         ["Negative", "Normal", "High Spike", "Normal"]
+
+
+def test_only_numbers_are_parsed(spark):
+    texts = ["1.234,5", "12d", "1f", "Infinity", "NaN", "-5,10", " 7 ", "1e3", "0x10"]
+    df = spark.createDataFrame([(x,) for x in texts], "t string")
+    assert [r[0] for r in df.select(parse_locale_number(F.col("t"))).collect()] == [
+        1234.5, None, None, None, None, -5.1, 7.0, 1000.0, None]

@@ -1,3 +1,4 @@
+from pyspark.sql import functions as F
 import datetime as dt
 from decimal import Decimal
 
@@ -54,3 +55,32 @@ def test_spines(spark):
     assert cross_source_spine(df, "ts", later, "ts").count() == 0
     long_range = spark.createDataFrame([(t,), (t + dt.timedelta(days=40),)], "ts timestamp")
     assert cross_source_spine(long_range, "ts", long_range, "ts").count() == 40 * 96 + 1
+
+
+def test_gap_runs_ignore_a_last_start_off_the_grid(spark):
+    from wattline.operators.gaps import missing_slots
+    rows = spark.createDataFrame([("a", t) for t in (0, 900, 1800, 1900)], "area string, t long")
+    found = missing_slots(rows.withColumn("t", F.timestamp_seconds("t")), ["area"], "t", 900).first()
+    assert (found["missing"], found["gap_runs"]) == (0, 0)
+
+
+def test_partitions_are_split_over_files(spark, tmp_path):
+    from wattline.operators.tables import write_partitioned
+    rows = spark.range(200_000).select((F.col("id") % 2).alias("feed"), F.sha2(F.col("id").cast("string"), 256).alias("v"))
+    size = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
+    spark.conf.set(size, "1m")
+    try:
+        write_partitioned(rows.repartition(8), str(tmp_path / "t"), ["feed"])
+    finally:
+        spark.conf.unset(size)
+    for feed in (0, 1):
+        assert len(list((tmp_path / "t" / f"feed={feed}").glob("*.parquet"))) > 1
+
+
+def test_wide_table_has_every_column_and_one_row_a_slot(spark, sf001):
+    from wattline.plans.wide import wide_table
+    wide = wide_table(spark, sf001)
+    assert len(wide.columns) == len(set(wide.columns)) == 139
+    slot = wide.columns[0]
+    n, slots = wide.agg(F.count("*"), F.count_distinct(slot)).first()
+    assert n == slots > 0

@@ -106,3 +106,29 @@ def test_blocked_lead_equals_plain_lead(spark, sf001):
         got = sorted(map(tuple, led.select("location_id", "timestamp_hourly", "next_temperature_2m")
                          .collect()))
         assert got == expected
+
+
+def test_lookback_is_whole_days_of_24_hours(spark, tmp_path):
+    as_of = dt.datetime(2024, 10, 28, 12, tzinfo=dt.timezone.utc)
+    seen = []
+    rows = spark.createDataFrame([(as_of - dt.timedelta(hours=h),) for h in (71, 72, 73)], "date timestamp")
+
+    def build(window):
+        seen.append(window.count())
+        return window.select(F.col("date").alias("timestamp_15min"))
+
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "Europe/Berlin")
+    try:
+        weather.refresh_weather_table(spark, str(tmp_path / "t"), rows, as_of, build, str(tmp_path / "staging"))
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
+    assert seen == [2]
+
+
+def test_point_coverage(spark, tmp_path):
+    hours = [(1, T0 + dt.timedelta(hours=h)) for h in (0, 1, 1, 4, 6)] + [(9, T0)]
+    spark.createDataFrame(hours, "location_id long, date timestamp").write.parquet(str(tmp_path / "historical_weather.parquet"))
+    spark.createDataFrame([(1, "Kiel"), (2, "Ulm")], "location_id long, city string").write.parquet(str(tmp_path / "weather_points.parquet"))
+    got = {r[0]: (r[1], *r[4:]) for r in weather.weather_points_coverage(spark, str(tmp_path)).collect()}
+    assert got == {1: ("Kiel", 7, 4, 3, 2), 2: ("Ulm", 0, 0, 0, 0), 9: (None, 1, 1, 0, 0)}

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import re
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -28,15 +26,6 @@ def sanitize_identifier(label: Column) -> Column:
     return F.regexp_replace(out, r"^_+|_+$", "")
 
 
-def sanitize_identifier_text(label: str) -> str:
-    """The same cleaning for a Python string (used for generated column lists)."""
-    out = label
-    for char, spelled in UMLAUT_SPELLINGS:
-        out = out.replace(char, spelled)
-    out = re.sub(_OTHER_RUN, "_", out)
-    return out.strip("_")
-
-
 def sanitize_labels(labels: Column) -> Column:
     """Apply :func:`sanitize_identifier` to every element of an array of labels."""
     return F.transform(labels, sanitize_identifier)

@@ -10,6 +10,9 @@ from pyspark.sql import functions as F
 
 STAGED_DECIMAL = "decimal(10,1)"
 
+#: Digits with an optional sign, decimal point and exponent.  A cast alone also takes "12d" and "Infinity".
+NUMBER = r"^\s*[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\s*$"
+
 
 def parse_locale_number(text: Column, na_values: Sequence[str] = ("-", "")) -> Column:
     """Parse German-formatted numbers: ``1.234,56`` -> 1234.56, ``-5,10`` -> -5.1.
@@ -19,7 +22,7 @@ def parse_locale_number(text: Column, na_values: Sequence[str] = ("-", "")) -> C
     turned into NULL as well so that it never wins a ``max``.
     """
     cleaned = F.translate(F.regexp_replace(text, r"\.", ""), ",", ".")
-    parsed = cleaned.try_cast("double")
+    parsed = F.when(cleaned.rlike(NUMBER), cleaned.try_cast("double"))
     is_na = text.isin(*na_values) if na_values else F.lit(False)
     return F.when(is_na | F.isnan(parsed), F.lit(None).cast("double")).otherwise(parsed)
 
@@ -35,11 +38,6 @@ def round_half_up(value: Column, scale: int = 1, to_type: str | None = STAGED_DE
     return rounded.cast(to_type) if to_type else rounded
 
 
-def round_float_measure(value: Column, scale: int = 1) -> Column:
-    """Widen a float measure to double and round it to a staged decimal."""
-    return round_half_up(value.cast("double"), scale)
-
-
 def round_to_whole(value: Column) -> Column:
     """Round half away from zero to a whole number, as bigint (359.6 -> 360)."""
     return F.round(value.cast("double"), 0).cast("bigint")
@@ -74,11 +72,3 @@ def weighted_index(weights: Mapping[str, str | Decimal], null_as: int = 0) -> Co
         term = F.coalesce(F.col(name), F.lit(null_as)) * F.lit(Decimal(str(weight)))
         total = term if total is None else total + term
     return total
-
-
-def sum_columns(columns: Sequence[Column]) -> Column:
-    """Left-to-right sum of columns (NULL propagates)."""
-    total = columns[0]
-    for c in columns[1:]:
-        total = total + c
-    return total

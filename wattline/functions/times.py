@@ -41,11 +41,6 @@ def utc_hour(instant: Column) -> Column:
     return F.floor(F.pmod(F.unix_seconds(instant), F.lit(SECONDS_PER_DAY)) / 3600).cast("int")
 
 
-def utc_minute(instant: Column) -> Column:
-    """Minute of the hour of an instant in UTC."""
-    return F.floor(F.pmod(F.unix_seconds(instant), F.lit(3600)) / 60).cast("int")
-
-
 def floor_to_step(instant: Column, step_seconds: int) -> Column:
     """Start of the ``step_seconds`` bucket (aligned to the epoch) holding an instant."""
     seconds = F.unix_seconds(instant)
@@ -87,12 +82,6 @@ def parse_local_datetime(text: Column) -> Column:
     )
 
 
-def zone_offset_seconds(local_wall: Column, zone: str) -> Column:
-    """Offset of ``zone`` from UTC, in seconds, for the earlier reading of a wall time."""
-    utc = F.convert_timezone(F.lit(zone), F.lit(UTC), local_wall)
-    return F.unix_timestamp(local_wall) - F.unix_timestamp(utc)
-
-
 def utc_literal(moment) -> Column:
     """A literal instant; naive ``datetime`` values are read as UTC, not session time."""
     import datetime as _dt

@@ -12,7 +12,7 @@ def missing_slots(df: DataFrame, keys: Sequence[str], time_col: str, step_second
     """Per key: first and last start, expected, present and missing slots, and gap runs.
 
     Present slots are distinct starts on the grid ``first + k * step``.  A gap run
-    starts after every present slot (before the last) whose successor slot is
+    starts after every present slot whose successor slot is expected but
     absent, so runs are counted with an anti join of the present slots against
     themselves shifted by one step, which spreads evenly over tasks even when
     one key holds most rows.
@@ -25,7 +25,7 @@ def missing_slots(df: DataFrame, keys: Sequence[str], time_col: str, step_second
                .where(F.pmod(F.col("_t") - F.col("_first"), F.lit(step_seconds)) == 0)
                .select(*keys, "_t", "_last").distinct())
     successors = on_grid.select(*keys, (F.col("_t") - step_seconds).alias("_t"))
-    run_starts = (on_grid.where(F.col("_t") < F.col("_last"))
+    run_starts = (on_grid.where(F.col("_t") + step_seconds <= F.col("_last"))
                   .join(successors, on=[*keys, "_t"], how="left_anti")
                   .groupBy(*keys).agg(F.count(F.lit(1)).alias("gap_runs")))
     present = on_grid.groupBy(*keys).agg(F.count(F.lit(1)).alias("present"))

@@ -30,16 +30,13 @@ def write_partitioned(df: DataFrame, path: str, partition_cols: Sequence[str],
     """Write ``df`` partitioned by ``partition_cols``, rows sorted inside each file.
 
     With ``mode='overwrite'`` only the partitions present in ``df`` are replaced.
-    Rows are clustered by partition first so that each partition is written by
-    few tasks, then sorted by ``sort_cols`` so Parquet statistics prune well.
+    Rows are clustered by partition first so that small partitions are written by
+    one task each; adaptive execution splits large ones.  They are then sorted by ``sort_cols`` so Parquet statistics prune well.
     """
     partition_cols = list(partition_cols)
     out = df
     if partition_cols:
-        # an explicit count keeps adaptive execution from folding the write into
-        # one task that would then write every partition on its own
-        tasks = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        out = out.repartition(tasks, *partition_cols)
+        out = out.hint("rebalance", *[F.col(c) for c in partition_cols])
     if partition_cols or sort_cols:
         out = out.sortWithinPartitions(*partition_cols, *sort_cols)
     (out.write.mode(mode)

@@ -224,7 +224,7 @@ def backfill_lines(spark: SparkSession, lines: DataFrame, out_root: str,
             tables.append(wide_rows(rows, feed, columns.get(feed, []), stamp), f"{out_root}/raw/{feed}")
             return feed, area, year, "loaded", None
         except Exception as err:  # reported per piece; the other pieces keep loading
-            return feed, area, year, "failed", str(err)[:2000]
+            return feed, area, year, "failed", str(err)
 
     with ThreadPoolExecutor(max_workers=parallelism) as pool:
         outcomes = list(pool.map(load_piece, pieces))

@@ -221,10 +221,6 @@ SOLAR_INDEX_WEIGHTS = (
 )
 
 
-def solar_index(wide: DataFrame) -> Column:
-    return weighted_index(dict(SOLAR_INDEX_WEIGHTS)).cast("decimal(16,3)")
-
-
 # Reference SQL (DuckDB) ----------------------------------------------------------------------
 
 def latest_staged_sql(feed, area: str | None) -> str:

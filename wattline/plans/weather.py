@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wattline.functions.times import utc_date, utc_literal
+from wattline.operators.gaps import missing_slots
 from wattline.operators.dedupe import latest_per_key
 from wattline.operators.pivot import pivot_listed
 from wattline.operators.resample import BLOCK, block_partitioned, interpolate_linear, lead_columns
@@ -105,7 +106,8 @@ def refresh_weather_table(spark: SparkSession, path: str, raw: DataFrame, as_of:
     day partitions holding a produced slot are rewritten; rerunning with the same
     ``as_of`` changes nothing.  Returns the table after the run.
     """
-    since = utc_literal(as_of) - F.expr(f"INTERVAL {int(lookback_days)} DAYS")
+    # days of 24 hours, whatever the session's time zone does meanwhile
+    since = F.timestamp_micros(F.unix_micros(utc_literal(as_of)) - lookback_days * 86_400_000_000)
     window_rows = raw.where(F.col("date") >= since)
     produced = build(window_rows).withColumn(DAY_PARTITION, utc_date(F.col("timestamp_15min")))
     upsert_partitions(spark, path, produced, ["timestamp_15min"], DAY_PARTITION, staging_root,
@@ -220,3 +222,17 @@ REFRESH_WEATHER_FORECAST_SQL = _refresh_sql(
     f"(SELECT * FROM forecasted_weather WHERE loaded_at < {_AS_OF})",
     f"(SELECT * FROM forecasted_weather WHERE date >= {_AS_OF} - INTERVAL 3 DAY)",
     lambda src: _pivot_sql(_staged_weather_sql(src, "timestamp_15min", True)))
+
+
+def weather_points_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per weather point: first and last hour of its actuals, and the hours and gaps missing between them.
+
+    Points without rows and rows of unlisted points are both kept, so a feed that
+    stopped or was never requested shows as well.
+    """
+    points = read_table(spark, tables_dir, "weather_points").select("location_id", "city")
+    found = missing_slots(read_table(spark, tables_dir, "historical_weather"), ["location_id"], "date", 3600)
+    counts = ("expected", "present", "missing", "gap_runs")
+    return points.join(found, on="location_id", how="full").select(
+        "location_id", "city", F.col("first_start").alias("first_hour"), F.col("last_start").alias("last_hour"),
+        *[F.coalesce(F.col(c), F.lit(0)).cast("long").alias(c) for c in counts])

@@ -134,7 +134,7 @@ def backfill_weather(spark: SparkSession, responses: DataFrame, requests: DataFr
             tables.append(raw_weather_rows(rows, resolution, loaded_at), f"{out_root}/raw/{table}")
             return resolution, year, "loaded", None
         except Exception as err:  # reported per piece; the other pieces keep loading
-            return resolution, year, "failed", str(err)[:2000]
+            return resolution, year, "failed", str(err)
 
     with ThreadPoolExecutor(max_workers=parallelism) as pool:
         outcomes = list(pool.map(load_piece, pieces))

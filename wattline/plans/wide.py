@@ -25,7 +25,6 @@ from wattline.plans.staging import (
     stage_consumption, stage_generation, stage_generation_forecast, stage_prices,
 )
 from wattline.plans.weather import weather_actual_15min, weather_forecast_15min
-from wattline.session import new_run_folder
 from wattline.sources.raw_tables import read_table
 
 KEY = "timestamp_15min"
@@ -119,18 +118,6 @@ def read_wide_table(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(path).drop(WIDE_PARTITION)
 
 
-def stored_wide_table(spark: SparkSession, tables_dir: str, area: str = MAIN_AREA,
-                      path: str | None = None) -> DataFrame:
-    """Build the wide table once, store it, and return the stored copy.
-
-    Every report and model of a nightly run reads the stored table, so the
-    joins and the weather pivots run once per build rather than once per consumer.
-    """
-    path = path or f"{new_run_folder(spark, 'wide')}/wide_table"
-    write_wide_table(wide_table(spark, tables_dir, area), path)
-    return read_wide_table(spark, path)
-
-
 def energy_wide_table(spark: SparkSession, tables_dir: str, area: str = MAIN_AREA,
                       parts: tuple[str, ...] = ENERGY_PARTS) -> DataFrame:
     """The wide table's rows with the columns of the listed energy feeds only."""

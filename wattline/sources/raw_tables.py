@@ -25,11 +25,3 @@ def table_path(tables_dir: str, name: str) -> str:
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     """Read one table of ``tables_dir`` by its logical name."""
     return spark.read.parquet(table_path(tables_dir, name))
-
-
-def read_parquet_table(spark: SparkSession, path: str, merge_schema: bool = False) -> DataFrame:
-    """Read a Parquet table folder, optionally merging schemas of appended batches."""
-    reader = spark.read
-    if merge_schema:
-        reader = reader.option("mergeSchema", "true")
-    return reader.parquet(path)

@@ -77,7 +77,7 @@ def unpack_long(responses: DataFrame, requests: DataFrame) -> DataFrame:
     ``date`` is ``time + i * step`` seconds; NaN values become NULL.  A response
     stored twice gives its rows twice.
     """
-    accepted = _accepted(responses, requests)
+    accepted = _accepted(responses, requests).where(F.col("n_steps") > 0)
     per_variable = accepted.select(
         "request_id", "location_id", "resolution", "time", "step", "n_steps",
         F.posexplode(F.arrays_zip(F.col("variable_names").alias("variable"),
@@ -112,7 +112,7 @@ def unpack_wide(responses: DataFrame, requests: DataFrame, points: DataFrame | N
     the 80 m variables of 15-minute requests.  A measure the request does not list
     is NULL.  ``city`` comes from ``points`` by ``location_id`` (NULL when absent).
     """
-    accepted = _accepted(responses, requests)
+    accepted = _accepted(responses, requests).where(F.col("n_steps") > 0)
     arrays = {}
     for measure in MEASURES:
         names = {res: dict(pairs)[measure] for res, pairs in variables.items()}
