@@ -102,9 +102,6 @@ class Page(HTMLParser):
     def handle_data(self, data: str) -> None:
         self.words.append(data)
 
-    def longest(self) -> str:
-        return max((text for text, _ in self.blocks), key=len, default="")
-
     def text(self, template: set[int]) -> str:
         """The blocks outside ``template`` subtrees; only those of articles if the page marks any."""
         gone = {i for digest, a, b in self.subtrees if digest in template for i in range(a, b)}
@@ -115,7 +112,7 @@ class Page(HTMLParser):
 def _subtrees(html: pd.Series) -> pd.DataFrame:
     pages = [Page(h or "") for h in html]
     return pd.DataFrame({
-        "mark": [xxh64_intdigest(p.longest().encode("utf-8", "surrogatepass")) - (1 << 63) for p in pages],
+        "mark": [xxh64_intdigest("\n".join(t for t, _ in p.blocks).encode("utf-8", "surrogatepass")) - (1 << 63) for p in pages],
         "hashes": [sorted({s[0] for s in p.subtrees}) for p in pages],
     })
 
@@ -124,8 +121,7 @@ def main_text(pages: DataFrame, least_pages: int = 10, least_share: float = 0.5)
     """``page_id``, ``url`` and ``text`` of each page; the text is empty if nothing is left.
 
     A subtree belongs to the template if it lies on at least ``least_pages`` pages and ``least_share`` of all pages
-    of its host.  Pages with the same longest block count once, so copies of an article aren't taken for a
-    template, and no page loses its longest block.  Pages without a host, by their address, form one group.
+    of its host.  Pages with the same text count once, so copies of an article aren't taken for a template.  Pages without a host, by their address, form one group.
     """
     host = F.coalesce(F.lower(F.regexp_extract("url", r"^[A-Za-z][A-Za-z0-9+.-]*://(?:[^/?#@]*@)?([^/?#:]*)", 1)), F.lit(""))
     page = F.xxhash64("page_id", "url", "html").alias("page")

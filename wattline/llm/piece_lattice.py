@@ -9,7 +9,7 @@ No piece reaches across the start of a word, so each word has a lattice of its o
 from __future__ import annotations
 
 import os
-from functools import lru_cache
+from collections.abc import Iterator
 from heapq import heappop, heappush, nsmallest
 from itertools import chain, count
 from operator import itemgetter
@@ -118,9 +118,6 @@ class Pieces:
         return b"".join(map(self.values.__getitem__, ids))[1:].decode("utf-8", "replace")
 
 
-_pieces = lru_cache(maxsize=1)(lambda content: Pieces(content))
-
-
 def encoded(text: Column, model_file: str, n: int = 2) -> Column:
     """``ids`` of the best segmentation, ``scores`` of the ``n`` best, and whether ``ids`` decode to the text.
 
@@ -129,12 +126,14 @@ def encoded(text: Column, model_file: str, n: int = 2) -> Column:
     with open(model_file, "rb") as file:
         content = file.read()
 
-    def encode(texts: pd.Series) -> pd.DataFrame:
-        pieces = _pieces(content)
-        rows = [(*pieces.encode(t or "", n), t or "") for t in texts]
-        return pd.DataFrame([(i, s, pieces.decode(i) == t) for i, s, t in rows], columns=["ids", "scores", "restored"])
+    @F.pandas_udf(ENCODED + ", restored boolean")
+    def encode(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+        pieces = Pieces(content)
+        for texts in batches:
+            rows = [(*pieces.encode(t or "", n), t or "") for t in texts]
+            yield pd.DataFrame([(i, s, pieces.decode(i) == t) for i, s, t in rows], columns=["ids", "scores", "restored"])
 
-    return F.pandas_udf(encode, ENCODED + ", restored boolean")(text)
+    return encode(text)
 
 
 def encode_documents(docs: DataFrame, model_file: str) -> DataFrame:

@@ -10,8 +10,7 @@ from __future__ import annotations
 
 import os
 import re
-from collections.abc import Callable
-from functools import lru_cache
+from collections.abc import Callable, Iterator
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
@@ -75,11 +74,6 @@ def counter(model: SentencePieceProcessor, known: dict[str, int]) -> Callable[[l
     return count
 
 
-@lru_cache(maxsize=2)
-def _task_counter(content: bytes, known: frozenset[str]) -> Callable[[list[str]], list[int]]:
-    return counter(load_model(content), dict.fromkeys(known, 1))
-
-
 def token_count(model_file: str) -> Callable:
     """A column function from text to its number of tokens; 0 for null and empty texts."""
     with open(model_file, "rb") as file:
@@ -90,10 +84,11 @@ def token_count(model_file: str) -> Callable:
     known = frozenset(whole_tokens(model))
 
     @F.pandas_udf("long")
-    def counted(text: pd.Series) -> pd.Series:
-        count, texts = _task_counter(content, known), text.tolist()
-        parts = (texts[i : i + BATCH] for i in range(0, len(texts), BATCH))
-        return pd.Series([n for part in parts for n in count(part)], dtype="int64")
+    def counted(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        count = counter(load_model(content), dict.fromkeys(known, 1))
+        for texts in map(pd.Series.tolist, batches):
+            parts = (texts[i : i + BATCH] for i in range(0, len(texts), BATCH))
+            yield pd.Series([n for part in parts for n in count(part)], dtype="int64")
 
     return counted
 
