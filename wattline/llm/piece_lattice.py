@@ -3,13 +3,14 @@
 All ways to cut a text into pieces form a lattice whose paths are worth the sum of their pieces' scores.
 A forward Viterbi pass finds the best score up to each character.  A search from the end back to the start
 uses these as its estimate of what is still to come; as they are exact, it finds paths strictly from best to worst.
-No piece reaches across the start of a word, so each word has a lattice of its own, solved once per task.
+No piece reaches across the start of a word, so each word has a lattice of its own, solved once per Python process.
 """
 
 from __future__ import annotations
 
 import os
 from collections.abc import Iterator
+from functools import lru_cache
 from heapq import heappop, heappush, nsmallest
 from itertools import chain, count
 from operator import itemgetter
@@ -51,41 +52,49 @@ class Pieces:
 
     def paths(self, word: str, n: int) -> tuple[list[tuple[int, ...]], list[float]]:
         """The ``n`` best ways to cut ``word``, best first, and their scores."""
-        size, ids, piece_at = len(word), self.ids, self.starts.get
+        size, piece_at = len(word), self.starts.get
         best = [0.0] + [float("-inf")] * size
-        ends: list[list] = [[] for _ in range(size + 1)]
+        came: list[tuple] = [()] * (size + 1)
+        ends: list[list[tuple]] = [[] for _ in came]
         for i in range(size):
             reached = best[i]
             for j in range(i + 1, size + 1):
                 entry = piece_at(word[i:j], 0)
-                if entry:
-                    piece, score = entry
-                    ends[j].append((i, piece, score))
-                    if reached + score > best[j]:
-                        best[j] = reached + score
-                elif entry == 0:
+                if not entry and j == i + 1:
+                    raw = word[i].encode("utf-8", "surrogatepass")
+                    step = (i, tuple(self.byte_ids[b] for b in raw), self.byte_score * len(raw))
+                elif entry:
+                    step = (i, *entry)
+                elif entry is None:
+                    continue
+                else:
+                    break
+                ends[j].append(step)
+                if reached + step[2] > best[j]:
+                    best[j], came[j] = reached + step[2], step
+                if entry == 0:
                     break
-            if word[i] not in ids:
-                raw = word[i].encode("utf-8", "surrogatepass")
-                score = self.byte_score * len(raw)
-                ends[i + 1].append((i, tuple(self.byte_ids[b] for b in raw), score))
-                best[i + 1] = max(best[i + 1], best[i] + score)
         found, scores, order = [], [], count()
         heap: list = [(-best[size], next(order), size, 0.0, None)]
-        while heap:
+        while heap and len(found) < n:
             total, _, at, behind, path = heappop(heap)
-            if at:
-                for i, piece, score in ends[at]:
-                    heappush(heap, (-(best[i] + score + behind), next(order), i, score + behind, (piece, path)))
-                continue
-            ids_of_path: list[int] = []
+            # The best step back costs nothing by the exact estimate, so only the others need to wait in the heap.
+            while at:
+                chosen = came[at]
+                if len(found) + 1 < n:
+                    for step in ends[at]:
+                        if step is not chosen:
+                            i, piece, score = step
+                            heappush(heap, (-(best[i] + score + behind), next(order), i, score + behind, (piece, path)))
+                at, piece, score = chosen
+                behind += score
+                path = (piece, path)
+            ids: list[int] = []
             while path:
-                ids_of_path += path[0]
+                ids += path[0]
                 path = path[1]
-            found.append(tuple(ids_of_path))
+            found.append(tuple(ids))
             scores.append(-total)
-            if len(found) == n:
-                break
         return found, scores
 
     def entry(self, word: str, n: int) -> tuple[tuple[int, ...], float, float, tuple[float, ...]]:
@@ -118,6 +127,12 @@ class Pieces:
         return b"".join(map(self.values.__getitem__, ids))[1:].decode("utf-8", "replace")
 
 
+@lru_cache(maxsize=1)
+def pieces_of(content: bytes) -> Pieces:
+    """The model's pieces, kept with the words solved so far for the next tasks of the same Python process."""
+    return Pieces(content)
+
+
 def encoded(text: Column, model_file: str, n: int = 2) -> Column:
     """``ids`` of the best segmentation, ``scores`` of the ``n`` best, and whether ``ids`` decode to the text.
 
@@ -128,7 +143,7 @@ def encoded(text: Column, model_file: str, n: int = 2) -> Column:
 
     @F.pandas_udf(ENCODED + ", restored boolean")
     def encode(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
-        pieces = Pieces(content)
+        pieces = pieces_of(content)
         for texts in batches:
             rows = [(*pieces.encode(t or "", n), t or "") for t in texts]
             yield pd.DataFrame([(i, s, pieces.decode(i) == t) for i, s, t in rows], columns=["ids", "scores", "restored"])
