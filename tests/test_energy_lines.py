@@ -69,3 +69,24 @@ def test_colliding_header_rejects_file(spark, tmp_path):
     assert names["Last (MWh)"] and names["Last [MWh]"] and not names["Datum von"]
     loaded = energy_load.load_lines(spark, df, str(tmp_path / "out"))
     assert loaded.count() == 0
+    kept = spark.read.parquet(str(tmp_path / "out/quarantine/energy_lines")).collect()
+    assert [(r["line_no"], r["reason"]) for r in kept] == [(2, "column_collision")]
+
+
+def test_file_without_header_is_quarantined(spark):
+    # made-up file that lost its first line
+    df = lines(spark, ["01.01.2024 00:00;01.01.2024 00:15;1,0", "short"]).where("line_no > 1")
+    assert {(r["line_no"], r["reason"]) for r in energy_load.quarantine(df).collect()} == {(2, "no_header"), (3, "no_header")}
+
+
+def test_landing_copies_of_earlier_loads_stay(spark, tmp_path):
+    row = "27.10.2024 12:00;27.10.2024 12:15;{},0"
+    prices = "landing/energy/market_prices_whole_sale/area=DE-LU/2024-10-27_2024-10-27.csv"
+    price_lines = [(prices, 1, "Datum von;Datum bis;Polen [€/MWh]"), (prices, 2, row.format(7))]
+    first = lines(spark, [row.format(1)]).union(spark.createDataFrame(price_lines))
+    again = lines(spark, [row.format(2)], FILE.replace(".csv", ".daily.csv"))
+    for landed in (first, again):
+        energy_load.load_lines(spark, landed, str(tmp_path / "out"))
+    stored = spark.read.option("mergeSchema", "true").parquet(str(tmp_path / "out/landing/energy"))
+    value = energy_load.F.coalesce("Netzlast_MWh_Originalaufloesungen", "Polen_MWh")
+    assert sorted(r[0] for r in stored.select(value).collect()) == [1.0, 2.0, 7.0]

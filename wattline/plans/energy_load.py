@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import datetime as dt
 from concurrent.futures import ThreadPoolExecutor
+from itertools import chain
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -75,6 +76,19 @@ def wide_rows(parsed: DataFrame, feed: str, columns: list[str], loaded_at: Colum
                     loaded_at.alias("loaded_at")))
 
 
+def landing_rows(parsed: DataFrame, columns: dict[str, list[str]], *keep: str | Column) -> DataFrame:
+    """``keep`` and one column per measure of any feed, so that landing copies share one layout."""
+    names = dict.fromkeys(chain.from_iterable(columns.values()))
+    return parsed.select(*keep, *[measure_value(c).alias(c) for c in names])
+
+
+def quarantine(lines: DataFrame) -> DataFrame:
+    """Lines that a load leaves out or cannot place, each under one reason; whole files come first."""
+    unreadable = energy_csv.unreadable_files(lines)
+    others = energy_csv.rejected_lines(lines).join(unreadable.select("file_name").distinct(), "file_name", "left_anti")
+    return unreadable.unionByName(others)
+
+
 def file_range(file_name: Column) -> Column:
     """``<first>_<last>`` day range named by a landed file."""
     return F.regexp_extract(file_name, r"/(\d{4}-\d{2}-\d{2}_\d{4}-\d{2}-\d{2})[^/]*$", 1)
@@ -85,29 +99,25 @@ def load_lines(spark: SparkSession, lines: DataFrame, out_root: str,
     """Load landed lines: append raw rows, quarantine bad lines, write landing copies.
 
     ``out_root`` holds ``raw/<feed>`` (appended, columns merged on read),
-    ``quarantine/energy_lines`` and ``landing/energy`` (partitioned by feed, area
-    and file date range).  Returns the appended values in long form.
+    ``quarantine/energy_lines`` and ``landing/energy`` (partitioned by feed, area,
+    file date range and file, so a later download of the same days replaces nothing).
+    Returns the appended values in long form.
     """
     loaded_at = loaded_at or dt.datetime.now(dt.timezone.utc)
     stamp = utc_literal(loaded_at)
     parsed = tables.stage_by(parsed_lines(lines), f"{out_root}/staging/parsed_lines", ["feed"])
     accepted = loadable(parsed)
 
-    rejected = energy_csv.rejected_lines(lines).withColumn("quarantined_at", stamp)
-    collided = (parsed.where("names_collide")
-                .select("file_name", "line_no", F.lit("column_collision").alias("reason"),
-                        F.lit(None).cast("string").alias("line"))
-                .withColumn("quarantined_at", stamp))
-    tables.append(rejected.unionByName(collided), f"{out_root}/quarantine/energy_lines")
-
-    for feed, columns in feed_columns(accepted).items():
-        tables.append(wide_rows(accepted, feed, columns, stamp), f"{out_root}/raw/{feed}")
-        landing = accepted.where(F.col("feed") == F.lit(feed)).select(
-            "feed", "area", file_range(F.col("file_name")).alias("file_range"),
-            "file_name", "line_no", "Datum_von", "Datum_bis",
-            *[measure_value(c).alias(c) for c in columns])
-        tables.write_partitioned(landing, f"{out_root}/landing/energy",
-                                 ["feed", "area", "file_range"], ["file_name", "line_no"])
+    tables.append(quarantine(lines).withColumn("quarantined_at", stamp), f"{out_root}/quarantine/energy_lines")
+
+    columns = feed_columns(accepted)
+    for feed, names in columns.items():
+        tables.append(wide_rows(accepted, feed, names, stamp), f"{out_root}/raw/{feed}")
+    landing = landing_rows(
+        accepted, columns, "feed", "area", file_range(F.col("file_name")).alias("file_range"),
+        F.substring_index("file_name", "/", -1).alias("file"), "file_name", "line_no", "Datum_von", "Datum_bis")
+    tables.write_partitioned(landing, f"{out_root}/landing/energy",
+                             ["feed", "area", "file_range", "file"], ["line_no"])
     return long_rows(accepted)
 
 
@@ -127,12 +137,10 @@ def write_landing_by_day(spark: SparkSession, lines: DataFrame, landing_path: st
     """
     parsed = materialize(loadable(parsed_lines(lines))
                          .withColumn("local_date", F.to_date("local_from")))
-    for feed, columns in feed_columns(parsed).items():
-        rows = parsed.where(F.col("feed") == F.lit(feed)).select(
-            "feed", "area", "local_date", "file_name", "line_no", "local_from",
-            "Datum_von", "Datum_bis", *[measure_value(c).alias(c) for c in columns])
-        tables.write_partitioned(rows, landing_path, ["feed", "area", "local_date"],
-                                 ["local_from", "file_name", "line_no"])
+    rows = landing_rows(parsed, feed_columns(parsed), "feed", "area", "local_date", "file_name", "line_no",
+                        "local_from", "Datum_von", "Datum_bis")
+    tables.write_partitioned(rows, landing_path, ["feed", "area", "local_date"],
+                             ["local_from", "file_name", "line_no"])
     return (parsed.groupBy("feed", "area", "local_date")
             .agg(F.count(F.lit(1)).alias("rows"), F.countDistinct("file_name").alias("files")))
 
@@ -211,6 +219,7 @@ def backfill_lines(spark: SparkSession, lines: DataFrame, out_root: str,
     parsed = tables.stage_by(
         loadable(parsed_lines(lines)).withColumn("year", F.coalesce(F.year("local_from"), F.col("file_year"))),
         f"{out_root}/staging/parsed_lines", ["feed", "area", "year"])
+    tables.append(quarantine(lines).withColumn("quarantined_at", stamp), f"{out_root}/quarantine/energy_lines")
     counts = materialize(year_pieces(lines))
     columns = feed_columns(parsed)
     pieces = [(r["feed"], r["area"], r["year"])

@@ -182,6 +182,20 @@ def localized_lines(lines: DataFrame, zone: str = BERLIN) -> DataFrame:
     return localize_lines(valid_lines(lines), zone)
 
 
+def unreadable_files(lines: DataFrame) -> DataFrame:
+    """Every data line of the files that cannot be loaded as a whole, with the reason.
+
+    ``no_header`` if a file has no line 1, ``column_collision`` if labels of its
+    header clean to the same name.
+    """
+    heads = file_headers(lines).select("file_name", "names_collide")
+    return (lines.where(F.col("line_no") > 1).join(heads, on="file_name", how="left")
+            .where(F.coalesce("names_collide", F.lit(True)))
+            .select("file_name", "line_no",
+                    F.when(F.col("names_collide"), "column_collision").otherwise("no_header").alias("reason"),
+                    strip_line_end(F.col("line")).alias("line")))
+
+
 def rejected_lines(lines: DataFrame, zone: str = BERLIN) -> DataFrame:
     """Every line after the header that cannot be loaded, with the reason.
 

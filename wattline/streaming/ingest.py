@@ -47,8 +47,7 @@ def energy_batch_writer(out_root: str):
         for feed, columns in E.feed_columns(parsed).items():
             _write_batch(E.wide_rows(parsed, feed, columns, stamp), f"{out_root}/raw/{feed}", batch_id)
         _write_batch(E.long_rows(parsed), f"{out_root}/ingested/energy", batch_id)
-        _write_batch(E.energy_csv.rejected_lines(batch), f"{out_root}/quarantine/energy_lines",
-                     batch_id)
+        _write_batch(E.quarantine(batch), f"{out_root}/quarantine/energy_lines", batch_id)
     return process
 
 
