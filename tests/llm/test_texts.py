@@ -168,11 +168,12 @@ def test_lattice_finds_the_best_paths():
             return [0.0]
         return [pieces.ids[word[:k]][1] + rest for k in range(1, len(word) + 1) if word[:k] in pieces.ids for rest in every(word[k:])]
 
-    for word in ("▁there", "▁inging", "▁a", "▁stations"):
-        best = sorted(every(word), reverse=True)[:4]
-        assert pieces.paths(word, 4)[1] == pytest.approx(best)
-    for text in ("", " a", "naïve  text\n\twith 中 and \x00", prose(1, 30)):
-        assert pieces.decode(pieces.encode(text)[0]) == text
+    words = [" there", " the", " inging", " a", " station", " stations"]
+    for word, (_, score, _, losses) in pieces.solve(words, 4):
+        best = sorted(every(word.replace(" ", "▁")), reverse=True)[:4]
+        assert [score, *(score - loss for loss in losses)] == pytest.approx(best)
+    texts = ["", " a", "naïve  text\n\twith 中 and \x00", prose(1, 30)]
+    assert [pieces.decode(ids) for ids, _ in pieces.encode_all(texts)] == texts
 
 
 def test_top_k_equals_all_products(spark):

@@ -9,7 +9,7 @@ No piece reaches across the start of a word, so each word has a lattice of its o
 from __future__ import annotations
 
 import os
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from functools import lru_cache
 from heapq import heappop, heappush, nsmallest
 from itertools import chain, count
@@ -20,10 +20,15 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wattline.llm.text import table
-from wattline.llm.token_counts import BLANK, PRE_TOKEN, load_model, splits_at_blanks
+from wattline.llm.token_counts import BATCH, BLANK, PRE_TOKEN, load_model, splits_at_blanks
 
 REMEMBERED = 600_000
 ENCODED = "ids array<int>, scores array<double>"
+#: By character: the best score up to it, the last step of the path with that score, and all steps that end there.
+#: A step is where it starts, its ids and its score.
+Lattice = tuple[list[float], list[tuple], list[list[tuple]]]
+#: The best path's ids and score, the smallest loss of any other path, and the losses of the next best ones.
+Solved = tuple[tuple[int, ...], float, float, tuple[float, ...]]
 
 
 class Pieces:
@@ -42,47 +47,50 @@ class Pieces:
             elif not (model.is_control(i) or model.is_unknown(i) or model.is_unused(i)):
                 self.ids[piece] = (i, model.get_score(i))
                 self.values[i] = piece.replace(BLANK, " ").encode()
-        #: What each piece and each beginning of one stands for; None for mere beginnings.
-        self.starts: dict[str, tuple | None] = {p[:k]: None for p in self.ids for k in range(1, len(p))}
-        self.starts.update((p, ((i,), s)) for p, (i, s) in self.ids.items())
+        #: What each piece and each ending of one stands for; None for mere endings.
+        self.endings: dict[str, tuple | None] = {p[k:]: None for p in self.ids for k in range(1, len(p))}
+        self.endings.update((p, ((i,), s)) for p, (i, s) in self.ids.items())
         #: A byte is worth less than any merged piece.  Runs of blanks, which have a score of -1e9, don't count here.
         self.byte_score = min(s for _, s in self.ids.values() if s > -1e8) - 10
         self.byte_ids = byte_ids
         self.known: dict[str, tuple] = {}
 
-    def paths(self, word: str, n: int) -> tuple[list[tuple[int, ...]], list[float]]:
-        """The ``n`` best ways to cut ``word``, best first, and their scores."""
-        size, piece_at = len(word), self.starts.get
-        best = [0.0] + [float("-inf")] * size
-        came: list[tuple] = [()] * (size + 1)
-        ends: list[list[tuple]] = [[] for _ in came]
-        for i in range(size):
-            reached = best[i]
-            for j in range(i + 1, size + 1):
-                entry = piece_at(word[i:j], 0)
-                if not entry and j == i + 1:
-                    raw = word[i].encode("utf-8", "surrogatepass")
-                    step = (i, tuple(self.byte_ids[b] for b in raw), self.byte_score * len(raw))
-                elif entry:
-                    step = (i, *entry)
-                elif entry is None:
+    def extend(self, lattice: Lattice, word: str) -> None:
+        """Carries the forward pass on to the end of ``word``; ``lattice`` covers a beginning of it."""
+        best, came, steps = lattice
+        piece_at = self.endings.get
+        for end in range(len(best), len(word) + 1):
+            found, top, last = [], float("-inf"), None
+            for i in range(end - 1, -1, -1):
+                entry = piece_at(word[i:end], 0)
+                if not entry:
+                    if i == end - 1:
+                        raw = word[i].encode("utf-8", "surrogatepass")
+                        found.append(last := (i, tuple(self.byte_ids[b] for b in raw), self.byte_score * len(raw)))
+                        top = best[i] + last[2]
+                    if entry == 0:
+                        break
                     continue
-                else:
-                    break
-                ends[j].append(step)
-                if reached + step[2] > best[j]:
-                    best[j], came[j] = reached + step[2], step
-                if entry == 0:
-                    break
+                step = (i, *entry)
+                found.append(step)
+                if (score := best[i] + step[2]) >= top:
+                    top, last = score, step
+            best.append(top)
+            came.append(last)
+            steps.append(found)
+
+    def search(self, lattice: Lattice, n: int) -> tuple[list[tuple[int, ...]], list[float]]:
+        """The ``n`` best paths through a lattice, best first, and their scores."""
+        best, came, steps = lattice
         found, scores, order = [], [], count()
-        heap: list = [(-best[size], next(order), size, 0.0, None)]
+        heap: list = [(-best[-1], next(order), len(best) - 1, 0.0, None)]
         while heap and len(found) < n:
             total, _, at, behind, path = heappop(heap)
             # The best step back costs nothing by the exact estimate, so only the others need to wait in the heap.
             while at:
                 chosen = came[at]
                 if len(found) + 1 < n:
-                    for step in ends[at]:
+                    for step in steps[at]:
                         if step is not chosen:
                             i, piece, score = step
                             heappush(heap, (-(best[i] + score + behind), next(order), i, score + behind, (piece, path)))
@@ -97,24 +105,36 @@ class Pieces:
             scores.append(-total)
         return found, scores
 
-    def entry(self, word: str, n: int) -> tuple[tuple[int, ...], float, float, tuple[float, ...]]:
-        """Best path, its score, and what the next best one and all others lose."""
-        found, scores = self.paths(word.replace(" ", BLANK), n)
-        losses = tuple(scores[0] - s for s in scores[1:])
-        return found[0], scores[0], losses[0] if losses else float("inf"), losses
-
-    def encode(self, text: str, n: int = 2) -> tuple[list[int], list[float]]:
-        """The ids of the best path through the whole text and the scores of its ``n`` best paths."""
-        if not text:
+    def solve(self, words: Iterable[str], n: int) -> Iterator[tuple[str, Solved]]:
+        """Each word with its best path, its score, and what the next best one and all others lose.
+
+        In alphabetical order, a word shares the forward pass over its beginning with the word before.
+        """
+        lattice: Lattice = ([0.0], [()], [[]])
+        before = ""
+        for word in sorted(words):
+            pieces = word.replace(" ", BLANK)
+            shared = next((i for i, (a, b) in enumerate(zip(pieces, before)) if a != b), min(len(pieces), len(before)))
+            for column in lattice:
+                del column[shared + 1 :]
+            self.extend(lattice, pieces)
+            found, scores = self.search(lattice, n)
+            losses = tuple(scores[0] - s for s in scores[1:])
+            yield word, (found[0], scores[0], losses[0] if losses else float("inf"), losses)
+            before = pieces
+
+    def encode_all(self, texts: list[str], n: int = 2) -> list[tuple[list[int], list[float]]]:
+        """For each text the ids of the best path through it and the scores of its ``n`` best paths."""
+        if len(self.known) > REMEMBERED:
+            self.known.clear()
+        split = [PRE_TOKEN.findall(" " + t) if t else [] for t in texts]
+        self.known.update(self.solve(set().union(*split) - self.known.keys(), n))
+        return [self.join([self.known[w] for w in words], n) for words in split]
+
+    def join(self, entries: list[Solved], n: int) -> tuple[list[int], list[float]]:
+        """The best path through a text and the scores of its ``n`` best ones, from those of its words."""
+        if not entries:
             return [], []
-        words = PRE_TOKEN.findall(" " + text)
-        entries = list(map(self.known.get, words))
-        if None in entries:
-            if len(self.known) > REMEMBERED:
-                self.known.clear()
-            for i, entry in enumerate(entries):
-                if entry is None:
-                    entries[i] = self.known.get(words[i]) or self.known.setdefault(words[i], self.entry(words[i], n))
         total = sum(map(itemgetter(1), entries))
         # The n best paths leave the best one in at most n - 1 words, and only in those where that costs least.
         losses = [0.0]
@@ -145,7 +165,9 @@ def encoded(text: Column, model_file: str, n: int = 2) -> Column:
     def encode(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         pieces = pieces_of(content)
         for texts in batches:
-            rows = [(*pieces.encode(t or "", n), t or "") for t in texts]
+            whole = [t or "" for t in texts]
+            parts = (whole[i : i + BATCH] for i in range(0, len(whole), BATCH))
+            rows = [(*path, t) for part in parts for path, t in zip(pieces.encode_all(part, n), part)]
             yield pd.DataFrame([(i, s, pieces.decode(i) == t) for i, s, t in rows], columns=["ids", "scores", "restored"])
 
     return encode(text)
