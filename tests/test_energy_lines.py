@@ -1,7 +1,11 @@
 import datetime as dt
+from functools import reduce
 
-from wattline.plans import energy_load
+from pyspark.sql import DataFrame
+
+from wattline.plans import energy_load, nightly
 from wattline.sources import energy_csv
+from wattline.sources.raw_tables import read_table
 
 HEADER = "﻿Datum von;Datum bis;Netzlast [MWh] Originalauflösungen\r"
 FILE = "landing/energy/actual_consumption/area=DE-LU/2024-10-27_2024-10-27.csv"
@@ -90,3 +94,53 @@ def test_landing_copies_of_earlier_loads_stay(spark, tmp_path):
     stored = spark.read.option("mergeSchema", "true").parquet(str(tmp_path / "out/landing/energy"))
     value = energy_load.F.coalesce("Netzlast_MWh_Originalaufloesungen", "Polen_MWh")
     assert sorted(r[0] for r in stored.select(value).collect()) == [1.0, 2.0, 7.0]
+
+
+def test_backfill_reports_a_failing_piece_and_loads_the_others(spark, tmp_path, monkeypatch):
+    landed = [lines(spark, [f"01.02.{year} 12:00;01.02.{year} 12:15;1,0"], FILE.replace("DE-LU", area).replace("2024", year))
+              for area in ("AT", "DE-LU", "PL") for year in ("2022", "2023")]
+    append = energy_load.tables.append
+
+    def refuse_one_piece(df, path, *partition_cols):
+        if "/raw/" in path and df.where("area = 'DE-LU' AND year(Datum_von) = 2023").count():
+            raise OSError("no space left")
+        append(df, path, *partition_cols)
+
+    monkeypatch.setattr(energy_load.tables, "append", refuse_one_piece)
+    out = str(tmp_path / "out")
+    assert energy_load.backfill_lines(spark, reduce(DataFrame.union, landed), out).count() == 6
+    log = {(r["area"], r["year"]): (r["status"], r["error"]) for r in spark.read.parquet(f"{out}/backfill_log").collect()}
+    assert log.pop(("DE-LU", 2023)) == ("failed", "no space left")
+    assert len(log) == 5 and set(log.values()) == {("loaded", None)}
+    loaded = spark.read.parquet(f"{out}/raw/actual_consumption").selectExpr("area", "year(Datum_von)").collect()
+    assert sorted(map(tuple, loaded)) == sorted(log)
+
+
+def test_range_load_keeps_lines_of_unusable_files(spark, tmp_path):
+    # made-up files that lost their first line; only one names the loaded day
+    bad = [lines(spark, ["27.10.2024 12:00;27.10.2024 12:15;1,0"], FILE.replace("2024-10-27", day)).where("line_no > 1")
+           for day in ("2024-10-27", "2024-10-28")]
+    day = dt.date(2024, 10, 27)
+    loaded = energy_load.load_range(spark, bad[0].union(bad[1]), "actual_consumption", day, day, str(tmp_path))
+    assert loaded.count() == 0
+    kept = spark.read.parquet(str(tmp_path / "quarantine/energy_lines")).collect()
+    assert [(r["file_name"], r["reason"]) for r in kept] == [(FILE, "no_header")]
+
+
+def test_warehouse_loads_each_input_once(spark, sf001, tmp_path):
+    responses, requests, points = (read_table(spark, sf001, f"weather_{name}") for name in ("responses", "requests", "points"))
+    few = responses.orderBy("request_id", "location_index").limit(2)
+    out, now = str(tmp_path), dt.datetime(2024, 10, 28, tzinfo=dt.timezone.utc)
+    first = lines(spark, ["27.10.2024 12:00;27.10.2024 12:15;1,0"])
+    later = lines(spark, ["28.10.2024 12:00;28.10.2024 12:15;2,0"], FILE.replace("2024-10-27", "2024-10-28"))
+
+    def rows():
+        return [spark.read.parquet(f"{out}/raw/{name}").count() for name in ("actual_consumption", "historical_weather")]
+
+    assert nightly.load_new_inputs(spark, first, few, requests, points, out, now) == (1, 2)
+    once = rows()
+    assert once[0] == 1
+    assert nightly.load_new_inputs(spark, first, few, requests, points, out, now) == (0, 0)
+    assert rows() == once
+    assert nightly.load_new_inputs(spark, first.union(later), few, requests, points, out, now) == (1, 0)
+    assert rows() == [2, once[1]]

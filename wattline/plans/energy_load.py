@@ -10,7 +10,6 @@ long-form rows the job returns.
 from __future__ import annotations
 
 import datetime as dt
-from concurrent.futures import ThreadPoolExecutor
 from itertools import chain
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -89,6 +88,12 @@ def quarantine(lines: DataFrame) -> DataFrame:
     return unreadable.unionByName(others)
 
 
+def store_rejects(lines: DataFrame, out_root: str, loaded_at: dt.datetime) -> None:
+    """Append what a load of ``lines`` leaves out to ``<out_root>/quarantine/energy_lines``."""
+    tables.append(quarantine(lines).withColumn("quarantined_at", utc_literal(loaded_at)),
+                  f"{out_root}/quarantine/energy_lines")
+
+
 def file_range(file_name: Column) -> Column:
     """``<first>_<last>`` day range named by a landed file."""
     return F.regexp_extract(file_name, r"/(\d{4}-\d{2}-\d{2}_\d{4}-\d{2}-\d{2})[^/]*$", 1)
@@ -107,8 +112,7 @@ def load_lines(spark: SparkSession, lines: DataFrame, out_root: str,
     stamp = utc_literal(loaded_at)
     parsed = tables.stage_by(parsed_lines(lines), f"{out_root}/staging/parsed_lines", ["feed"])
     accepted = loadable(parsed)
-
-    tables.append(quarantine(lines).withColumn("quarantined_at", stamp), f"{out_root}/quarantine/energy_lines")
+    store_rejects(lines, out_root, loaded_at)
 
     columns = feed_columns(accepted)
     for feed, names in columns.items():
@@ -148,12 +152,18 @@ def write_landing_by_day(spark: SparkSession, lines: DataFrame, landing_path: st
 def write_landing_parquet(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Landing copies of all parsed lines by feed, area and local day."""
     lines = read_table(spark, tables_dir, "energy_files")
-    path = f"{new_run_folder(spark, 'energy-landing')}/landing/energy_by_day"
-    return write_landing_by_day(spark, lines, path)
+    run = new_run_folder(spark, "energy-landing")
+    store_rejects(lines, run, dt.datetime.now(dt.timezone.utc))
+    return write_landing_by_day(spark, lines, f"{run}/landing/energy_by_day")
 
 
 # Keyed append ----------------------------------------------------------------------------------
 
+def of_feed(feed: str) -> Column:
+    """Whether a line comes from a landed file of ``feed``."""
+    return F.col("file_name").startswith(f"landing/energy/{feed}/")
+
+
 def new_consumption_rows(parsed: DataFrame, existing: DataFrame | None) -> DataFrame:
     """Placed consumption lines whose (area, start) the raw table does not hold yet.
 
@@ -183,8 +193,9 @@ def append_raw_keyed(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Append landed consumption lines whose keys the raw consumption table lacks."""
     lines = read_table(spark, tables_dir, "energy_files")
     existing = read_table(spark, tables_dir, CONSUMPTION.table)
-    target = f"{new_run_folder(spark, 'consumption-append')}/raw/{CONSUMPTION.table}"
-    return append_consumption_keyed(spark, lines, existing, target)
+    run = new_run_folder(spark, "consumption-append")
+    store_rejects(lines.where(of_feed(CONSUMPTION.table)), run, dt.datetime.now(dt.timezone.utc))
+    return append_consumption_keyed(spark, lines, existing, f"{run}/raw/{CONSUMPTION.table}")
 
 
 # Backfill by calendar year ---------------------------------------------------------------------
@@ -207,36 +218,37 @@ def year_pieces(lines: DataFrame, zone: str = BERLIN) -> DataFrame:
 
 
 def backfill_lines(spark: SparkSession, lines: DataFrame, out_root: str,
-                   loaded_at: dt.datetime | None = None, parallelism: int = 4) -> DataFrame:
-    """Load every (feed, area, year) piece separately; a failing piece does not stop the rest.
+                   loaded_at: dt.datetime | None = None) -> DataFrame:
+    """Load all (feed, area, year) pieces; a failing piece does not stop the rest.
 
-    Each piece is appended by its own Spark job, several at a time.  The outcome
-    of every piece is written to ``<out_root>/backfill_log``.  Returns the line
-    counts per piece.
+    One Spark job appends all pieces of a feed.  Only if it fails are the pieces
+    halved, again and again, until those at fault stand alone.  The outcome of every
+    piece is written to ``<out_root>/backfill_log``.  Returns the line counts per piece.
     """
     loaded_at = loaded_at or dt.datetime.now(dt.timezone.utc)
     stamp = utc_literal(loaded_at)
     parsed = tables.stage_by(
         loadable(parsed_lines(lines)).withColumn("year", F.coalesce(F.year("local_from"), F.col("file_year"))),
         f"{out_root}/staging/parsed_lines", ["feed", "area", "year"])
-    tables.append(quarantine(lines).withColumn("quarantined_at", stamp), f"{out_root}/quarantine/energy_lines")
+    store_rejects(lines, out_root, loaded_at)
     counts = materialize(year_pieces(lines))
     columns = feed_columns(parsed)
-    pieces = [(r["feed"], r["area"], r["year"])
-              for r in counts.where("loaded > 0").select("feed", "area", "year").collect()]
+    pieces: dict[str, list[tuple[str, int]]] = {}
+    for r in counts.where("loaded > 0").orderBy("area", "year").collect():
+        pieces.setdefault(r["feed"], []).append((r["area"], r["year"]))
 
-    def load_piece(piece):
-        feed, area, year = piece
+    def load(rows: DataFrame, feed: str, held: list[tuple[str, int]]) -> list[tuple]:
         try:
-            rows = parsed.where((F.col("feed") == F.lit(feed)) & (F.col("area") == F.lit(area)) &
-                                (F.col("year") == F.lit(year)))
-            tables.append(wide_rows(rows, feed, columns.get(feed, []), stamp), f"{out_root}/raw/{feed}")
-            return feed, area, year, "loaded", None
-        except Exception as err:  # reported per piece; the other pieces keep loading
-            return feed, area, year, "failed", str(err)
-
-    with ThreadPoolExecutor(max_workers=parallelism) as pool:
-        outcomes = list(pool.map(load_piece, pieces))
+            tables.append(wide_rows(rows, feed, columns[feed], stamp), f"{out_root}/raw/{feed}")
+            return [(feed, *piece, "loaded", None) for piece in held]
+        except Exception as err:  # reported per piece; the other pieces still load
+            if len(held) == 1:
+                return [(feed, *held[0], "failed", str(err))]
+            half = len(held) // 2
+            later = F.struct("area", "year") >= F.struct(*map(F.lit, held[half]))
+            return load(rows.where(~later), feed, held[:half]) + load(rows.where(later), feed, held[half:])
+
+    outcomes = [row for feed, held in pieces.items() for row in load(parsed, feed, held)]
     log_schema = "feed string, area string, year int, status string, error string"
     tables.append(spark.createDataFrame(outcomes, log_schema).withColumn("logged_at", stamp),
                   f"{out_root}/backfill_log")
@@ -268,10 +280,16 @@ def day_range_rows(parsed: DataFrame, start_day: dt.date, end_day: dt.date,
 
 def load_range(spark: SparkSession, lines: DataFrame, feed: str, start_day: dt.date,
                end_day: dt.date, out_root: str, loaded_at: dt.datetime | None = None) -> DataFrame:
-    """The daily job: load one feed's lines for whole Berlin days, nothing de-duplicated."""
+    """The daily job: load one feed's lines for whole Berlin days, nothing de-duplicated.
+
+    Lines that cannot be loaded go to the quarantine if their file's name covers one of the days or names none.
+    """
     loaded_at = loaded_at or dt.datetime.now(dt.timezone.utc)
     stamp = utc_literal(loaded_at)
-    feed_lines = lines.where(F.col("file_name").startswith(f"landing/energy/{feed}/"))
+    feed_lines = lines.where(of_feed(feed))
+    days = file_range(F.col("file_name"))
+    touches = (F.left(days, F.lit(10)) <= F.lit(str(end_day))) & (F.right(days, F.lit(10)) >= F.lit(str(start_day)))
+    store_rejects(feed_lines.where(touches | (days == "")), out_root, loaded_at)
     parsed = loadable(parsed_lines(feed_lines))
     selected = materialize(day_range_rows(parsed, start_day, end_day))
     columns = feed_columns(selected).get(feed, [])

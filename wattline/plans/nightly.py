@@ -1,7 +1,8 @@
 """The nightly chain: load landed feeds, refresh the weather tables, rebuild wide table,
 reports and models.
 
-Every step writes its result below one warehouse folder, and later steps read
+The warehouse notes which landed files and responses it holds, so each run loads
+only new ones.  Every step writes its result below one warehouse folder, and later steps read
 those stored tables rather than recomputing them, so a lost executor costs at
 most the step it was running.  Returns a log with one row per written table.
 """
@@ -9,6 +10,7 @@ most the step it was running.  Returns a log with one row per written table.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Callable
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,10 +18,12 @@ from pyspark.sql import functions as F
 
 from wattline.ml import attribution
 from wattline.ml import models as M
+from wattline.operators import tables
 from wattline.operators.tables import table_exists
 from wattline.plans import energy_load, marts, weather, weather_load, wide
 from wattline.plans import models as model_reports
 from wattline.plans.feeds import MAIN_AREA
+from wattline.session import materialize, new_run_folder
 from wattline.sources.raw_tables import read_table
 
 
@@ -31,20 +35,42 @@ def _with_new_rows(spark: SparkSession, given: DataFrame, appended_path: str) ->
                              allowMissingColumns=True)
 
 
+def load_new(spark: SparkSession, inputs: DataFrame, keys: list[str], noted: str,
+             load: Callable[[DataFrame], DataFrame]) -> int:
+    """Hand ``load`` those rows of ``inputs`` whose keys are not yet in the table ``noted``, then note them.
+
+    A run that ends between the two steps loads the same inputs again; the latest-load
+    pick of the staged tables then keeps one copy of each row.  Returns the number of new keys.
+    """
+    # as text, missing keys compare as equal too
+    key = F.to_json(F.struct(*keys)).alias("input")
+    earlier = spark.read.parquet(noted) if tables.table_exists(spark, noted) else None
+    new = materialize(tables.new_keys_only(inputs.select(key).distinct(), earlier, ["input"]))
+    if found := new.count():
+        load(inputs.join(new, key == new["input"], "left_semi"))
+        tables.append(new, noted)
+    return found
+
+
+def load_new_inputs(spark: SparkSession, files: DataFrame, responses: DataFrame, requests: DataFrame,
+                    points: DataFrame, warehouse: str, loaded_at: dt.datetime) -> tuple[int, int]:
+    """Load the energy files and weather responses that ``warehouse`` lacks; returns how many of each."""
+    return (
+        load_new(spark, files, ["file_name"], f"{warehouse}/loaded/energy_files",
+                 lambda new: energy_load.load_lines(spark, new, warehouse, loaded_at)),
+        load_new(spark, responses, ["request_id", "location_index"], f"{warehouse}/loaded/weather_responses",
+                 lambda new: weather_load.load_responses(spark, new, requests, points, warehouse, loaded_at)))
+
+
 def run_nightly(spark: SparkSession, tables_dir: str, warehouse: str,
                 as_of: dt.datetime | None = None, area: str = MAIN_AREA) -> DataFrame:
     """Run the whole chain once; ``warehouse`` keeps raw appends, tables, reports and models."""
     as_of = as_of or dt.datetime.now(dt.timezone.utc)
     log: list[tuple[str, str]] = []
 
-    lines = read_table(spark, tables_dir, "energy_files")
-    energy_load.load_lines(spark, lines, warehouse, loaded_at=as_of)
-    log.append(("load_energy_files", f"{warehouse}/raw"))
-    weather_load.load_responses(spark, read_table(spark, tables_dir, "weather_responses"),
-                                read_table(spark, tables_dir, "weather_requests"),
-                                read_table(spark, tables_dir, "weather_points"), warehouse,
-                                loaded_at=as_of)
-    log.append(("load_weather_responses", f"{warehouse}/raw"))
+    landed = [read_table(spark, tables_dir, name)
+              for name in ("energy_files", "weather_responses", "weather_requests", "weather_points")]
+    load_new_inputs(spark, *landed, warehouse, as_of)
 
     raw = {name: _with_new_rows(spark, read_table(spark, tables_dir, name), f"{warehouse}/raw/{name}")
            for name in wide.WIDE_INPUTS}
@@ -98,12 +124,10 @@ def run_nightly(spark: SparkSession, tables_dir: str, warehouse: str,
 
     logged = [spark.read.parquet(path).agg(F.count(F.lit(1)).alias("rows"))
               .select(F.lit(step).alias("step"), F.lit(path).alias("path"), "rows")
-              for step, path in log if not path.endswith("/raw") and "/models/" not in path]
+              for step, path in log if "/models/" not in path]
     return reduce(DataFrame.unionByName, logged)
 
 
-
-def nightly_build(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """One nightly run into a fresh warehouse folder; returns the log of written tables."""
-    from wattline.session import new_run_folder
-    return run_nightly(spark, tables_dir, new_run_folder(spark, "nightly"))
+def nightly_build(spark: SparkSession, tables_dir: str, warehouse: str | None = None) -> DataFrame:
+    """One nightly run into ``warehouse``, by default a new folder; returns the log of written tables."""
+    return run_nightly(spark, tables_dir, warehouse or new_run_folder(spark, "nightly"))
