@@ -12,7 +12,7 @@ import os
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
 from heapq import heappop, heappush, nsmallest
-from itertools import chain
+from itertools import chain, count
 from operator import itemgetter
 
 import pandas as pd
@@ -60,51 +60,50 @@ class Pieces:
         best, came, steps = lattice
         piece_at = self.endings.get
         for end in range(len(best), len(word) + 1):
-            i = end - 1
-            last = piece_at(word[i:end], 0)
-            if last:
-                last = (i, *last)
-            else:
-                raw = word[i].encode("utf-8", "surrogatepass")
-                last = (i, tuple(self.byte_ids[b] for b in raw), self.byte_score * len(raw))
-            found, top = [last], best[i] + last[2]
-            while i and (entry := piece_at(word[(i := i - 1) : end], 0)) != 0:
-                if entry:
-                    step = (i, *entry)
-                    found.append(step)
-                    if (score := best[i] + step[2]) >= top:
-                        top, last = score, step
+            found, top, last = [], float("-inf"), None
+            for i in range(end - 1, -1, -1):
+                entry = piece_at(word[i:end], 0)
+                if not entry:
+                    if i == end - 1:
+                        raw = word[i].encode("utf-8", "surrogatepass")
+                        found.append(last := (i, tuple(self.byte_ids[b] for b in raw), self.byte_score * len(raw)))
+                        top = best[i] + last[2]
+                    if entry == 0:
+                        break
+                    continue
+                step = (i, *entry)
+                found.append(step)
+                if (score := best[i] + step[2]) >= top:
+                    top, last = score, step
             best.append(top)
             came.append(last)
             steps.append(found)
 
-    def search(self, lattice: Lattice, n: int) -> tuple[tuple[int, ...], list[float]]:
-        """The best path through a lattice and the scores of the ``n`` best ones."""
+    def search(self, lattice: Lattice, n: int) -> tuple[list[tuple[int, ...]], list[float]]:
+        """The ``n`` best paths through a lattice, best first, and their scores."""
         best, came, steps = lattice
-        at, parts = len(best) - 1, []
-        while at:
-            parts.append(came[at][1])
-            at = came[at][0]
-        scores: list[float] = []
-        heap = [(-best[-1], len(best) - 1, 0.0)]
-        while heap:
-            total, at, behind = heappop(heap)
-            scores.append(-total)
-            left = n - len(scores)
-            if not left:
-                break
-            # The best step back costs nothing by the exact estimate, so only the others need to wait in the heap,
-            # and when one path is left to find, only the best of them.
+        found, scores, order = [], [], count()
+        heap: list = [(-best[-1], next(order), len(best) - 1, 0.0, None)]
+        while heap and len(found) < n:
+            total, _, at, behind, path = heappop(heap)
+            # The best step back costs nothing by the exact estimate, so only the others need to wait in the heap.
             while at:
                 chosen = came[at]
-                for step in steps[at]:
-                    if step is not chosen:
-                        cost = -(best[step[0]] + step[2] + behind)
-                        if left > 1 or not heap or cost < heap[0][0]:
-                            heappush(heap, (cost, step[0], step[2] + behind))
-                at, _, score = chosen
+                if len(found) + 1 < n:
+                    for step in steps[at]:
+                        if step is not chosen:
+                            i, piece, score = step
+                            heappush(heap, (-(best[i] + score + behind), next(order), i, score + behind, (piece, path)))
+                at, piece, score = chosen
                 behind += score
-        return tuple(chain.from_iterable(reversed(parts))), scores
+                path = (piece, path)
+            ids: list[int] = []
+            while path:
+                ids += path[0]
+                path = path[1]
+            found.append(tuple(ids))
+            scores.append(-total)
+        return found, scores
 
     def solve(self, words: Iterable[str], n: int) -> Iterator[tuple[str, Solved]]:
         """Each word with its best path, its score, and what the next best one and all others lose.
@@ -119,9 +118,9 @@ class Pieces:
             for column in lattice:
                 del column[shared + 1 :]
             self.extend(lattice, pieces)
-            ids, scores = self.search(lattice, n)
+            found, scores = self.search(lattice, n)
             losses = tuple(scores[0] - s for s in scores[1:])
-            yield word, (ids, scores[0], losses[0] if losses else float("inf"), losses)
+            yield word, (found[0], scores[0], losses[0] if losses else float("inf"), losses)
             before = pieces
 
     def encode_all(self, texts: list[str], n: int = 2) -> list[tuple[list[int], list[float]]]:
