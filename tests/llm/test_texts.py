@@ -5,6 +5,7 @@ import random
 from itertools import combinations
 
 import pytest
+from pyspark.sql import Row
 from pyspark.sql import functions as F
 
 from wattline.llm import (
@@ -85,6 +86,13 @@ def test_duplicate_components_equal_a_comparison_of_all_pairs(docs):
     assert {r["doc_id"] for r in kept.collect()} == {g for g in group.values()} | {None}
 
 
+def test_one_row_of_each_group_stays_also_for_repeated_rows_and_rows_without_id(spark):
+    a, b, c, d = (prose(k, 60) for k in range(50, 54))
+    rows = [(1, a), (1, a), (None, b), (None, b), (3, c), (None, c), (2, c), (4, d), (4, prose(54, 60))]
+    kept = near_duplicates.keep_one_of_each(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted(map(str, kept)) == sorted(str(Row(doc_id=i, text=t)) for i, t in [(1, a), (None, b), (2, c), *rows[-2:]])
+
+
 def test_mix_meets_its_targets_and_repeats(docs):
     mixed = source_mix.mix_sources(docs)
     assert mixed.columns == docs.columns

@@ -166,10 +166,15 @@ def duplicate_components(docs: DataFrame, percent: int = 75) -> DataFrame:
 def keep_one_of_each(docs: DataFrame) -> DataFrame:
     """The documents without near copies of ones that stay; of each group the one with the smallest id stays.
 
-    Rows without an id and texts without words stay.  All columns stay.
+    Rows with the same id and text are one document and stay once.  Rows that share only their id are compared
+    like any others, and so are rows without an id, which stay only if their group has no id.  All columns stay.
     """
-    gone = duplicate_components(docs).where("component_id <> doc_id").select(F.col("doc_id").alias("gone")).distinct()
-    return docs.join(gone, F.col("doc_id") == F.col("gone"), "left_anti")
+    key = F.xxhash64("doc_id", "text")
+    groups = duplicate_components(docs.select(key.alias("doc_id"), "text")).select(F.col("doc_id").alias("key"), "component_id")
+    ids = docs.select(key.alias("k"), F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", key.alias("key")).alias("rank")).distinct()
+    first = ids.join(groups.distinct(), F.col("k") == F.col("key")).groupBy("component_id").agg(F.min("rank").alias("rank"))
+    once = docs.select(key.alias("key"), F.struct("*").alias("row"), F.xxhash64("*").alias("mark")).groupBy("key").agg(F.min_by("row", "mark").alias("row"))
+    return once.join(first.select(F.col("rank.key").alias("k")), F.col("key") == F.col("k"), "left_semi").select("row.*")
 
 
 def document_duplicates(spark: SparkSession, folder: str) -> DataFrame:
