@@ -93,6 +93,13 @@ def test_one_row_of_each_group_stays_also_for_repeated_rows_and_rows_without_id(
     assert sorted(map(str, kept)) == sorted(str(Row(doc_id=i, text=t)) for i, t in [(1, a), (None, b), (2, c), *rows[-2:]])
 
 
+def test_the_only_linked_pair_among_many_similar_texts_is_found(spark):
+    passage = prose(60, 154)
+    rows = [(i, " ".join([passage, *(f"own{i}x{k}" for k in range(25 if i in (200, 400) else 26))])) for i in range(600)]
+    found = near_duplicates.duplicate_components(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert {(r["doc_id"], r["component_id"]) for r in found.where("doc_id <> component_id").collect()} == {(400, 200)}
+
+
 def test_mix_meets_its_targets_and_repeats(docs):
     mixed = source_mix.mix_sources(docs)
     assert mixed.columns == docs.columns

@@ -4,14 +4,15 @@ One hash of each five-word shingle serves all bins of a signature; empty bins bo
 by a fixed random choice (optimal densification).  Documents that agree in all bins of a band share a
 bucket.  A bucket offers only a star of candidates, each member with one centre, so that pairs grow with the
 members and not with their square.  Candidates are confirmed on their full shingle sets.  Buckets
-whose members are still apart get another centre, until no comparison is left that could join them.
+whose members are still apart get another centre, until that finds no further link.  The links that are then
+still missing between members of a bucket are found by an exact join on their rarest shingles.
 """
 
 from __future__ import annotations
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from wattline.llm.components import components
@@ -103,6 +104,32 @@ def similar(left: list[str | None], right: list[str | None], percent: int) -> np
     return (union > 0) & (100 * both >= percent * union)
 
 
+def _listed(texts: list[str | None]) -> list[np.ndarray]:
+    doc, value = shingles(texts)
+    return np.split(value.view(np.int64), np.cumsum(np.bincount(doc, minlength=len(texts)))[:-1])
+
+
+def pairs_apart(rows: DataFrame, percent: int) -> DataFrame:
+    """All pairs ``a`` < ``b`` of nodes in different components that may share ``percent`` of their union.
+
+    ``rows`` has ``node``, ``component`` and ``text``.  Only shingles found in several components count.  With those of
+    each text in one common order, the rarest first, two texts have no more in common than either has left from the
+    first shingle they share.  Where that is too few for both sizes, the pair is left out.
+    """
+    listed = F.pandas_udf(lambda text: pd.Series(_listed(text.tolist())), "array<long>")
+    each = materialize(rows.select("node", "component", listed("text").alias("all")))
+    each = each.select("node", "component", F.size("all").alias("n"), F.explode("all").alias("shingle"))
+    shared = each.groupBy("shingle").agg(F.count("*").alias("found"), F.min("component").alias("low"), F.max("component").alias("high"))
+    shared = shared.where("low < high").select(F.col("shingle").alias("s"), "found")
+    left = F.row_number().over(Window.partitionBy("node").orderBy(F.desc("found"), F.desc("shingle")))
+    ranked = each.join(shared, F.col("shingle") == F.col("s")).select("node", "component", "n", "shingle", left.alias("left"))
+    ranked = materialize(ranked.where(100 * F.col("left") >= percent * F.col("n")))
+    a, b = ranked.where((100 + percent) * F.col("left") >= 2 * percent * F.col("n")).alias("a"), ranked.alias("b")
+    enough = (100 + percent) * F.least("a.left", "b.left") >= percent * (F.col("a.n") + F.col("b.n"))
+    fits = (F.col("a.shingle") == F.col("b.shingle")) & (F.col("a.component") != F.col("b.component")) & (F.col("a.n") <= F.col("b.n"))
+    return a.join(b, fits & enough).select(F.least("a.node", "b.node").alias("a"), F.greatest("a.node", "b.node").alias("b")).distinct()
+
+
 def duplicate_components(docs: DataFrame, percent: int = 75) -> DataFrame:
     """``doc_id``, ``n_shingles`` and ``component_id``, the smallest id reachable over links.
 
@@ -130,10 +157,17 @@ def duplicate_components(docs: DataFrame, percent: int = 75) -> DataFrame:
     close = F.pandas_udf(lambda a, b: pd.Series(similar(a.tolist(), b.tolist(), percent)), "boolean")
     left, right = (held.select(F.col("doc").alias(i), F.col("text").alias(t)) for i, t in (("a", "text_a"), ("b", "text_b")))
 
+    def check(pairs: DataFrame) -> DataFrame:
+        return materialize(pairs.join(left, "a").join(right, "b").select("a", "b", close("text_a", "text_b").alias("linked")))
+
+    def labelled(compared: DataFrame) -> DataFrame:
+        found = components(compared.where("linked").select("a", "b"))
+        return materialize(weights.join(found, "node", "left").select("node", "weight", F.coalesce("component", "node").alias("component")))
+
     compared = None
     label = weights.withColumn("component", F.col("node"))
-    turn = idle = 0
-    while idle < 2:
+    turn, new = 0, True
+    while new:
         chance = (F.pmod(F.xxhash64("node", "key", F.lit(turn)), F.lit(1 << 30)) + 1) / float((1 << 30) + 1)
         draw = -F.log(chance) / F.col("weight") ** 2 if turn else -F.col("weight")
         placed = members.join(label, "node").withColumn("draw", draw)
@@ -146,17 +180,19 @@ def duplicate_components(docs: DataFrame, percent: int = 75) -> DataFrame:
         pairs = placed.join(stars, F.col("key") == F.col("k")).where("component <> own").select(F.least("node", "centre").alias("a"), F.greatest("node", "centre").alias("b")).distinct()
         if compared is not None:
             pairs = pairs.join(compared.select("a", "b"), ["a", "b"], "left_anti")
-        checked = materialize(pairs.join(left, "a").join(right, "b").select("a", "b", close("text_a", "text_b").alias("linked")))
-        n, new = checked.agg(F.count("*"), F.count_if("linked")).first()
-        if not n:
-            break
+        checked = check(pairs)
+        new = checked.where("linked").count() > 0
         compared = checked if compared is None else materialize(compared.unionByName(checked))
         if new:
-            found = components(compared.where("linked").select("a", "b"))
-            label = materialize(
-                weights.join(found, "node", "left").select("node", "weight", F.coalesce("component", "node").alias("component"))
-            )
-        turn, idle = turn + 1, 0 if new else idle + 1
+            label = labelled(compared)
+        turn += 1
+
+    placed = members.join(label, "node")
+    mixed = placed.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high").select(F.col("key").alias("k"))
+    apart = placed.join(mixed, F.col("key") == F.col("k"), "left_semi").select("node", "component").distinct()
+    checked = check(pairs_apart(apart.join(held, F.col("node") == F.col("doc")).select("node", "component", "text"), percent))
+    if checked.where("linked").count():
+        label = labelled(compared.unionByName(checked))
     named = classes.select(*same, "node").join(label, "node", "left").select(*same, F.coalesce("component", "node").alias("component"))
     return sets.join(named, same, "left").select(
         "doc_id", "n_shingles", F.when(F.col("doc_id").isNotNull(), F.coalesce("component", "doc_id")).alias("component_id")
