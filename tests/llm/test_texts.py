@@ -134,6 +134,15 @@ def test_knapsack_reaches_the_best_sum():
         assert all(0 <= t <= c for t, c in zip(taken, copies))
 
 
+@pytest.mark.parametrize("lengths, budget, best", [([60_000, 61_000, 200_000], 125_000, 121_000), ([45_000, 50_000, 60_000], 100_000, 95_000)])
+def test_few_long_documents_fill_the_budget_as_far_as_they_can(lengths, budget, best):
+    import numpy as np
+
+    for seed in range(20):
+        taken = source_mix.take_lengths(np.array(lengths), np.ones(3, np.int64), budget, seed)
+        assert taken.max() <= 1 and taken @ np.array(lengths) == best
+
+
 def test_quality_counts_and_stage(docs, labels):
     counted = line_quality.judge(["a b c x a b c\n\na b c x a b c", None, ""], __import__("numpy").zeros(line_quality.N_FEATURES + 4))
     assert counted["n_words"].tolist() == [14, 0, 0]

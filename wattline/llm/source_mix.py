@@ -71,12 +71,15 @@ def take_lengths(lengths: np.ndarray, copies: np.ndarray, budget: int, seed: int
     """How many documents of each length to take for ``budget`` words, all lengths in proportion.
 
     Every length gives its share of documents, rounded at random.  Documents in random order then bring the
-    sum to at most ``window`` words under the budget, and the knapsack fills that.
+    sum to at most ``window`` words under the budget, and the knapsack fills that.  The window holds the longest
+    document twice, so the knapsack always has its turn.  If the whole budget lies within it and a gap is left, all
+    documents are weighed against each other instead.
     """
     random = np.random.default_rng(seed)
     total = int(lengths @ copies)
     if budget <= 0 or not total:
         return np.zeros_like(copies)
+    window = max(window, 2 * int(lengths[copies > 0].max()))
     taken = np.minimum(copies, np.floor(copies * min(1.0, budget / total) + random.random(len(copies))).astype(np.int64))
     order = random.permutation(len(lengths))
     rest = budget - int(lengths @ taken)
@@ -94,6 +97,10 @@ def take_lengths(lengths: np.ndarray, copies: np.ndarray, budget: int, seed: int
         rest -= max(0, more) * int(lengths[i])
     if rest <= window:
         taken[order] += np.array(fill(rest, lengths[order].tolist(), (copies - taken)[order].tolist()), np.int64)
+    if budget <= window and lengths @ taken < min(budget, total):
+        best = np.zeros_like(taken)
+        best[order] = fill(budget, lengths[order].tolist(), copies[order].tolist())
+        taken = best if lengths @ best > lengths @ taken else taken
     return taken
 
 
