@@ -73,11 +73,11 @@ def split_words(texts: pd.Series, langs: np.ndarray) -> Iterator[Words]:
 
 
 def _batches(frames: Iterator[pd.DataFrame]) -> Iterator[tuple[Words, np.ndarray, np.ndarray]]:
-    """Words of each batch with the names and salts of their languages."""
+    """Words of each batch that has any, with the names and salts of their languages."""
     for frame in frames:
         langs, names = pd.factorize(frame["lang"])
         salts = np.array([Stretches(b"\n" + utf8(name)).of([0], [-1])[0] for name in names], np.uint64)
-        for words in split_words(frame["text"], langs):
+        for words in filter(lambda w: len(w.start), split_words(frame["text"], langs)):
             yield words, np.asarray(names, object), salts
 
 
@@ -92,7 +92,8 @@ def _count_words_and_pairs(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFr
         pairs[slot] = np.minimum(pairs[slot] + n, 255)
     rows = pairs.reshape(-1, ROW)
     some = np.flatnonzero(rows.any(axis=1))
-    yield pd.DataFrame({"lang": None, "word": None, "n": 0, "row": some, "pairs": [rows[i].tobytes() for i in some]})
+    if len(some):
+        yield pd.DataFrame({"lang": None, "word": None, "n": 0, "row": some, "pairs": [rows[i].tobytes() for i in some]})
 
 
 def _frequent_pairs(least: int):
@@ -102,7 +103,8 @@ def _frequent_pairs(least: int):
             for row, pairs in zip(frame["row"].tolist(), frame["pairs"]):
                 held = total.setdefault(row, np.zeros(ROW, np.uint16))
                 np.minimum(held + np.frombuffer(pairs, np.uint8), 255, out=held)
-        yield pd.DataFrame({"row": list(total), "bits": [np.packbits(held >= least).tobytes() for held in total.values()]})
+        if total:
+            yield pd.DataFrame({"row": list(total), "bits": [np.packbits(held >= least).tobytes() for held in total.values()]})
 
     return add_up
 
@@ -122,7 +124,8 @@ def _suffixes(frequent: bytes):
                 more &= goes_on[first + k]
                 last += more
             _, one, n = np.unique(words.keys(first, last, salts), return_index=True, return_counts=True)
-            yield pd.DataFrame({"lang": names[words.lang[first[one]]], "suffix": words.phrases(first[one], last[one]), "n": n})
+            if len(one):
+                yield pd.DataFrame({"lang": names[words.lang[first[one]]], "suffix": words.phrases(first[one], last[one]), "n": n})
 
     return cut
 

@@ -10,6 +10,8 @@ still missing between members of a bucket are found by an exact join on their ra
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -21,6 +23,8 @@ from wattline.llm.text import table, utf8
 from wattline.session import materialize
 
 WORDS, BANDS, ROWS = 5, 32, 4
+#: So many texts are cut into shingles at a time.
+TEXTS = 250
 BINS = BANDS * ROWS
 LOWER = bytes(range(65)) + bytes(range(97, 123)) + bytes(range(91, 256))
 SPACE = np.isin(np.arange(256), list(b" \t\n\r\x0b\x0c"))
@@ -77,8 +81,19 @@ def signatures(doc: np.ndarray, value: np.ndarray, n_docs: int) -> np.ndarray:
     return bins
 
 
+def _slices(*columns: list) -> Iterator[list[list]]:
+    """The same rows of all columns, a few at a time, since the shingles of many texts take far more room than the texts."""
+    for at in range(0, len(columns[0]), TEXTS):
+        yield [c[at : at + TEXTS] for c in columns]
+
+
 def signed(texts: list[str | None]) -> pd.DataFrame:
     """Set size, two fingerprints of the whole set, and one key for each band."""
+    parts = [_signed(part) for part, in _slices(texts)]
+    return pd.concat(parts, ignore_index=True) if parts else _signed([])
+
+
+def _signed(texts: list[str | None]) -> pd.DataFrame:
     doc, value = shingles(texts)
     n = np.bincount(doc, minlength=len(texts))
     total, other = np.zeros(len(texts), np.uint64), np.zeros(len(texts), np.uint64)
@@ -95,6 +110,10 @@ def signed(texts: list[str | None]) -> pd.DataFrame:
 
 def similar(left: list[str | None], right: list[str | None], percent: int) -> np.ndarray:
     """Whether the pairs' shingle sets share at least ``percent`` of their union."""
+    return np.concatenate([np.zeros(0, bool), *[_similar(a, b, percent) for a, b in _slices(left, right)]])
+
+
+def _similar(left: list[str | None], right: list[str | None], percent: int) -> np.ndarray:
     (a, x), (b, y) = shingles(left), shingles(right)
     pair, value = np.concatenate([a, b]), np.concatenate([x, y])
     order = np.lexsort((value, pair))
@@ -105,8 +124,11 @@ def similar(left: list[str | None], right: list[str | None], percent: int) -> np
 
 
 def _listed(texts: list[str | None]) -> list[np.ndarray]:
-    doc, value = shingles(texts)
-    return np.split(value.view(np.int64), np.cumsum(np.bincount(doc, minlength=len(texts)))[:-1])
+    found = []
+    for part, in _slices(texts):
+        doc, value = shingles(part)
+        found += np.split(value.view(np.int64), np.cumsum(np.bincount(doc, minlength=len(part)))[:-1])
+    return found
 
 
 def pairs_apart(rows: DataFrame, percent: int) -> DataFrame:

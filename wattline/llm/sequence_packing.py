@@ -54,17 +54,19 @@ def word_encoder(tokenizer_json: str) -> Callable[[str], bytes]:
     tokenizer.no_padding()
     merge, spell = tokenizer.model.tokenize, ByteLevel(add_prefix_space=False, use_regex=False).pre_tokenize_str
     spelling = {c: spell(chr(c))[0][0] for c in range(0xA1, 0x250)}
-    known: dict[str, bytes] = {}
 
     def packed(ids: list[int]) -> bytes:
         return struct.pack(f"<{len(ids)}I", *ids)
 
+    class Known(dict):
+        def __missing__(self, part: str) -> bytes:
+            self[part] = ids = packed([t.id for t in merge(part if part.isascii() else part.translate(spelling))])
+            return ids
+
+    known = Known()
+
     def plain(text: str) -> bytes:
-        parts = PARTS.findall(text.lower())
-        for part in set(parts):
-            if part not in known:
-                known[part] = packed([t.id for t in merge(part if part.isascii() else part.translate(spelling))])
-        return b"".join(map(known.__getitem__, parts))
+        return b"".join(map(known.__getitem__, PARTS.findall(text.lower())))
 
     def encode(text: str) -> bytes:
         if len(known) > REMEMBERED:
