@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from wattline.functions.times import BERLIN, add_seconds, local_midnight, utc_literal
 from wattline.operators import tables
-from wattline.plans.feeds import CONSUMPTION
+from wattline.plans.feeds import CONSUMPTION, ENERGY_FEEDS
 from wattline.session import materialize, new_run_folder
 from wattline.sources import energy_csv
 from wattline.sources.raw_tables import read_table
@@ -76,8 +76,11 @@ def wide_rows(parsed: DataFrame, feed: str, columns: list[str], loaded_at: Colum
 
 
 def landing_rows(parsed: DataFrame, columns: dict[str, list[str]], *keep: str | Column) -> DataFrame:
-    """``keep`` and one column per measure of any feed, so that landing copies share one layout."""
-    names = dict.fromkeys(chain.from_iterable(columns.values()))
+    """``keep`` and one column per measure of every known feed, so that the copies of all loads share one layout.
+
+    Measures that only these files have come last.
+    """
+    names = dict.fromkeys(chain(*[f.raw_columns for f in ENERGY_FEEDS], *columns.values()))
     return parsed.select(*keep, *[measure_value(c).alias(c) for c in names])
 
 
@@ -294,9 +297,8 @@ def load_range(spark: SparkSession, lines: DataFrame, feed: str, start_day: dt.d
     selected = materialize(day_range_rows(parsed, start_day, end_day))
     columns = feed_columns(selected).get(feed, [])
     tables.append(wide_rows(selected, feed, columns, stamp), f"{out_root}/raw/{feed}")
-    landing = selected.select(
-        "feed", "area", F.to_date("local_from").alias("local_date"), "file_name", "line_no",
-        "local_from", "Datum_von", "Datum_bis", *[measure_value(c).alias(c) for c in columns])
+    landing = landing_rows(selected, {feed: columns}, "feed", "area", F.to_date("local_from").alias("local_date"),
+                           "file_name", "line_no", "local_from", "Datum_von", "Datum_bis")
     tables.write_partitioned(landing, f"{out_root}/landing/energy_by_day",
                              ["feed", "area", "local_date"], ["local_from", "file_name", "line_no"])
     return long_rows(selected)

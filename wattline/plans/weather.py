@@ -11,10 +11,10 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wattline.functions.times import utc_date, utc_literal
+from wattline.functions.times import add_seconds, utc_date, utc_literal
 from wattline.operators.gaps import missing_slots
 from wattline.operators.dedupe import latest_per_key
 from wattline.operators.pivot import pivot_listed
@@ -115,6 +115,55 @@ def refresh_weather_table(spark: SparkSession, path: str, raw: DataFrame, as_of:
     return read_weather_table(spark, path)
 
 
+# Slots that a load changes --------------------------------------------------------------
+
+SLOT = "timestamp_15min"
+
+
+def _quarters(hour: Column) -> Column:
+    return F.explode(F.array(*[add_seconds(hour, 900 * k) for k in range(4)])).alias(SLOT)
+
+
+def touched_actual_slots(raw_hourly: DataFrame, new: DataFrame, held_until: int | None) -> DataFrame:
+    """Quarter hours of the actual weather that the rows ``new`` may change, wherever in time they lie.
+
+    ``raw_hourly`` includes the new rows.  A row decides its own four quarter hours and those of the point's row
+    before it, which now runs towards it.  ``held_until`` is the last slot of the table so far, in epoch seconds: the hour that begins
+    there had only its first quarter while nothing followed.
+    """
+    of_new_points = raw_hourly.join(new.select("location_id").distinct(), "location_id", "left_semi")
+    keys = (of_new_points.select("location_id", "date", F.lit(False).alias("new"))
+            .unionByName(new.select("location_id", "date", F.lit(True).alias("new")))
+            .groupBy("location_id", "date").agg(F.max("new").alias("new")))
+    hours = lead_columns(keys, ["new"], "location_id", "date").where("new OR next_new").select("date")
+    if held_until is not None:
+        hours = hours.unionByName(new.sparkSession.range(1).select(F.timestamp_seconds(F.lit(held_until)).alias("date")))
+    return hours.distinct().select(_quarters(F.col("date"))).distinct()
+
+
+def actual_rows_of(raw_hourly: DataFrame, slots: DataFrame) -> DataFrame:
+    """The 15-minute actual weather of the given slots only.
+
+    Reads hourly rows from the first of these slots on, since a point's next row may be far away.
+    """
+    first = slots.agg(F.unix_seconds(F.min(SLOT))).first()[0]
+    if first is None:
+        return weather_actual_15min(raw_hourly.limit(0))
+    rows = raw_hourly.where(F.col("date") > F.timestamp_seconds(F.lit(first - 3600)))
+    return pivot_cities(interpolated_weather(rows).join(slots, SLOT, "left_semi"))
+
+
+def forecast_rows_of(raw_forecast: DataFrame, slots: DataFrame) -> DataFrame:
+    """The 15-minute forecast weather of the given slots only."""
+    return weather_forecast_15min(raw_forecast.join(slots, F.col("date") == F.col(SLOT), "left_semi"))
+
+
+def upsert_slots(spark: SparkSession, path: str, rows: DataFrame, staging_root: str) -> None:
+    """Put 15-minute weather rows into the stored table; days without such a row stay as they are."""
+    upsert_partitions(spark, path, rows.withColumn(DAY_PARTITION, utc_date(F.col(SLOT))), [SLOT], DAY_PARTITION,
+                      staging_root, sort_cols=[SLOT])
+
+
 # Jobs over a folder of tables ---------------------------------------------------------
 
 def lead_weather_columns(spark: SparkSession, tables_dir: str) -> DataFrame:
