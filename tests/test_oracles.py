@@ -6,7 +6,7 @@ from decimal import Decimal
 import duckdb
 import pytest
 
-from wattline.plans import energy_load, marts, models, raw_checks, staging, weather, weather_load
+from wattline.plans import energy_load, marts, models, price_reports, raw_checks, staging, weather, weather_load
 from wattline.sources import series_catalog
 
 CASES = [
@@ -60,6 +60,9 @@ CASES = [
     ("backfill_weather_by_year", weather_load.backfill_weather_by_year,
      weather_load.BACKFILL_WEATHER_BY_YEAR_SQL),
     ("flatten_series_catalog", series_catalog.flatten_series_catalog, series_catalog.SERIES_MODULES_SQL),
+    ("merit_order_curve", price_reports.merit_order_curve, price_reports.MERIT_ORDER_CURVE_SQL),
+    ("price_stress_episodes", price_reports.price_stress_episodes, price_reports.PRICE_STRESS_EPISODES_SQL),
+    ("day_ahead_forecast_errors", price_reports.day_ahead_forecast_errors, price_reports.DAY_AHEAD_FORECAST_ERRORS_SQL),
     ("training_rows_solar", models.training_rows_solar, models.TRAINING_ROWS_SOLAR_SQL),
     ("training_rows_wind", models.training_rows_wind, models.TRAINING_ROWS_WIND_SQL),
 ]

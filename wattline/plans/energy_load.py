@@ -102,14 +102,14 @@ def file_range(file_name: Column) -> Column:
     return F.regexp_extract(file_name, r"/(\d{4}-\d{2}-\d{2}_\d{4}-\d{2}-\d{2})[^/]*$", 1)
 
 
-def load_lines(spark: SparkSession, lines: DataFrame, out_root: str,
-               loaded_at: dt.datetime | None = None) -> DataFrame:
+def store_lines(spark: SparkSession, lines: DataFrame, out_root: str,
+                loaded_at: dt.datetime | None = None) -> DataFrame:
     """Load landed lines: append raw rows, quarantine bad lines, write landing copies.
 
     ``out_root`` holds ``raw/<feed>`` (appended, columns merged on read),
     ``quarantine/energy_lines`` and ``landing/energy`` (partitioned by feed, area,
     file date range and file, so a later download of the same days replaces nothing).
-    Returns the appended values in long form.
+    Returns the parsed lines that gave a raw row each.
     """
     loaded_at = loaded_at or dt.datetime.now(dt.timezone.utc)
     stamp = utc_literal(loaded_at)
@@ -125,7 +125,13 @@ def load_lines(spark: SparkSession, lines: DataFrame, out_root: str,
         F.substring_index("file_name", "/", -1).alias("file"), "file_name", "line_no", "Datum_von", "Datum_bis")
     tables.write_partitioned(landing, f"{out_root}/landing/energy",
                              ["feed", "area", "file_range", "file"], ["line_no"])
-    return long_rows(accepted)
+    return accepted
+
+
+def load_lines(spark: SparkSession, lines: DataFrame, out_root: str,
+               loaded_at: dt.datetime | None = None) -> DataFrame:
+    """Load landed lines (see :func:`store_lines`); returns the appended values in long form."""
+    return long_rows(store_lines(spark, lines, out_root, loaded_at))
 
 
 def load_energy_files(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -2,19 +2,23 @@
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import add
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wattline.functions.times import add_seconds, floor_to_step, utc_date
 from wattline.operators.episodes import episodes
 from wattline.plans.feeds import GENERATION, GENERATION_FORECAST, PRICES
-from wattline.plans.marts import CROSS_BORDER_ZONES
+from wattline.plans.marts import CROSS_BORDER_ZONES, STACK_LAYERS, latest_staged_sql
+from wattline.plans.reference_sql import round_text
 from wattline.plans.staging import stage_generation, stage_generation_forecast, stage_prices
 from wattline.plans.wide import latest_raw
 from wattline.sources.raw_tables import read_table
 
 HOUR = 3600
-ENERGY_SUMS = ("total_renewable_energy", "total_generation", "total_fossil_energy")
+FOSSIL = dict((name, parts) for name, parts, _ in STACK_LAYERS)["gen_fossil"]
 
 
 def stress_flag(price: Column) -> Column:
@@ -32,7 +36,8 @@ def hourly_generation(raw_generation: DataFrame) -> DataFrame:
     """Sums of each area's generation slots per hour, however many slots the hour has."""
     staged = stage_generation(latest_raw(raw_generation, GENERATION))
     return (staged.groupBy("area", floor_to_step(F.col("timestamp_15min"), HOUR).alias("hour"))
-            .agg(*[F.sum(c).alias(c) for c in ENERGY_SUMS]))
+            .agg(F.sum("total_renewable_energy").alias("total_renewable_energy"), F.sum("total_generation").alias("total_generation"),
+                 F.sum(reduce(add, map(F.col, FOSSIL))).alias("gen_fossil")))
 
 
 def share(part: str, whole: str) -> Column:
@@ -80,7 +85,7 @@ def merit_order_curve(spark: SparkSession, tables_dir: str) -> DataFrame:
     return (hours.groupBy("area", step.alias("share_from"))
             .agg(F.count(F.lit(1)).alias("hours"), F.avg(F.col("de_lu").cast("double")).alias("mean_price"),
                  F.count_if(F.col("de_lu") < 0).alias("negative_hours"),
-                 share("total_fossil_energy", "total_generation").alias("fossil_share")))
+                 share("gen_fossil", "total_generation").alias("fossil_share")))
 
 
 FORECAST_SOURCES = ("wind_offshore", "wind_onshore", "photovoltaik")
@@ -103,3 +108,49 @@ def day_ahead_forecast_errors(spark: SparkSession, tables_dir: str) -> DataFrame
             .agg(F.count(F.lit(1)).alias("slots"), F.sum("f").cast("decimal(20,1)").alias("forecast_total"),
                  F.sum("a").cast("decimal(20,1)").alias("actual_total"), F.avg(error).alias("bias"),
                  F.avg(F.abs(error)).alias("mae"), F.sqrt(F.avg(error * error)).alias("rmse")))
+
+
+# Reference SQL (DuckDB) ------------------------------------------------------------------------
+
+_HOURS_SQL = (
+    f"p AS (SELECT * FROM ({latest_staged_sql(PRICES, None)}) WHERE date_trunc('hour', timestamp_15min) = timestamp_15min), "
+    f"g AS (SELECT area, date_trunc('hour', timestamp_15min) AS hour, sum(total_renewable_energy) AS renewable, "
+    f"sum(total_generation) AS total, sum({' + '.join(FOSSIL)}) AS fossil FROM ({latest_staged_sql(GENERATION, None)}) GROUP BY ALL)")
+
+MERIT_ORDER_CURVE_SQL = (
+    f"WITH {_HOURS_SQL} SELECT p.area, CAST(CAST(renewable * 10 AS HUGEINT) * 10 // CAST(total * 10 AS HUGEINT) * 10 AS BIGINT) AS share_from, "
+    "count(*) AS hours, avg(CAST(de_lu AS DOUBLE)) AS mean_price, count(*) FILTER (de_lu < 0) AS negative_hours, "
+    "CAST(sum(fossil) AS DOUBLE) / CAST(sum(total) AS DOUBLE) AS fossil_share "
+    "FROM p JOIN g ON p.area = g.area AND p.timestamp_15min = g.hour WHERE de_lu IS NOT NULL AND total > 0 GROUP BY ALL")
+
+
+def _flag_sql(price: str) -> str:
+    return f"CASE WHEN {price} < 0 THEN 'Negative' WHEN {price} > 150 THEN 'High Spike' END"
+
+
+# An hour's place in time less its place among the hours of its flag stays the same within an episode.
+PRICE_STRESS_EPISODES_SQL = (
+    f"WITH {_HOURS_SQL}, f AS (SELECT *, {_flag_sql('de_lu')} AS flag FROM p), "
+    "e AS (SELECT *, epoch(timestamp_15min) // 3600 - row_number() OVER (PARTITION BY area, flag ORDER BY timestamp_15min) AS run "
+    "FROM f WHERE flag IS NOT NULL), z AS ("
+    + " UNION ALL ".join(f"SELECT area, flag, run, timestamp_15min, '{label}' AS country, {zone} AS price FROM e" for label, zone in CROSS_BORDER_ZONES)
+    + ") SELECT z.area, min(timestamp_15min) AS first_hour, max(timestamp_15min) AS last_hour, flag, count(*) AS hours, "
+    "CASE WHEN sum(total) <> 0 THEN CAST(sum(renewable) AS DOUBLE) / CAST(sum(total) AS DOUBLE) END AS renewable_share, country, "
+    f"avg(CAST(price AS DOUBLE)) AS mean_price, count(*) FILTER ({_flag_sql('price')} = flag) AS shared_hours "
+    "FROM z LEFT JOIN g ON z.area = g.area AND z.timestamp_15min = g.hour GROUP BY z.area, flag, run, country")
+
+
+def _forecast_errors_sql() -> str:
+    def side(feed) -> str:
+        from wattline.plans.reference_sql import latest_rows
+        raw = dict(zip(feed.staged_names, feed.raw_columns))
+        latest = latest_rows(feed.table, ["area", "Datum_von"], ["loaded_at", *feed.raw_columns, "Datum_bis"], "Datum_von IS NOT NULL")
+        return " UNION ALL ".join(
+            f"SELECT area, Datum_von AS slot, '{s}' AS source, {round_text(raw[s])} AS v FROM {latest} WHERE {raw[s]} IS NOT NULL" for s in FORECAST_SOURCES)
+    return (f"WITH f AS ({side(GENERATION_FORECAST)}), a AS ({side(GENERATION)}) "
+            "SELECT area, CAST(slot AS DATE) AS energy_date, source, count(*) AS slots, CAST(sum(f.v) AS DECIMAL(20,1)) AS forecast_total, "
+            "CAST(sum(a.v) AS DECIMAL(20,1)) AS actual_total, avg(CAST(f.v - a.v AS DOUBLE)) AS bias, avg(abs(CAST(f.v - a.v AS DOUBLE))) AS mae, "
+            "sqrt(avg(CAST(f.v - a.v AS DOUBLE) ** 2)) AS rmse FROM f JOIN a USING (area, slot, source) GROUP BY ALL")
+
+
+DAY_AHEAD_FORECAST_ERRORS_SQL = _forecast_errors_sql()
