@@ -3,12 +3,14 @@
 Models are Spark ML pipelines: a mean imputer (means of the training rows,
 stored with the model so scoring imputes the same way), a vector assembler and
 the regressor.  Fitting runs as distributed Spark jobs; the fitted pipeline is
-saved under the model's name, replacing an earlier version.
+saved as the current version of the model's name.
 """
 
 from __future__ import annotations
 
 import json
+import time
+import uuid
 from dataclasses import asdict, dataclass
 
 from pyspark.ml import Pipeline, PipelineModel
@@ -17,6 +19,8 @@ from pyspark.ml.regression import GBTRegressor, LinearRegression
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wattline.operators.tables import table_exists
+
 WIDE_ACTUAL = "weather__actual_"
 GEN = "energy__actual_generation_"
 
@@ -28,6 +32,7 @@ WIND_MEASURES = ("wind_speed_100m", "wind_direction_100m", "temperature_2m")
 WIND_FEATURES = tuple(f"{WIDE_ACTUAL}{m}_{c}" for c in WIND_CITIES for m in WIND_MEASURES)
 OFFSHORE_FEATURES = WIND_FEATURES[:9]
 
+VERSIONS = "model string, path string, saved_at long, settings string"
 FEATURE_PREFIX = "_x_"
 VECTOR = "_features"
 
@@ -142,19 +147,32 @@ def summary(model: PipelineModel, rows: DataFrame, spec: ModelSpec) -> DataFrame
 
 def save(model: PipelineModel, models_root: str, spec: ModelSpec,
          settings: TreeSettings | None = None) -> str:
-    """Save under the model's name, replacing the previous version, with its settings."""
-    path = f"{models_root.rstrip('/')}/{spec.name}"
-    model.write().overwrite().save(path)
-    record = {"model": spec.name, "label": spec.label, "features": list(spec.features),
-              "kind": spec.kind, **(asdict(settings) if settings and spec.kind == "trees" else {})}
-    spark = SparkSession.getActiveSession()
-    spark.createDataFrame([(json.dumps(record),)], "settings string") \
-        .write.mode("overwrite").json(f"{path}_settings")
+    """Save a new version of the model and make it the current one; returns its folder.
+
+    Each version has a folder of its own.  The table ``<models_root>/versions`` names it, with the settings, once it is
+    complete, so a reader always finds a whole model, and earlier versions stay.
+    """
+    root = models_root.rstrip("/")
+    path = f"{root}/{spec.name}/{uuid.uuid4().hex}"
+    model.write().save(path)
+    record = {"label": spec.label, "features": list(spec.features), "kind": spec.kind,
+              **(asdict(settings) if settings and spec.kind == "trees" else {})}
+    row = [(spec.name, path, time.time_ns(), json.dumps(record))]
+    SparkSession.getActiveSession().createDataFrame(row, VERSIONS).write.mode("append").parquet(f"{root}/versions")
     return path
 
 
+def saved_path(models_root: str, spec: ModelSpec) -> str | None:
+    """Folder of the model's current version, or None if it was never saved."""
+    spark, versions = SparkSession.getActiveSession(), f"{models_root.rstrip('/')}/versions"
+    if not table_exists(spark, versions):
+        return None
+    found = spark.read.schema(VERSIONS).parquet(versions).where(F.col("model") == spec.name)
+    return found.agg(F.max_by("path", "saved_at")).first()[0]
+
+
 def load(models_root: str, spec: ModelSpec) -> PipelineModel:
-    return PipelineModel.load(f"{models_root.rstrip('/')}/{spec.name}")
+    return PipelineModel.load(saved_path(models_root, spec))
 
 
 def train_and_save(rows: DataFrame, spec: ModelSpec, models_root: str,

@@ -2,17 +2,28 @@
 
 from __future__ import annotations
 
+import datetime as dt
+import hashlib
+from concurrent.futures import ThreadPoolExecutor
+
+from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wattline.functions.numbers import weighted_index
-from wattline.functions.times import utc_date
+from wattline.functions.numbers import null_as_zero, round_half_up, weighted_index
+from wattline.functions.times import utc_date, utc_literal
 from wattline.ml import attribution
 from wattline.ml import models as M
-from wattline.plans.feeds import MAIN_AREA
+from wattline.ml.holdout import holdout_score
+from wattline.operators.dedupe import latest_per_key
+from wattline.operators.tables import append
+from wattline.plans.feeds import MAIN_AREA, RAW_SUFFIX
 from wattline.plans.marts import SOLAR_INDEX_WEIGHTS
-from wattline.plans.wide import GENERATION, wide_table
-from wattline.session import materialize, new_run_folder
+from wattline.plans.staging import stage_generation
+from wattline.plans.weather import pivot_weather_forecast, weather_actual_15min
+from wattline.plans.wide import GENERATION, latest_raw, prefix_columns, wide_table
+from wattline.session import ensure_shared_folder, materialize, new_run_folder
+from wattline.sources.raw_tables import read_table
 
 GEN = "energy__actual_generation_"
 
@@ -32,15 +43,30 @@ def training_rows_wind(spark: SparkSession, tables_dir: str) -> DataFrame:
     return M.training_rows_wind(_wide(spark, tables_dir))
 
 
+def saved_models(spark: SparkSession, tables_dir: str) -> str:
+    """Where the models of one folder of tables are kept between runs, below the session's shared folder."""
+    key = hashlib.sha256(tables_dir.rstrip("/").encode()).hexdigest()[:16]
+    return f"{ensure_shared_folder(spark).rstrip('/')}/wattline/saved-models/{key}"
+
+
 def _train(spark: SparkSession, tables_dir: str, spec: M.ModelSpec, models_root: str | None = None,
            wide: DataFrame | None = None):
     wide = wide if wide is not None else _wide(spark, tables_dir)
     rows = materialize(M.training_rows_solar(wide) if spec is M.SOLAR else M.training_rows_wind(wide))
-    root = models_root or f"{new_run_folder(spark, 'models')}/models"
+    root = models_root or saved_models(spark, tables_dir)
     model, report = M.train_and_save(rows, spec, root)
     return model, report, rows, root
 
 
+def saved_or_trained(spark: SparkSession, tables_dir: str, spec: M.ModelSpec, models_root: str | None = None,
+                     wide: DataFrame | None = None) -> PipelineModel:
+    """The current saved model; only one that was never saved is trained."""
+    root = models_root or saved_models(spark, tables_dir)
+    if M.saved_path(root, spec) is None:
+        return _train(spark, tables_dir, spec, root, wide)[0]
+    return M.load(root, spec)
+
+
 def train_solar(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Fit and save the linear solar model; one summary row."""
     return _train(spark, tables_dir, M.SOLAR)[1]
@@ -63,8 +89,7 @@ def train_wind_total(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def linear_weights(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Weights of the fitted solar model per feature, plus the intercept."""
-    model = _train(spark, tables_dir, M.SOLAR)[0]
-    return M.linear_weights(model, M.SOLAR)
+    return M.linear_weights(saved_or_trained(spark, tables_dir, M.SOLAR), M.SOLAR)
 
 
 def solar_importance(weights: DataFrame) -> DataFrame:
@@ -86,7 +111,7 @@ def global_attribution(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Mean absolute exact contribution of each feature of the total-wind model."""
     model, _, rows, root = _train(spark, tables_dir, M.WIND_TOTAL)
     means = M.feature_means(rows, M.WIND_TOTAL.features)
-    return attribution.mean_abs_attribution(spark, f"{root}/{M.WIND_TOTAL.name}", M.WIND_TOTAL,
+    return attribution.mean_abs_attribution(spark, M.saved_path(root, M.WIND_TOTAL), M.WIND_TOTAL,
                                             rows, means)
 
 
@@ -139,9 +164,8 @@ def wind_prediction(wide: DataFrame, offshore, onshore) -> DataFrame:
 def mart_wind_prediction(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per slot: actual wind and the two tree models' predictions; stored as a table."""
     wide = materialize(_wide(spark, tables_dir))
-    offshore, _, _, root = _train(spark, tables_dir, M.WIND_OFFSHORE, wide=wide)
-    onshore = _train(spark, tables_dir, M.WIND_ONSHORE, models_root=root, wide=wide)[0]
-    path = f"{root}/../mart_wind_prediction"
+    offshore, onshore = (saved_or_trained(spark, tables_dir, spec, wide=wide) for spec in (M.WIND_OFFSHORE, M.WIND_ONSHORE))
+    path = f"{new_run_folder(spark, 'reports')}/mart_wind_prediction"
     wind_prediction(wide, offshore, onshore).write.mode("errorifexists").parquet(path)
     return spark.read.parquet(path)
 
@@ -169,8 +193,66 @@ def weather_generation(wide: DataFrame, total_model) -> DataFrame:
 def mart_weather_generation(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per slot: wind actual vs. total-wind model, wind speeds, solar and radiation index."""
     wide = materialize(_wide(spark, tables_dir))
-    model = _train(spark, tables_dir, M.WIND_TOTAL, wide=wide)[0]
-    return weather_generation(wide, model)
+    return weather_generation(wide, saved_or_trained(spark, tables_dir, M.WIND_TOTAL, wide=wide))
+
+
+def outlook(forecast: DataFrame, generation: DataFrame, offshore, onshore, solar) -> DataFrame:
+    """Predicted wind and solar output per slot of the forecast weather, beside actual output where it is known.
+
+    The models were trained on actual weather; each feature takes the forecast of the same measure and city, and a
+    missing one the feature's training mean.
+    """
+    scored = prefix_columns(forecast, M.WIDE_ACTUAL)
+    for model in (offshore, onshore, solar):
+        scored = M.predict(model, scored)
+    off, on = F.col("predicted_gen_wind_offshore"), F.col("predicted_gen_wind_onshore")
+    predicted = scored.select(
+        "timestamp_15min", off.alias("predicted_wind_offshore"), on.alias("predicted_wind_onshore"),
+        (off + on).alias("predicted_wind"), F.col("predicted_actual_solar_generation").alias("predicted_solar"))
+    actual = generation.select(
+        "timestamp_15min", (F.col("wind_offshore") + F.col("wind_onshore")).cast("decimal(11,1)").alias("actual_wind"),
+        F.col("photovoltaik").alias("actual_solar"))
+    return predicted.join(actual, "timestamp_15min", "left")
+
+
+def generation_outlook(spark: SparkSession, tables_dir: str, models_root: str | None = None, area: str = MAIN_AREA) -> DataFrame:
+    """Output expected from forecast weather, by the saved models; a model is trained only if none was saved."""
+    models = [saved_or_trained(spark, tables_dir, spec, models_root) for spec in (M.WIND_OFFSHORE, M.WIND_ONSHORE, M.SOLAR)]
+    raw = read_table(spark, tables_dir, GENERATION.table).where(F.col("area") == F.lit(area))
+    return outlook(pivot_weather_forecast(spark, tables_dir), stage_generation(latest_raw(raw, GENERATION)), *models)
+
+
+# Model quality --------------------------------------------------------------------------------
+
+WIND_MODELS = (M.WIND_OFFSHORE, M.WIND_ONSHORE, M.WIND_TOTAL)
+SCORES = "data_set string, model string, n_train long, n_test long, mean_rmse double, model_rmse double"
+
+
+def metered_training_rows(metered: DataFrame, station_weather: DataFrame, area: str = MAIN_AREA) -> DataFrame:
+    """The columns of the wind training set, from metered output and the weather measured at stations."""
+    raw = [f"{stem}{RAW_SUFFIX}" for stem in ("Wind_Offshore", "Wind_Onshore")]
+    latest = latest_per_key(metered.where(F.col("area") == F.lit(area)), ["area", "Datum_von"], ["loaded_at", *raw])
+    output = latest.select(F.col("Datum_von").alias("timestamp_15min"), *[
+        round_half_up(null_as_zero(F.col(c))).alias(f"{GEN}{name}") for c, name in zip(raw, ("wind_offshore", "wind_onshore"))])
+    features = prefix_columns(weather_actual_15min(station_weather), M.WIDE_ACTUAL)
+    return M.training_rows_wind(output.join(features, "timestamp_15min", "left"))
+
+
+def model_holdout_scores(spark: SparkSession, tables_dir: str, scores_path: str | None = None) -> DataFrame:
+    """Score each wind model and the plain mean on the latest fifth of slots, on the feeds and on metered output.
+
+    The scores are appended, with run time and settings, to a table that stays from run to run.
+    """
+    metered = metered_training_rows(read_table(spark, tables_dir, "metered_wind_output"), read_table(spark, tables_dir, "station_weather"))
+    data_sets = {"feeds": materialize(training_rows_wind(spark, tables_dir)), "metered": materialize(metered)}
+    tasks = [(name, spec) for name in data_sets for spec in WIND_MODELS]
+    with ThreadPoolExecutor(len(tasks)) as pool:  # the fits are many small jobs, which run side by side
+        found = list(pool.map(lambda task: holdout_score(data_sets[task[0]], task[1]), tasks))
+    rows = [(name, r.model, r.n_train, r.n_test, r.mean_rmse, r.model_rmse, r.settings) for (name, _), r in zip(tasks, found)]
+    scores = spark.createDataFrame(rows, f"{SCORES}, settings string")
+    path = scores_path or f"{saved_models(spark, tables_dir)}/holdout_scores"
+    append(scores.withColumn("scored_at", utc_literal(dt.datetime.now(dt.timezone.utc))), path)
+    return scores.drop("settings")
 
 
 # Reference SQL (DuckDB) for the training sets -------------------------------------------------

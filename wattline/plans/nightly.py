@@ -201,11 +201,11 @@ def run_nightly(spark: SparkSession, tables_dir: str, warehouse: str,
     for spec, rows in ((M.SOLAR, solar_rows), (M.WIND_OFFSHORE, wind_rows),
                        (M.WIND_ONSHORE, wind_rows), (M.WIND_TOTAL, wind_rows)):
         trained[spec.name] = M.train_and_save(rows, spec, models_root)[0]
-        log.append((spec.name, f"{models_root}/{spec.name}"))
+        log.append((spec.name, M.saved_path(models_root, spec)))
     reports["mart_solar_importance"] = model_reports.solar_importance(
         M.linear_weights(trained[M.SOLAR.name], M.SOLAR))
     scores = attribution.mean_abs_attribution(
-        spark, f"{models_root}/{M.WIND_TOTAL.name}", M.WIND_TOTAL, wind_rows,
+        spark, M.saved_path(models_root, M.WIND_TOTAL), M.WIND_TOTAL, wind_rows,
         M.feature_means(wind_rows, M.WIND_TOTAL.features))
     reports["mart_wind_importance"] = model_reports.wind_importance(scores)
     reports["mart_wind_prediction"] = model_reports.wind_prediction(
