@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from wattline.llm.fingerprints import Stretches, joined, scramble
 from wattline.llm.near_duplicates import SPACE
 from wattline.llm.text import table, utf8
-from wattline.session import materialize
+from wattline.session import new_run_folder
 
 MAX_WORDS = 4
 #: Capital letters become small ones, the marks that end a piece become line feeds, and a tab a blank.
@@ -30,7 +30,7 @@ PLAIN = bytes.maketrans(bytes(range(65, 91)) + b".,;:!?\x0b\x0c\r\t", bytes(rang
 #: Number of hashed pair counters (a power of two), and of counters in one row of the table that adds them up.
 PAIR_COUNTERS, ROW = 1 << 24, 1 << 16
 #: Suffixes that one task holds at a time, about 400 bytes each.
-GROUP_SUFFIXES = 200_000
+GROUP_SUFFIXES = 100_000
 
 
 @dataclass
@@ -96,6 +96,13 @@ def _count_words_and_pairs(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFr
         yield pd.DataFrame({"lang": None, "word": None, "n": 0, "row": some, "pairs": [rows[i].tobytes() for i in some]})
 
 
+def _stored(df: DataFrame) -> DataFrame:
+    """``df`` written to the shared folder and read back; as Parquet, words and phrases take little room there."""
+    path = new_run_folder(df.sparkSession, "phrases")
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
+
+
 def _frequent_pairs(least: int):
     def add_up(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         total: dict[int, np.ndarray] = {}
@@ -176,7 +183,7 @@ def _grouped(suffixes: DataFrame, group_suffixes: int) -> DataFrame:
     found, open_rows = suffixes.withColumn("depth", F.lit(1)), suffixes
     for k in range(1, MAX_WORDS):
         heavy = open_rows.groupBy("lang", prefix(k).alias("prefix")).count().where(F.col("count") > group_suffixes)
-        heavy = materialize(heavy.select(F.col("lang").alias("of"), "prefix"))
+        heavy = _stored(heavy.select(F.col("lang").alias("of"), "prefix"))
         if heavy.isEmpty():
             break
         here = (F.col("lang") == F.col("of")) & (prefix(k) == F.col("prefix"))
@@ -194,18 +201,18 @@ def phrase_counts(docs: DataFrame, least: int = 30, group_suffixes: int = GROUP_
     language is ``und``.  Repeated rows count each time.
     """
     texts = docs.select(F.coalesce("lang", F.lit("und")).alias("lang"), "text").where("text IS NOT NULL")
-    scan = materialize(texts.mapInPandas(_count_words_and_pairs, "lang string, word string, n long, row int, pairs binary"))
-    words = materialize(scan.where("word IS NOT NULL").groupBy("lang", "word").agg(F.sum("n").alias("n")))
+    scan = _stored(texts.mapInPandas(_count_words_and_pairs, "lang string, word string, n long, row int, pairs binary"))
+    words = _stored(scan.where("word IS NOT NULL").groupBy("lang", "word").agg(F.sum("n").alias("n")))
     rows = scan.where("row IS NOT NULL").select("row", "pairs").repartition("row")
     # One bit for each pair counter: 2 MB, whatever the input.
     bits = bytearray(PAIR_COUNTERS // 8)
     for row, part in rows.mapInPandas(_frequent_pairs(least), "row int, bits binary").collect():
         bits[row * ROW // 8 : (row + 1) * ROW // 8] = part
     suffixes = texts.mapInPandas(_suffixes(bytes(bits)), "lang string, suffix string, n long")
-    suffixes = materialize(suffixes.groupBy("lang", "suffix").agg(F.sum("n").alias("n")))
+    suffixes = _stored(suffixes.groupBy("lang", "suffix").agg(F.sum("n").alias("n")))
     counted = _grouped(suffixes, group_suffixes).groupBy("group").applyInPandas(_subtree(least), "lang string, phrase string, n long")
     phrases = counted.groupBy("lang", "phrase").agg(F.sum("n").alias("n")).where(F.col("n") >= least)
-    return words, materialize(phrases)
+    return words, _stored(phrases)
 
 
 def _first_and_rest(phrase: str, n_words: str, k: str) -> tuple:
