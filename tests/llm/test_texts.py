@@ -220,6 +220,32 @@ def test_page_text_drops_asides_and_what_a_site_repeats(spark):
     assert found == {i: f"Title {i}\nWords of page {i} <3" for i in range(12)} | {50: "", 51: "", 52: "one\ntwo"}
 
 
+def test_wrappers_keep_the_article_and_asides_go():
+    """Class names that only contain the name of an aside, and forms around a page, leave its text alone."""
+    article = "<h1>Title</h1><p>The first <script>x()</script>part.</p><p>The second part, which is longer.</p>"
+    text = ["Title", "The first part.", "The second part, which is longer."]
+    around = [
+        '<div class="site has-sidebar"><article>{}</article></div>', '<main class="no-sidebar">{}</main>', '<div class="elementor-widget-container">{}</div>',
+        '<article class="post category-social">{}</article>', '<form action="/"><div>{}</div></form>', '<div id="page-banner"><main>{}</main></div>',
+    ]
+    aside = '<div class="site-footer">f</div><div id="cookieNotice">c</div><nav>n</nav><div class="comments"><article>' + "A long reply. " * 90 + "</article></div>"
+    for each in around:
+        assert html_text.Page(each.format(article) + aside).row()[1] == text, each
+
+
+def test_page_text_with_teasers_layouts_and_odd_tables(spark):
+    long = "Some words of page {0} that go on for a while, longer than any teaser."
+    teaser = "<div><h1>T{0}</h1><p>" + long + "</p></div><article>Read page {0}5 too</article>"
+    side = ["<div class=box><p>We sell boats</p></div>", "<div class=box><p>Ask the forum</p></div>", "<div class=box><p>Latest posts</p></div>"]
+    rows = [(i, "http://c.example/" + str(i), side[i % 3] + "<p>" + long.format(i) + "</p>", "m", "t") for i in range(18)]
+    rows += [(90, "http://d.example/", teaser.format(9), "m", None), (90, "http://d.example/", teaser.format(9), "m", None), (None, None, "<svg><p>a</svg><b>b", None, None)]
+    table = spark.createDataFrame(rows, "page_id long, url string, html string, mark string, template string")
+    found = sorted((r["page_id"] or 0, r["text"]) for r in html_text.main_text(table).collect())
+    other = "\n".join(["T9", long.format(9), "Read page 95 too"])
+    assert found == sorted([(0, "b"), *((i, long.format(i)) for i in range(18)), (90, other), (90, other)])
+    assert html_text.main_text(table.limit(0)).count() == 0
+
+
 def test_licences_are_named_and_other_lines_are_not(spark, docs):
     lines = ["This project is released under the MIT license.", "It is licensed under the Apache License, version 2.0", prose(7, 30), "The driver lost a license."]
     rows = docs.select("doc_id", "text").unionByName(spark.createDataFrame([(100, "\n".join(lines))], "doc_id long, text string"))

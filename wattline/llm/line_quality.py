@@ -37,7 +37,7 @@ def line_features(line: bytes, words: list[bytes], seen: bool) -> list[float]:
         1.0, min(1.0, 5 * share(SYMBOLS)), min(1.0, 2 * share(UPPER)), min(1.0, 4 * share(DIGITS)), min(1.0, 5 * share(MARKS)),
         1 - len(set(words)) / n, following, min(1.0, log(1 + n) / 6), min(1.0, size / n / 20),
         float(line.rstrip()[-1:] in (b".", b"!", b"?", b":")), float(seen),
-    ]
+    ]
 
 
 def described_lines(text: str | None) -> tuple[np.ndarray, np.ndarray, int]:
@@ -162,7 +162,7 @@ def judge(texts: list[str | None], theta: np.ndarray, min_share: float = 0.5) ->
         rows.append((
             len(words), len(joined) - continued, len(raw) - len(raw.translate(None, SYMBOLS)), dup_lines, repeats,
             failed, not failed and share >= min_share, share,
-        ))
+        ))
     return pd.DataFrame(rows, columns=[c.split()[0] for c in RESULT.split(", ")])
 
 

@@ -201,7 +201,7 @@ def cut_repeats(docs: DataFrame) -> DataFrame:
     return rows.select(*(
         F.col("left").alias(c) if c == "text" else F.length("left").cast(docs.schema[c].dataType).alias(c) if c == "n_chars" else F.col("row")[c].alias(c)
         for c in docs.columns
-    ))
+    ))
 
 
 def document_repeats(spark: SparkSession, folder: str) -> DataFrame:
