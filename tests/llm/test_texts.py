@@ -2,8 +2,10 @@
 
 import os
 import random
-from itertools import combinations
+from collections import Counter
+from itertools import chain, combinations
 
+import numpy as np
 import pytest
 from pyspark.sql import Row
 from pyspark.sql import functions as F
@@ -183,21 +185,33 @@ def test_token_counts_equal_the_library():
     assert token_counts.counter(model, token_counts.whole_tokens(model))(tried) == [len(i) for i in model.encode(tried)]
 
 
-def test_lattice_finds_the_best_paths():
+def test_lattice_finds_the_best_paths(spark):
     with open(MODEL, "rb") as file:
-        pieces = piece_lattice.Pieces(file.read())
-
-    def every(word):
-        if not word:
-            return [0.0]
-        return [pieces.ids[word[:k]][1] + rest for k in range(1, len(word) + 1) if word[:k] in pieces.ids for rest in every(word[k:])]
-
-    words = [" there", " the", " inging", " a", " station", " stations"]
-    for word, (_, score, _, losses) in pieces.solve(words, 4):
-        best = sorted(every(word.replace(" ", "▁")), reverse=True)[:4]
-        assert [score, *(score - loss for loss in losses)] == pytest.approx(best)
-    texts = ["", " a", "naïve  text\n\twith 中 and \x00", prose(1, 30)]
-    assert [pieces.decode(ids) for ids, _ in pieces.encode_all(texts)] == texts
+        content = file.read()
+    texts = ["", " a", "naïve  text\n\twith 中 and \x00", prose(1, 30), "\n\n one\n", "The train to the station was late."]
+    scores = piece_lattice.piece_scores(spark.createDataFrame([(t, 1) for t in [*texts, None]], "text string, n int"), MODEL)
+    library = token_counts.load_model(content)
+    counts = Counter(chain.from_iterable(library.encode(texts)))
+    shares = np.exp(scores + np.log(2)) - np.exp(piece_lattice.piece_scores(spark.createDataFrame([], "text string"), MODEL) + np.log(2))
+    assert shares * sum(counts.values()) == pytest.approx([counts[i] for i in range(len(scores))], abs=1e-6)
+    pieces = piece_lattice.Pieces(content, scores.tolist())
+
+    def every(text):
+        """All segmentations; no piece reaches across a blank."""
+        if not text:
+            return [(0.0, ())]
+        starts = [(k, *pieces.ids[text[:k]]) for k in range(1, len(text) + 1) if text[:k] in pieces.ids]
+        return [(score + s, (i, *ids)) for k, i, score in starts for s, ids in every(text[k:])]
+
+    for text in ("there", "inging", "a", "to a tin", "no no", "stations"):
+        best = sorted(every("▁" + text.replace(" ", "▁")), reverse=True)
+        for n in (1, 2, 4, 9):
+            (found, worth), = pieces.encode_all([text], n)
+            assert worth == pytest.approx([s for s, _ in best[:n]])
+            values = {ids: s for s, ids in best}
+            assert len(set(map(tuple, found))) == len(found) and [values[tuple(ids)] for ids in found] == pytest.approx(worth)
+    assert [pieces.decode(ids[0]) if ids else "" for ids, _ in pieces.encode_all(texts)] == texts
+    assert pieces.encode_all(texts[-1:])[0][0][0] == library.encode(texts[-1])
 
 
 def test_top_k_equals_all_products(spark):

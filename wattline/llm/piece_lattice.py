@@ -3,18 +3,21 @@
 All ways to cut a text into pieces form a lattice whose paths are worth the sum of their pieces' scores.
 A forward Viterbi pass finds the best score up to each character.  A search from the end back to the start
 uses these as its estimate of what is still to come; as they are exact, it finds paths strictly from best to worst.
+A piece's score is the logarithm of its probability, which Spark counts in the texts as the library encodes them.
 No piece reaches across the start of a word, so each word has a lattice of its own, solved once per Python process.
 """
 
 from __future__ import annotations
 
 import os
+from collections import Counter
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
 from heapq import heappop, heappush, nsmallest
 from itertools import chain, count
 from operator import itemgetter
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,18 +26,20 @@ from wattline.llm.text import table
 from wattline.llm.token_counts import BATCH, BLANK, PRE_TOKEN, load_model, splits_at_blanks
 
 REMEMBERED = 600_000
-ENCODED = "ids array<int>, scores array<double>"
+#: So many different words are counted before the library encodes them.
+COUNTED = 200_000
+ENCODED = "ids array<int>, others array<array<int>>, scores array<double>"
 #: By character: the best score up to it, the last step of the path with that score, and all steps that end there.
 #: A step is where it starts, its ids and its score.
 Lattice = tuple[list[float], list[tuple], list[list[tuple]]]
-#: The best path's ids and score, the smallest loss of any other path, and the losses of the next best ones.
-Solved = tuple[tuple[int, ...], float, float, tuple[float, ...]]
+#: The best path's ids and score, the smallest loss of any other path, and losses and ids of the next best ones.
+Solved = tuple[tuple[int, ...], float, float, tuple[tuple[float, tuple[int, ...]], ...]]
 
 
 class Pieces:
-    """The pieces of a SentencePiece model with their scores; characters without a piece fall back to bytes."""
+    """The pieces of a SentencePiece model and their ``scores`` by id; characters without a piece fall back to bytes."""
 
-    def __init__(self, content: bytes):
+    def __init__(self, content: bytes, scores: list[float]):
         model = load_model(content)
         if not splits_at_blanks(model):
             raise ValueError("the model's pieces or its normalization reach across blanks")
@@ -45,15 +50,17 @@ class Pieces:
                 byte_ids[int(piece[3:5], 16)] = i
                 self.values[i] = bytes([int(piece[3:5], 16)])
             elif not (model.is_control(i) or model.is_unknown(i) or model.is_unused(i)):
-                self.ids[piece] = (i, model.get_score(i))
+                self.ids[piece] = (i, scores[i])
                 self.values[i] = piece.replace(BLANK, " ").encode()
         #: What each piece and each ending of one stands for; None for mere endings.
         self.endings: dict[str, tuple | None] = {p[k:]: None for p in self.ids for k in range(1, len(p))}
         self.endings.update((p, ((i,), s)) for p, (i, s) in self.ids.items())
-        #: A byte is worth less than any merged piece.  Runs of blanks, which have a score of -1e9, don't count here.
-        self.byte_score = min(s for _, s in self.ids.values() if s > -1e8) - 10
+        #: A byte is worth less than any other piece.
+        self.byte_score = min(s for _, s in self.ids.values()) - 10
         self.byte_ids = byte_ids
-        self.known: dict[str, tuple] = {}
+        #: The words solved so far, with ``n`` paths each.
+        self.known: dict[str, Solved] = {}
+        self.n = 0
 
     def extend(self, lattice: Lattice, word: str) -> None:
         """Carries the forward pass on to the end of ``word``; ``lattice`` covers a beginning of it."""
@@ -106,7 +113,7 @@ class Pieces:
         return found, scores
 
     def solve(self, words: Iterable[str], n: int) -> Iterator[tuple[str, Solved]]:
-        """Each word with its best path, its score, and what the next best one and all others lose.
+        """Each word with its best path, its score, and the next best ones with what they lose.
 
         In alphabetical order, a word shares the forward pass over its beginning with the word before.
         """
@@ -119,28 +126,39 @@ class Pieces:
                 del column[shared + 1 :]
             self.extend(lattice, pieces)
             found, scores = self.search(lattice, n)
-            losses = tuple(scores[0] - s for s in scores[1:])
-            yield word, (found[0], scores[0], losses[0] if losses else float("inf"), losses)
+            others = tuple((scores[0] - s, ids) for s, ids in zip(scores[1:], found[1:]))
+            yield word, (found[0], scores[0], others[0][0] if others else float("inf"), others)
             before = pieces
 
-    def encode_all(self, texts: list[str], n: int = 2) -> list[tuple[list[int], list[float]]]:
-        """For each text the ids of the best path through it and the scores of its ``n`` best paths."""
-        if len(self.known) > REMEMBERED:
+    def encode_all(self, texts: list[str], n: int = 2) -> list[tuple[list[list[int]], list[float]]]:
+        """For each text the ids and the scores of the ``n`` best paths through it, best first."""
+        if len(self.known) > REMEMBERED or n != self.n:
             self.known.clear()
+            self.n = n
         split = [PRE_TOKEN.findall(" " + t) if t else [] for t in texts]
         self.known.update(self.solve(set().union(*split) - self.known.keys(), n))
         return [self.join([self.known[w] for w in words], n) for words in split]
 
-    def join(self, entries: list[Solved], n: int) -> tuple[list[int], list[float]]:
-        """The best path through a text and the scores of its ``n`` best ones, from those of its words."""
+    def join(self, entries: list[Solved], n: int) -> tuple[list[list[int]], list[float]]:
+        """The ``n`` best paths through a text and their scores, from those of its words."""
         if not entries:
             return [], []
         total = sum(map(itemgetter(1), entries))
         # The n best paths leave the best one in at most n - 1 words, and only in those where that costs least.
-        losses = [0.0]
-        for entry in nsmallest(n - 1, entries, key=itemgetter(2)) if n > 2 else [min(entries, key=itemgetter(2))] * (n - 1):
-            losses = sorted(a + b for a in losses for b in (0.0, *entry[3]))[:n]
-        return list(chain.from_iterable(map(itemgetter(0), entries))), [total - loss for loss in losses]
+        least = list(map(itemgetter(2), entries))
+        cheap = [least.index(min(least))] if n == 2 else nsmallest(n - 1, range(len(least)), key=least.__getitem__)
+        paths: list[tuple[float, dict[int, tuple[int, ...]]]] = [(0.0, {})]
+        for word in cheap:
+            more = [(loss + extra, {**changed, word: ids}) for loss, changed in paths for extra, ids in entries[word][3]]
+            paths = nsmallest(n, paths + more, key=itemgetter(0))
+        best = list(map(itemgetter(0), entries))
+        found = []
+        for _, changed in paths:
+            parts = best if not changed else best.copy()
+            for word, ids in changed.items():
+                parts[word] = ids
+            found.append(list(chain.from_iterable(parts)))
+        return found, [total - loss for loss, _ in paths]
 
     def decode(self, ids: list[int]) -> str:
         """The text of a sequence of ids; blocks that stand for blanks come back as blanks."""
@@ -148,34 +166,80 @@ class Pieces:
 
 
 @lru_cache(maxsize=1)
-def pieces_of(content: bytes) -> Pieces:
+def pieces_of(content: bytes, scores: bytes) -> Pieces:
     """The model's pieces, kept with the words solved so far for the next tasks of the same Python process."""
-    return Pieces(content)
+    return Pieces(content, np.frombuffer(scores).tolist())
 
 
-def encoded(text: Column, model_file: str, n: int = 2) -> Column:
-    """``ids`` of the best segmentation, ``scores`` of the ``n`` best, and whether ``ids`` decode to the text.
+def piece_scores(texts: DataFrame, model_file: str) -> np.ndarray:
+    """By id, the logarithm of each piece's probability, from the column ``text`` of all rows.
 
+    One half of the probability is the piece's share of all tokens when the library encodes the texts.  The other half falls with its
+    rank in the vocabulary, so that common words which these texts lack stay whole as well.
+    """
+    with open(model_file, "rb") as file:
+        content = file.read()
+    model = load_model(content)
+
+    def count_ids(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        encoder = load_model(content)
+        blank, words, counts = encoder.piece_to_id(BLANK), Counter(), np.zeros(encoder.get_piece_size())
+
+        def add() -> None:
+            # The library puts a blank before each text.  A word brings its own, but one at a line feed doesn't.
+            found = encoder.encode([w if w[0] == "\n" else w[1:] for w in words], num_threads=1)
+            found = [ids[1:] if w[0] == "\n" else ids or [blank] for w, ids in zip(words, found)]
+            ids = np.fromiter(chain.from_iterable(found), np.int64)
+            counts[:] += np.bincount(ids, np.repeat(list(words.values()), list(map(len, found))), len(counts))
+            words.clear()
+
+        for batch in batches:
+            for text in batch["text"]:
+                words.update(PRE_TOKEN.findall(" " + text))
+                if len(words) > COUNTED:
+                    add()
+        if words:
+            add()
+        yield pd.DataFrame({"id": np.flatnonzero(counts), "n": counts[counts > 0].astype(np.int64)})
+
+    counted = texts.select("text").where(F.length("text") > 0).mapInPandas(count_ids, "id int, n long").groupBy("id").agg(F.sum("n").alias("n"))
+    share = np.zeros(model.get_piece_size())
+    for row in counted.collect():  # one row for each piece of the vocabulary at most
+        share[row["id"]] = row["n"]
+    rank = np.array([min(-model.get_score(i), len(share)) for i in range(len(share))])
+    prior = 1 / (rank + 10)
+    return np.log(share / max(share.sum(), 1) + prior / prior.sum()) - np.log(2)
+
+
+def encoded(text: Column, model_file: str, scores: np.ndarray, n: int = 2) -> Column:
+    """``ids`` of the best segmentation, ``others`` with those of the next best, the ``scores`` of all, best first.
+
+    There are ``n`` of them, or all if a text has fewer.  ``restored`` tells whether ``ids`` decode to the text.
     Null and empty texts have no ids and no scores.
     """
     with open(model_file, "rb") as file:
         content = file.read()
+    values = scores.astype(np.float64).tobytes()
 
     @F.pandas_udf(ENCODED + ", restored boolean")
     def encode(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
-        pieces = pieces_of(content)
+        pieces = pieces_of(content, values)
         for texts in batches:
             whole = [t or "" for t in texts]
-            parts = (whole[i : i + BATCH] for i in range(0, len(whole), BATCH))
-            rows = [(*path, t) for part in parts for path, t in zip(pieces.encode_all(part, n), part)]
-            yield pd.DataFrame([(i, s, pieces.decode(i) == t) for i, s, t in rows], columns=["ids", "scores", "restored"])
+            rows = []
+            for at in range(0, len(whole), BATCH):
+                part = whole[at : at + BATCH]
+                for (paths, worth), t in zip(pieces.encode_all(part, n), part):
+                    ids = np.array(paths[0] if paths else [], np.int32)
+                    rows.append((ids, [np.array(p, np.int32) for p in paths[1:]], worth, pieces.decode(ids.tolist()) == t))
+            yield pd.DataFrame(rows, columns=["ids", "others", "scores", "restored"])
 
     return encode(text)
 
 
-def encode_documents(docs: DataFrame, model_file: str) -> DataFrame:
-    """``doc_id``, number of tokens, the ids and the scores of the best segmentations of each row."""
-    rows = docs.select("doc_id", encoded(F.col("text"), model_file).alias("e"))
+def encode_documents(docs: DataFrame, model_file: str, n: int = 2) -> DataFrame:
+    """``doc_id``, number of tokens, ids and scores of the ``n`` best segmentations of each row."""
+    rows = docs.select("doc_id", encoded(F.col("text"), model_file, piece_scores(docs, model_file), n).alias("e"))
     return rows.select("doc_id", F.size("e.ids").cast("long").alias("n_tokens"), "e.*")
 
 
