@@ -260,11 +260,16 @@ def test_page_text_with_teasers_layouts_and_odd_tables(spark):
     assert html_text.main_text(table.limit(0)).count() == 0
 
 
-def test_licences_are_named_and_other_lines_are_not(spark, docs):
-    lines = ["This project is released under the MIT license.", "It is licensed under the Apache License, version 2.0", prose(7, 30), "The driver lost a license."]
-    rows = docs.select("doc_id", "text").unionByName(spark.createDataFrame([(100, "\n".join(lines))], "doc_id long, text string"))
-    found = licences.licence_lines(rows, ["doc_id"]).where(F.col("family") != licences.UNKNOWN)
-    assert {(r["doc_id"], r["line_no"], r["family"]) for r in found.collect()} == {(100, 0, "MIT"), (100, 1, "Apache")}
+def test_licences_are_named_and_other_sentences_are_not(spark, docs):
+    """A wrapped grant, a licence within a longer sentence, and talk of licences that grants nothing."""
+    grant = licences.STATEMENTS["MIT"][-1].split()
+    wrapped = "\n".join(" ".join(grant[i : i + 9]) for i in range(0, len(grant), 9))
+    longer = "Our small tool for gardeners, which " + prose(7, 12) + ", is released under the MIT License and welcomes help."
+    lines = [wrapped, longer, "It is licensed under the Apache License, version 2.0", prose(7, 30), "The driver lost a license. " + prose(8, 20)]
+    rows = docs.select("doc_id", "text", F.col("row").alias("words"), F.col("kept").alias("family"))
+    rows = rows.unionByName(spark.createDataFrame([(100, "\n \n".join(lines), "w", "f")], "doc_id long, text string, words string, family string"))
+    found = licences.licence_sentences(rows, ["doc_id", "words", "family"]).where(F.col("family") != licences.UNKNOWN)
+    assert {(r["doc_id"], r["paragraph_no"], r["family"], r["words"]) for r in found.collect()} == {(100, 0, "MIT", "w"), (100, 1, "MIT", "w"), (100, 2, "Apache", "w")}
 
 
 def test_empty_tables_give_empty_results(docs, labels):
@@ -274,6 +279,7 @@ def test_empty_tables_give_empty_results(docs, labels):
     assert repeated_spans.cut_repeats(none).count() == 0
     assert source_mix.mix_sources(none).count() == 0
     assert piece_lattice.encode_documents(none, MODEL).count() == 0
+    assert licences.licence_sentences(none, ["doc_id"]).count() == 0
 
 
 def test_rows_without_text_have_no_tokens(docs):
