@@ -170,11 +170,11 @@ def test_best_labels_equal_a_trial_of_all_sequences():
 
 def test_neighbours_tell_kinds_of_text_apart():
     good, poor = [prose(k, 80) for k in range(40)], ["### " * 60 + prose(k, 5) for k in range(40)]
-    model = neighbour_quality.Neighbours.fit(good[:30] + poor[:30], [1] * 30 + [0] * 30)
+    model = neighbour_quality.Neighbours.fit(np.stack([neighbour_quality.term_counts(t) for t in good[:30] + poor[:30]]), [1] * 30 + [0] * 30)
     scores = model.scores([*good[30:], *poor[30:], None, ""])
     assert scores[:10].min() > 0.9 and scores[10:20].max() < 0.1
     assert ((scores >= 0) & (scores <= 1)).all()
-    assert neighbour_quality.Neighbours.fit([], []).scores(["a"]).tolist() == [0.5]
+    assert neighbour_quality.Neighbours.fit(np.zeros((0, neighbour_quality.N_TERMS), np.float32), []).scores(["a"]).tolist() == [0.5]
 
 
 def test_token_counts_equal_the_library():

@@ -79,19 +79,19 @@ def _padded(sequences: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
 def fit_field(sequences: list[np.ndarray], labels: list[int], rounds: int = 100, penalty: float = 1e-3, lines: int = 60) -> np.ndarray:
     """Weights of the field by gradient ascent on the conditional likelihood.
 
-    Every line of a training text carries the label of its text.  Of each text the first ``lines`` lines
-    serve for fitting.  Returns ``N_FEATURES`` weights for "content" followed by the 2 x 2 transition
-    scores; all zero, which calls everything content, if either label is missing.
+    Every line of a training text carries the label of its text.  Texts of more than ``lines`` lines serve in
+    stretches of that many, which together weigh as much as any other text.  Returns ``N_FEATURES`` weights for "content"
+    followed by the 2 x 2 transition scores; all zero, which calls everything content, if either label is missing.
     """
-    pairs = [(s[:lines], y) for s, y in zip(sequences, labels) if len(s)]
+    parts = [(s[at : at + lines], y, lines / (len(s) + -len(s) % lines)) for s, y in zip(sequences, labels) for at in range(0, len(s), lines)]
     theta = np.zeros(N_FEATURES + 4)
-    if len({y for _, y in pairs}) < 2:
+    if len({y for _, y, _ in parts}) < 2:
         return theta
-    x, lengths = _padded([s for s, _ in pairs])
-    y = np.array([y for _, y in pairs])
+    x, lengths = _padded([s for s, _, _ in parts])
+    y, part = np.array([y for _, y, _ in parts]), np.array([p for _, _, p in parts])
     n, steps = x.shape[:2]
     inside = np.arange(steps) < lengths[:, None]
-    weight = np.where(y == 1, 0.5 / (y == 1).sum(), 0.5 / (y == 0).sum())
+    weight = part * np.where(y == 1, 0.5 / part[y == 1].sum(), 0.5 / part[y == 0].sum())
     seen_moves = np.zeros((2, 2))
     np.add.at(seen_moves, (y, y), weight * (lengths - 1))
     mean, square = np.zeros_like(theta), np.zeros_like(theta)
@@ -168,8 +168,9 @@ def judge(texts: list[str | None], theta: np.ndarray, min_share: float = 0.5) ->
 
 def line_judge(docs: DataFrame, labels: DataFrame, per_class: int = 500) -> Callable:
     """A column function from text to the struct ``RESULT``, fitted on a bounded sample of labelled texts."""
-    texts, marks = labelled_sample(docs, labels, "quality", per_class)
-    theta = fit_field([described_lines(t)[0] for t in texts], marks)
+    described = F.pandas_udf(lambda text: pd.Series([described_lines(t)[0].tobytes() for t in text]), "binary")
+    found, marks = labelled_sample(docs, labels, "quality", per_class, described("text"))
+    theta = fit_field([np.frombuffer(d).reshape(-1, N_FEATURES) for d in found], marks)
 
     @F.pandas_udf(RESULT)
     def judged(text: pd.Series) -> pd.DataFrame:

@@ -1,7 +1,7 @@
 """Quality of documents by the votes of their nearest labelled neighbours.
 
 A text is described by how often it uses certain patterns: runs of character classes (small and capital
-letters, digits, marks, each symbol), which need no knowledge of its language, and how much it repeats
+letters, digits, marks, each symbol), which need no knowledge of its language, its words, and how much it repeats
 itself.  Latent semantic analysis of labelled texts reduces these counts to a few dimensions.  Every
 document is compared with all labelled vectors, and the most similar ones vote with their similarity.
 """
@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 from dataclasses import dataclass, fields
+from zlib import crc32
 
 import numpy as np
 import pandas as pd
@@ -27,12 +28,12 @@ for _class, _members in enumerate((bytes(range(97, 123)) + bytes(range(128, 256)
 for _class, _byte in enumerate(b"#*$%&|!<", 8):
     CLASSES[_byte] = _class
 CLASSES = bytes(CLASSES)
-RUN, LEVELS = 3, 16
-N_TERMS = 16**RUN + 3 * LEVELS
+RUN, LEVELS, WORDS = 3, 16, 2048
+N_TERMS = 16**RUN + 3 * LEVELS + WORDS
 
 
 def term_counts(text: str | None) -> np.ndarray:
-    """Damped counts of the text's class runs, and three marks of how much it repeats itself."""
+    """Damped counts of the text's class runs and hashed words, and three marks of how much it repeats itself."""
     raw = utf8(text)
     out = np.zeros(N_TERMS, np.float32)
     codes = np.frombuffer(raw.translate(CLASSES), np.uint8).astype(np.int64)
@@ -41,6 +42,8 @@ def term_counts(text: str | None) -> np.ndarray:
         out[: 16**RUN] = np.sqrt(np.bincount(runs, minlength=16**RUN) / len(runs))
     words = raw.split()
     if words:
+        hashed = np.fromiter(map(crc32, raw.lower().split()), np.int64, len(words)) % WORDS
+        out[-WORDS:] = 0.3 * np.sqrt(np.bincount(hashed, minlength=WORDS) / len(words))
         lines = [x for x in raw.split(b"\n") if x]
         sames = sum(map(bytes.__eq__, words, words[1:]))
         pairs = len(set(zip(words, words[1:]))) / max(1, len(words) - 1) if len(words) > 1 else 1.0
@@ -60,10 +63,9 @@ class Neighbours:
     prior: float
 
     @classmethod
-    def fit(cls, texts: list[str], labels: list[int], dimensions: int = 48) -> Neighbours:
-        """Without any labelled text, every score is the even prior."""
-        counts = np.stack([term_counts(t) for t in texts]) if texts else np.zeros((0, N_TERMS), np.float32)
-        weights = np.log((1 + len(texts)) / (1 + (counts > 0).sum(0))).astype(np.float32) + 1
+    def fit(cls, counts: np.ndarray, labels: list[int], dimensions: int = 48) -> Neighbours:
+        """From the ``term_counts`` of labelled texts, one in a row; without any, every score is the even prior."""
+        weights = np.log((1 + len(counts)) / (1 + (counts > 0).sum(0))).astype(np.float32) + 1
         gram = (counts * weights).astype(np.float64)
         values, axes = np.linalg.eigh(gram @ gram.T)
         top = np.argsort(-values)[:dimensions]
@@ -94,8 +96,9 @@ class Neighbours:
 
 def neighbour_score(docs: DataFrame, labels: DataFrame, per_class: int = 1000, usable=None) -> Callable:
     """A column function from text to its score, from at most ``per_class`` labelled texts of each label."""
-    texts, marks = labelled_sample(docs, labels, "quality", per_class, usable=usable)
-    fitted = Neighbours.fit(texts, marks)
+    described = F.pandas_udf(lambda text: pd.Series([term_counts(t).tobytes() for t in text]), "binary")
+    found, marks = labelled_sample(docs, labels, "quality", per_class, described("text"), usable)
+    fitted = Neighbours.fit(np.frombuffer(b"".join(found), np.float32).reshape(-1, N_TERMS), marks)
     model = docs.sparkSession.sparkContext.broadcast([getattr(fitted, f.name) for f in fields(fitted)])
 
     @F.pandas_udf("double")

@@ -1,4 +1,4 @@
-"""Shared pieces: table access, the word pattern, bounded samples of labelled documents."""
+"""Shared pieces: table access, the word pattern, samples of labelled documents."""
 
 from __future__ import annotations
 
@@ -25,13 +25,13 @@ def utf8(text: str | None) -> bytes:
 
 
 def labelled_sample(
-    docs: DataFrame, labels: DataFrame, label: str, per_class: int, max_chars: int = 20_000, usable: Column | None = None
-) -> tuple[list[str], list[int]]:
-    """Texts and 0/1 labels of at most ``per_class`` documents of each label.
+    docs: DataFrame, labels: DataFrame, label: str, per_class: int, described: Column, usable: Column | None = None
+) -> tuple[list[bytes], list[int]]:
+    """What ``described`` makes of the texts, and 0/1 labels, of at most ``per_class`` documents of each label.
 
     The documents are those with the smallest hash of their id, so every run takes the same ones.
-    Longer texts than ``max_chars`` are left out, which bounds what the driver holds to
-    ``2 * per_class * max_chars`` characters.  ``usable`` narrows the rows of ``labels``.
+    Texts of any length serve: they are described in Spark's tasks, and only the descriptions are
+    collected.  ``usable`` narrows the rows of ``labels``.
     """
     labels = labels.where(F.col(label).isin(0, 1) & F.col("doc_id").isNotNull())
     if usable is not None:
@@ -42,12 +42,7 @@ def labelled_sample(
         for value in (0, 1)
     ]
     ids = chosen[0].unionByName(chosen[1])
-    found = (
-        docs.select("doc_id", "text")
-        .where(F.col("text").isNotNull() & (F.length("text") <= max_chars))
-        .join(F.broadcast(ids), "doc_id")
-        .select("doc_id", "text", "_label")
-        .collect()
-    )
-    found.sort(key=lambda r: (r["doc_id"], r["text"], r["_label"]))
-    return [r["text"] for r in found], [r["_label"] for r in found]
+    texts = docs.select("doc_id", "text").where(F.col("text").isNotNull()).join(F.broadcast(ids), "doc_id")
+    found = texts.select("doc_id", F.xxhash64("text").alias("mark"), "_label", described.alias("described")).collect()
+    found.sort(key=lambda r: (r["doc_id"], r["mark"], r["_label"]))
+    return [bytes(r["described"]) for r in found], [r["_label"] for r in found]
