@@ -272,6 +272,13 @@ def test_licences_are_named_and_other_sentences_are_not(spark, docs):
     assert {(r["doc_id"], r["paragraph_no"], r["family"], r["words"]) for r in found.collect()} == {(100, 0, "MIT", "w"), (100, 1, "MIT", "w"), (100, 2, "Apache", "w")}
 
 
+def test_the_model_learns_from_every_ordinary_sentence(spark):
+    """20,000 made-up sentences, each with a copy, and a statement that isn't ordinary."""
+    text = F.expr("if(id = 20000, 'Released under the MIT License.', concat('The boat left pier', id))")
+    rows = spark.range(20_001).select(text.alias("sentence"))
+    assert [tuple(r) for r in licences.ordinary_terms(rows.union(rows)).collect()] == [(["the"], 40_000)]
+
+
 def test_empty_tables_give_empty_results(docs, labels):
     none, no_labels = docs.limit(0), labels.limit(0)
     assert line_quality.keep_content(none, no_labels).count() == 0
