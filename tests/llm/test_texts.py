@@ -214,6 +214,21 @@ def test_lattice_finds_the_best_paths(spark):
     assert pieces.encode_all(texts[-1:])[0][0][0] == library.encode(texts[-1])
 
 
+def test_few_solved_words_are_held_and_change_no_result(monkeypatch):
+    with open(MODEL, "rb") as file:
+        content = file.read()
+    model = token_counts.load_model(content)
+    scores = [-1 - i / 1000 for i in range(model.get_piece_size())]
+    rows = [prose(k % 7, 30) + " " + prose(100 + k, 30) for k in range(60)]
+    want = piece_lattice.Pieces(content, scores).encode_all(rows)
+    monkeypatch.setattr(piece_lattice, "REMEMBERED", 100)
+    pieces, found = piece_lattice.Pieces(content, scores), []
+    for row in rows:
+        found += pieces.encode_all([row])
+        assert len(pieces.known) + len(pieces.older) <= 2 * (100 + 60)
+    assert found == want
+
+
 def test_top_k_equals_all_products(spark):
     r = random.Random(6)
     rows = [(i, [r.randint(-9, 9) for _ in range(6)]) for i in range(300)] + [(i, [3, -2, 0, 1, 5, 5]) for i in range(300, 340)]

@@ -25,9 +25,10 @@ from pyspark.sql import functions as F
 from wattline.llm.text import table
 from wattline.llm.token_counts import BATCH, BLANK, PRE_TOKEN, load_model, splits_at_blanks
 
-REMEMBERED = 600_000
+#: Solved words that make up one generation, about 600 bytes each; a process holds two generations.
+REMEMBERED = 100_000
 #: So many different words are counted before the library encodes them.
-COUNTED = 200_000
+COUNTED = 100_000
 ENCODED = "ids array<int>, others array<array<int>>, scores array<double>"
 #: By character: the best score up to it, the last step of the path with that score, and all steps that end there.
 #: A step is where it starts, its ids and its score.
@@ -58,8 +59,9 @@ class Pieces:
         #: A byte is worth less than any other piece.
         self.byte_score = min(s for _, s in self.ids.values()) - 10
         self.byte_ids = byte_ids
-        #: The words solved so far, with ``n`` paths each.
+        #: Words solved lately, with ``n`` paths each, and those of the generation before.
         self.known: dict[str, Solved] = {}
+        self.older: dict[str, Solved] = {}
         self.n = 0
 
     def extend(self, lattice: Lattice, word: str) -> None:
@@ -132,11 +134,16 @@ class Pieces:
 
     def encode_all(self, texts: list[str], n: int = 2) -> list[tuple[list[list[int]], list[float]]]:
         """For each text the ids and the scores of the ``n`` best paths through it, best first."""
-        if len(self.known) > REMEMBERED or n != self.n:
-            self.known.clear()
-            self.n = n
+        if n != self.n:
+            self.known, self.older, self.n = {}, {}, n
+        elif len(self.known) > REMEMBERED:
+            # Words still in use come back from the older generation; the others go with it.
+            self.known, self.older = {}, self.known
         split = [PRE_TOKEN.findall(" " + t) if t else [] for t in texts]
-        self.known.update(self.solve(set().union(*split) - self.known.keys(), n))
+        new = set().union(*split) - self.known.keys()
+        again = {w: self.older[w] for w in new & self.older.keys()}
+        self.known.update(again)
+        self.known.update(self.solve(new - again.keys(), n))
         return [self.join([self.known[w] for w in words], n) for words in split]
 
     def join(self, entries: list[Solved], n: int) -> tuple[list[list[int]], list[float]]:
@@ -225,14 +232,13 @@ def encoded(text: Column, model_file: str, scores: np.ndarray, n: int = 2) -> Co
     def encode(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         pieces = pieces_of(content, values)
         for texts in batches:
-            whole = [t or "" for t in texts]
-            rows = []
-            for at in range(0, len(whole), BATCH):
-                part = whole[at : at + BATCH]
+            # The ids take more room than the texts, so they go back to Spark a few texts at a time.
+            for at in range(0, len(texts), BATCH):
+                part, rows = [t or "" for t in texts.iloc[at : at + BATCH]], []
                 for (paths, worth), t in zip(pieces.encode_all(part, n), part):
                     ids = np.array(paths[0] if paths else [], np.int32)
                     rows.append((ids, [np.array(p, np.int32) for p in paths[1:]], worth, pieces.decode(ids.tolist()) == t))
-            yield pd.DataFrame(rows, columns=["ids", "others", "scores", "restored"])
+                yield pd.DataFrame(rows, columns=["ids", "others", "scores", "restored"])
 
     return encode(text)
 
