@@ -5,7 +5,7 @@ import datetime as dt
 from pyspark.sql import functions as F
 
 from wattline.operators.episodes import episodes
-from wattline.plans import wide
+from wattline.plans import energy_load, weather, wide
 from wattline.sources.raw_tables import read_table
 
 
@@ -31,3 +31,24 @@ def test_refreshed_wide_table_equals_a_rebuild(spark, data_root, tmp_path):
     assert stored.exceptAll(rebuilt).isEmpty() and rebuilt.exceptAll(stored).isEmpty()
     assert changes.where("change = 'changed'").count() > 0 and changes.where("change = 'added'").count() > 90
     assert wide.refresh_wide_table(spark, path, raw, {name: rows.limit(0) for name, rows in raw.items()}, str(tmp_path / "staging")).isEmpty()
+
+
+def test_small_day_partitions_are_written_by_several_tasks(spark, tmp_path):
+    path = str(tmp_path / "weather")
+    slots = spark.range(40).select(F.timestamp_seconds(F.col("id") * 86400).alias("timestamp_15min"), "id")
+    weather.write_weather_table(slots, path)
+    writers = spark.read.parquet(path).select(F.regexp_extract(F.input_file_name(), r"part-(\d+)", 1).alias("task")).distinct()
+    assert writers.count() > 1 and weather.read_weather_table(spark, path).exceptAll(slots).isEmpty()
+
+
+def test_a_load_stores_the_rejects_of_its_lines(spark, data_root, tmp_path):
+    lines = read_table(spark, str(data_root / "sf0.001"), "energy_files")
+    # made up for the test: a line that is cut short, one without a time, and one of a file without a header
+    name = lines.where("line_no = 1").first()["file_name"]
+    bad = spark.createDataFrame([(name, 900001, "1;2"), (name, 900002, ""), ("landing/energy/x/area=A/y.csv", 2, "1;2")],
+                                "file_name string, line_no long, line string")
+    lines = lines.unionByName(bad.select(*[F.col(f.name).cast(f.dataType) for f in lines.schema]))
+    energy_load.store_lines(spark, lines, str(tmp_path))
+    stored = spark.read.parquet(str(tmp_path / "quarantine" / "energy_lines")).drop("quarantined_at")
+    expected = energy_load.quarantine(lines)
+    assert stored.count() >= 3 and stored.exceptAll(expected).isEmpty() and expected.exceptAll(stored).isEmpty()

@@ -18,13 +18,11 @@ def parse_locale_number(text: Column, na_values: Sequence[str] = ("-", "")) -> C
     """Parse German-formatted numbers: ``1.234,56`` -> 1234.56, ``-5,10`` -> -5.1.
 
     Every ``.`` is a thousands separator and ``,`` the decimal point.  Values in
-    ``na_values`` and text that is no number after the rewrite give NULL; NaN is
-    turned into NULL as well so that it never wins a ``max``.
+    ``na_values`` and text that is no number after the rewrite, such as NaN, give NULL.
     """
-    cleaned = F.translate(F.regexp_replace(text, r"\.", ""), ",", ".")
-    parsed = F.when(cleaned.rlike(NUMBER), cleaned.try_cast("double"))
+    cleaned = F.translate(text, ",.", ".")
     is_na = text.isin(*na_values) if na_values else F.lit(False)
-    return F.when(is_na | F.isnan(parsed), F.lit(None).cast("double")).otherwise(parsed)
+    return F.when(~is_na & cleaned.rlike(NUMBER), cleaned.try_cast("double"))
 
 
 def round_half_up(value: Column, scale: int = 1, to_type: str | None = STAGED_DECIMAL) -> Column:

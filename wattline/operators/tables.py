@@ -26,18 +26,24 @@ def table_exists(spark: SparkSession, path: str) -> bool:
 
 
 def write_partitioned(df: DataFrame, path: str, partition_cols: Sequence[str],
-                      sort_cols: Sequence[str] = (), mode: str = "overwrite") -> None:
+                      sort_cols: Sequence[str] = (), mode: str = "overwrite",
+                      spread: str | None = "size") -> None:
     """Write ``df`` partitioned by ``partition_cols``, rows sorted inside each file.
 
     With ``mode='overwrite'`` only the partitions present in ``df`` are replaced.
     Rows are clustered by partition first so that small partitions are written by
     one task each; adaptive execution splits large ones.  They are then sorted by ``sort_cols`` so Parquet statistics prune well.
+    Adaptive execution also packs partitions together by their size, but each costs a file.  ``spread="count"`` deals them
+    evenly to all shuffle partitions instead: for many partitions that are small each (a day of slots, a response).
+    With ``None`` each task writes the rows it has, without a shuffle: for a handful of partitions.
     """
     partition_cols = list(partition_cols)
     out = df
-    if partition_cols:
+    if partition_cols and spread == "count":
+        out = out.repartition(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")), *partition_cols)
+    elif partition_cols and spread == "size":
         out = out.hint("rebalance", *[F.col(c) for c in partition_cols])
-    if partition_cols or sort_cols:
+    if sort_cols or partition_cols and spread:
         out = out.sortWithinPartitions(*partition_cols, *sort_cols)
     (out.write.mode(mode)
         .option("partitionOverwriteMode", "dynamic")
@@ -63,19 +69,19 @@ def new_keys_only(batch: DataFrame, existing: DataFrame | None, keys: Sequence[s
 
 def upsert_partitions(spark: SparkSession, path: str, batch: DataFrame, keys: Sequence[str],
                       partition_col: str, staging_root: str,
-                      sort_cols: Sequence[str] = ()) -> DataFrame:
+                      sort_cols: Sequence[str] = (), spread: str = "size") -> DataFrame:
     """Replace or insert whole rows of ``batch`` by ``keys`` in a partitioned table.
 
     Only partitions that hold a batch row are rewritten: their untouched rows are
     carried over with an anti join, the batch rows added, the result staged in a
     fresh folder below ``staging_root`` and then written over those partitions.
     The batch is checkpointed first so its plan runs once.  Applying the same
-    batch twice changes nothing.  Returns the staged rows.
+    batch twice changes nothing.  ``spread`` is that of :func:`write_partitioned`.  Returns the staged rows.
     """
     keys = list(keys)
     batch = batch.checkpoint(eager=True)
     if not table_exists(spark, path):
-        write_partitioned(batch, path, [partition_col], sort_cols)
+        write_partitioned(batch, path, [partition_col], sort_cols, spread=spread)
         return batch
     # the touched partition values are few (days of one batch); naming them lets
     # the scan of the current table skip every other partition
@@ -87,11 +93,11 @@ def upsert_partitions(spark: SparkSession, path: str, batch: DataFrame, keys: Se
     staging = f"{staging_root.rstrip('/')}/upsert-{uuid.uuid4().hex[:12]}"
     merged.write.mode("errorifexists").parquet(staging)
     staged = spark.read.parquet(staging)
-    write_partitioned(staged, path, [partition_col], sort_cols)
+    write_partitioned(staged, path, [partition_col], sort_cols, spread=spread)
     return staged
 
 
-def stage_by(df: DataFrame, path_prefix: str, partition_cols: Sequence[str]) -> DataFrame:
+def stage_by(df: DataFrame, path_prefix: str, partition_cols: Sequence[str], spread: str | None = "size") -> DataFrame:
     """Write ``df`` once, partitioned by ``partition_cols``, and return the stored copy.
 
     The copy lands in a new folder named after ``path_prefix`` and is read back
@@ -103,5 +109,5 @@ def stage_by(df: DataFrame, path_prefix: str, partition_cols: Sequence[str]) ->
     never forces the parse to run again.
     """
     path = f"{path_prefix}-{uuid.uuid4().hex[:12]}"
-    write_partitioned(df, path, partition_cols, mode="errorifexists")
+    write_partitioned(df, path, partition_cols, mode="errorifexists", spread=spread)
     return df.sparkSession.read.schema(df.schema).parquet(path)

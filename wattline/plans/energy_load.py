@@ -28,7 +28,10 @@ LONG_COLUMNS = ("feed", "area", "file_name", "line_no", "Datum_von", "Datum_bis"
 
 def parsed_lines(lines: DataFrame, zone: str = BERLIN) -> DataFrame:
     """Valid lines placed on UTC, with ``Datum_von``/``Datum_bis`` and a measure map."""
-    placed = energy_csv.localize_lines(energy_csv.valid_lines(lines), zone)
+    return _parsed(energy_csv.localized_lines(lines, zone))
+
+
+def _parsed(placed: DataFrame) -> DataFrame:
     return placed.select(
         "feed", "area", "file_name", "file_year", "line_no", "local_from", "names_collide",
         F.col("utc_from").alias("Datum_von"),
@@ -84,16 +87,19 @@ def landing_rows(parsed: DataFrame, columns: dict[str, list[str]], *keep: str |
     return parsed.select(*keep, *[measure_value(c).alias(c) for c in names])
 
 
-def quarantine(lines: DataFrame) -> DataFrame:
-    """Lines that a load leaves out or cannot place, each under one reason; whole files come first."""
+def quarantine(lines: DataFrame, rejected: DataFrame | None = None) -> DataFrame:
+    """Lines that a load leaves out or cannot place, each under one reason; whole files come first.
+
+    ``rejected`` may give the result of :func:`energy_csv.rejected_lines`, if it is known.
+    """
     unreadable = energy_csv.unreadable_files(lines)
-    others = energy_csv.rejected_lines(lines).join(unreadable.select("file_name").distinct(), "file_name", "left_anti")
+    others = (energy_csv.rejected_lines(lines) if rejected is None else rejected).join(unreadable.select("file_name").distinct(), "file_name", "left_anti")
     return unreadable.unionByName(others)
 
 
-def store_rejects(lines: DataFrame, out_root: str, loaded_at: dt.datetime) -> None:
+def store_rejects(lines: DataFrame, out_root: str, loaded_at: dt.datetime, rejected: DataFrame | None = None) -> None:
     """Append what a load of ``lines`` leaves out to ``<out_root>/quarantine/energy_lines``."""
-    tables.append(quarantine(lines).withColumn("quarantined_at", utc_literal(loaded_at)),
+    tables.append(quarantine(lines, rejected).withColumn("quarantined_at", utc_literal(loaded_at)),
                   f"{out_root}/quarantine/energy_lines")
 
 
@@ -113,9 +119,12 @@ def store_lines(spark: SparkSession, lines: DataFrame, out_root: str,
     """
     loaded_at = loaded_at or dt.datetime.now(dt.timezone.utc)
     stamp = utc_literal(loaded_at)
-    parsed = tables.stage_by(parsed_lines(lines), f"{out_root}/staging/parsed_lines", ["feed"])
+    # placing lines on UTC and listing the rejects go over all lines several times, so these are parsed and stored first
+    checked = tables.stage_by(energy_csv.checked_lines(lines), f"{out_root}/staging/checked_lines", [])
+    placed = energy_csv.localize_lines(checked.where("reason IS NULL"))
+    parsed = tables.stage_by(_parsed(placed), f"{out_root}/staging/parsed_lines", ["feed"], spread=None)
     accepted = loadable(parsed)
-    store_rejects(lines, out_root, loaded_at)
+    store_rejects(lines, out_root, loaded_at, energy_csv.rejected_of(checked, placed))
 
     columns = feed_columns(accepted)
     for feed, names in columns.items():

@@ -90,7 +90,7 @@ def weather_forecast_15min(raw_forecast: DataFrame) -> DataFrame:
 def write_weather_table(df: DataFrame, path: str) -> None:
     """Store a 15-minute table partitioned by UTC day, sorted by time."""
     write_partitioned(df.withColumn(DAY_PARTITION, utc_date(F.col("timestamp_15min"))),
-                      path, [DAY_PARTITION], ["timestamp_15min"])
+                      path, [DAY_PARTITION], ["timestamp_15min"], spread="count")
 
 
 def read_weather_table(spark: SparkSession, path: str) -> DataFrame:
@@ -111,7 +111,7 @@ def refresh_weather_table(spark: SparkSession, path: str, raw: DataFrame, as_of:
     window_rows = raw.where(F.col("date") >= since)
     produced = build(window_rows).withColumn(DAY_PARTITION, utc_date(F.col("timestamp_15min")))
     upsert_partitions(spark, path, produced, ["timestamp_15min"], DAY_PARTITION, staging_root,
-                      sort_cols=["timestamp_15min"])
+                      sort_cols=["timestamp_15min"], spread="count")
     return read_weather_table(spark, path)
 
 
@@ -161,7 +161,7 @@ def forecast_rows_of(raw_forecast: DataFrame, slots: DataFrame) -> DataFrame:
 def upsert_slots(spark: SparkSession, path: str, rows: DataFrame, staging_root: str) -> None:
     """Put 15-minute weather rows into the stored table; days without such a row stay as they are."""
     upsert_partitions(spark, path, rows.withColumn(DAY_PARTITION, utc_date(F.col(SLOT))), [SLOT], DAY_PARTITION,
-                      staging_root, sort_cols=[SLOT])
+                      staging_root, sort_cols=[SLOT], spread="count")
 
 
 # Jobs over a folder of tables ---------------------------------------------------------

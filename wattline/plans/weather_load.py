@@ -40,17 +40,19 @@ def load_responses(spark: SparkSession, responses: DataFrame, requests: DataFram
     ``date_filter`` optionally restricts the loaded rows.  Returns the loaded rows.
     """
     loaded_at = loaded_at or dt.datetime.now(dt.timezone.utc)
-    wide = W.unpack_wide(responses, requests, points)
+    # a response is small while packed and gives thousands of rows, so a few input files must not decide who unpacks them
+    dealt = responses.repartition(int(spark.conf.get("spark.sql.shuffle.partitions")), "request_id", "location_index")
+    wide = W.unpack_wide(dealt, requests, points)
     if date_filter is not None:
         wide = wide.where(date_filter)
-    wide = tables.stage_by(wide, f"{out_root}/staging/unpacked", ["resolution"]).select(*wide.columns)
+    wide = tables.stage_by(wide, f"{out_root}/staging/unpacked", ["resolution"], spread=None).select(*wide.columns)
     rejected = W.rejected_responses(responses, requests) \
         .withColumn("quarantined_at", utc_literal(loaded_at))
     tables.append(rejected, f"{out_root}/quarantine/weather_responses")
     for resolution, table in RAW_TABLE_BY_RESOLUTION.items():
         tables.append(raw_weather_rows(wide, resolution, loaded_at), f"{out_root}/raw/{table}")
     tables.write_partitioned(wide, f"{out_root}/landing/weather", ["request_id", "location_id"],
-                             ["date"])
+                             ["date"], spread="count")
     return wide
 
 

@@ -124,7 +124,7 @@ WIDE_PARTITION = "slot_date"
 def write_wide_table(df: DataFrame, path: str) -> None:
     """Store the wide table partitioned by UTC day and sorted by slot."""
     write_partitioned(df.withColumn(WIDE_PARTITION, utc_date(F.col(KEY))), path,
-                      [WIDE_PARTITION], [KEY])
+                      [WIDE_PARTITION], [KEY], spread="count")
 
 
 def read_wide_table(spark: SparkSession, path: str) -> DataFrame:
@@ -190,7 +190,7 @@ def refresh_wide_table(spark: SparkSession, path: str, raw: dict[str, DataFrame]
         fresh = rows.join(changes, KEY, "left_semi").withColumn(WIDE_PARTITION, utc_date(F.col(KEY)))
         staging = f"{staging_root.rstrip('/')}/wide-{uuid.uuid4().hex[:12]}"
         kept.unionByName(fresh).write.parquet(staging)
-        write_partitioned(spark.read.parquet(staging), path, [WIDE_PARTITION], [KEY])
+        write_partitioned(spark.read.parquet(staging), path, [WIDE_PARTITION], [KEY], spread="count")
     return changes
 
 

@@ -84,19 +84,28 @@ def classified_lines(lines: DataFrame) -> DataFrame:
     return with_fields.withColumn("reason", reason)
 
 
-def valid_lines(lines: DataFrame) -> DataFrame:
-    """Valid data lines with measure labels, clean names and parsed values as arrays."""
-    rows = classified_lines(lines).where(F.col("reason").isNull())
-    n = F.col("n_fields") - 2
+def _with_measures(rows: DataFrame, *keep: str) -> DataFrame:
+    n = F.greatest(F.col("n_fields") - 2, F.lit(0))
     return rows.select(
         "file_name", "line_no", "feed", "area", "file_year", "local_from", "local_to",
-        "names_collide", "text",
+        "names_collide", "text", *keep,
         F.slice("labels", 3, n).alias("measure_labels"),
         F.slice("column_names", 3, n).alias("measure_names"),
         F.transform(F.slice("fields", 3, n), lambda field: parse_locale_number(field)).alias("values"),
     )
 
 
+def checked_lines(lines: DataFrame) -> DataFrame:
+    """Every line after the header with its ``reason`` (see :func:`classified_lines`) and the columns of
+    :func:`valid_lines`: all that a load needs to know, so that it can store this and parse each line once."""
+    return _with_measures(classified_lines(lines), "reason")
+
+
+def valid_lines(lines: DataFrame) -> DataFrame:
+    """Valid data lines with measure labels, clean names and parsed values as arrays."""
+    return _with_measures(classified_lines(lines).where(F.col("reason").isNull()))
+
+
 def long_values(valid: DataFrame, *keep: str) -> DataFrame:
     """One row per valid line and measure: ``label``, ``column_name``, ``value``."""
     zipped = F.arrays_zip(F.col("measure_labels").alias("label"),
@@ -202,11 +211,14 @@ def rejected_lines(lines: DataFrame, zone: str = BERLIN) -> DataFrame:
     Besides the parse reasons of :func:`classified_lines`, a valid line whose
     start cannot be placed on UTC is ``unplaced``.
     """
-    classified = classified_lines(lines)
+    return rejected_of(classified_lines(lines), localized_lines(lines, zone))
+
+
+def rejected_of(classified: DataFrame, placed: DataFrame) -> DataFrame:
+    """The lines that cannot be loaded, from the classified lines and the valid ones after their placing on UTC."""
     bad = classified.where(F.col("reason").isNotNull()) \
         .select("file_name", "line_no", "reason", F.col("text").alias("line"))
-    unplaced = (localize_lines(valid_lines(lines), zone)
-                .where(F.col("utc_from").isNull())
+    unplaced = (placed.where(F.col("utc_from").isNull())
                 .select("file_name", "line_no", F.lit("unplaced").alias("reason"),
                         F.col("text").alias("line")))
     return bad.unionByName(unplaced)
