@@ -2,6 +2,7 @@
 
 import os
 import random
+import tracemalloc
 from collections import Counter
 from itertools import chain, combinations
 
@@ -308,3 +309,13 @@ def test_rows_without_text_have_no_tokens(docs):
     for counted in (piece_lattice.encode_documents(docs, MODEL), token_counts.with_token_counts(docs, MODEL)):
         found = {r["doc_id"]: r["n_tokens"] for r in counted.collect()}
         assert found[4] == found[5] == 0 < found[6]
+
+
+def test_search_for_repeats_holds_few_texts_at_a_time():
+    # random bytes, made up for the test
+    texts = [np.random.default_rng(i).bytes(2000) for i in range(1500)]
+    tracemalloc.start()
+    found = sum(len(count) for *_, count in repeated_spans.runs_of(texts))
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert found > 1500 and peak < 150e6

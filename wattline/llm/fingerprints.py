@@ -48,12 +48,12 @@ class Stretches:
         return scramble((self.prefix[end] - self.prefix[start]) * self._down[: len(self.prefix)][start])
 
 
-def joined(texts: list[bytes], gap: bytes = b"\n") -> Iterator[tuple[bytes, np.ndarray, np.ndarray]]:
-    """Runs of texts joined by ``gap``, each with the start of its texts and their lengths."""
+def joined(texts: list[bytes], gap: bytes = b"\n", most: int = BATCH_BYTES) -> Iterator[tuple[bytes, np.ndarray, np.ndarray]]:
+    """Runs of texts joined by ``gap`` up to about ``most`` bytes, each with the start of its texts and their lengths."""
     at = 0
     while at < len(texts):
         end, size = at + 1, len(texts[at])
-        while end < len(texts) and size + len(texts[end]) <= BATCH_BYTES:
+        while end < len(texts) and size + len(texts[end]) <= most:
             size += len(texts[end])
             end += 1
         lengths = np.array([len(t) for t in texts[at:end]], np.int64)

@@ -28,12 +28,14 @@ SPAN, TOKEN = 200, 50
 WIDTH = SPAN - TOKEN + 1
 #: Suffixes of an anchor with more runs than this are dealt to several buckets by their fingerprints.
 BUCKET_RUNS = 20_000
+#: Texts are searched for anchors in batches of about this many bytes, each of which takes some 150 bytes of memory meanwhile.
+RUN_BYTES = 1 << 19
 
 
 def runs_of(texts: list[bytes]) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
     """For each batch: its first text's number, then text number, first string, anchor, whole-run fingerprint, and count."""
     done = 0
-    for data, starts, lengths in joined(texts):
+    for data, starts, lengths in joined(texts, most=RUN_BYTES):
         n = np.maximum(lengths - SPAN + 1, 0)
         if n.sum():
             prints = Stretches(data)
