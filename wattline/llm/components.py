@@ -17,7 +17,14 @@ def _star(edges: DataFrame, larger: bool) -> DataFrame:
         tied = tied.where("b > a").select(F.col("b").alias("a"), F.col("low").alias("b"))
     else:
         tied = tied.select("b", "a", "low").select(F.explode(F.array("b", "a")).alias("a"), F.col("low").alias("b"))
-    return tied.where("a > b").distinct()
+    return tied.where("a > b")
+
+
+def _settled(edges: DataFrame) -> bool:
+    """Whether each node has one edge to a smaller node that has no such edge itself."""
+    ends = edges.select(F.explode(F.array(F.struct(F.col("a").alias("node"), F.lit(1).alias("up")), F.struct(F.col("b").alias("node"), F.lit(0).alias("up")))).alias("e"))
+    nodes = ends.groupBy("e.node").agg(F.sum("e.up").alias("up"), F.min("e.up").alias("least"))
+    return nodes.where("up > 1 OR up > 0 AND least = 0").count() == 0
 
 
 def components(edges: DataFrame) -> DataFrame:
@@ -27,13 +34,7 @@ def components(edges: DataFrame) -> DataFrame:
     node hangs on its component's smallest one; the number of edges never grows.
     """
     edges = edges.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct()
-    mark = lambda e: e.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(20,0)"))).first()
     edges = materialize(edges)
-    before = mark(edges)
-    while before[0]:
-        edges = materialize(_star(_star(edges, larger=True), larger=False))
-        now = mark(edges)
-        if now == before:
-            break
-        before = now
+    while not _settled(edges):
+        edges = materialize(_star(_star(edges, larger=True), larger=False).distinct())
     return edges.select(F.col("a").alias("node"), F.col("b").alias("component"))

@@ -10,10 +10,13 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_CONF = "spark.checkpoint.dir"
+SHUFFLE_CLEANUP_CONF = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 def shared_folder(spark: SparkSession) -> str | None:
@@ -47,6 +50,23 @@ def new_run_folder(spark: SparkSession, job: str) -> str:
     return f"{root}/wattline/{job}-{uuid.uuid4().hex[:12]}"
 
 
+@contextmanager
+def short_lived_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Queries planned and run inside free their shuffle files when they end, not when the driver collects its garbage.
+
+    For steps whose result is stored: nothing reads their shuffle files again.
+    """
+    before = spark.conf.get(SHUFFLE_CLEANUP_CONF, None)
+    spark.conf.set(SHUFFLE_CLEANUP_CONF, "true")
+    try:
+        yield
+    finally:
+        if before is None:
+            spark.conf.unset(SHUFFLE_CLEANUP_CONF)
+        else:
+            spark.conf.set(SHUFFLE_CLEANUP_CONF, before)
+
+
 def materialize(df: DataFrame) -> DataFrame:
     """Compute ``df`` once and cut its lineage with a reliable checkpoint.
 
@@ -54,4 +74,5 @@ def materialize(df: DataFrame) -> DataFrame:
     are the rows that were written, even after the target table has changed.
     """
     ensure_shared_folder(df.sparkSession)
-    return df.checkpoint(eager=True)
+    with short_lived_shuffles(df.sparkSession):
+        return df.select("*").checkpoint(eager=True)
