@@ -7,6 +7,7 @@ from collections import Counter
 from itertools import chain, combinations
 
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import Row
 from pyspark.sql import functions as F
@@ -319,3 +320,13 @@ def test_search_for_repeats_holds_few_texts_at_a_time():
     peak = tracemalloc.get_traced_memory()[1]
     tracemalloc.stop()
     assert found > 1500 and peak < 150e6
+
+
+def test_quality_describes_few_texts_at_a_time(docs, labels, monkeypatch):
+    judged, judge, sizes = line_quality.line_judge(docs, labels), line_quality.judge, []
+    monkeypatch.setattr(line_quality, "judge", lambda texts, theta: sizes.append(len(texts)) or judge(texts, theta))
+    some = pd.Series([*texts(), prose(4, 80)] * 400)
+    found = judged.func(some)
+    assert sum(sizes) == len(some) == len(found) and max(sizes) <= 2000
+    assert found["n_words"].tolist() == [len((t or "").encode().split()) for t in some]
+    assert list(judged.func(some[:0]).columns) == list(found.columns)

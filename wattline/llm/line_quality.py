@@ -21,6 +21,8 @@ from wattline.llm.text import labelled_sample, table, utf8
 SYMBOLS = b"#*$%&|<>"
 UPPER, DIGITS, MARKS = bytes(range(65, 91)), bytes(range(48, 58)), b"!?.,;:()[]{}=/\\_-+~@^\"'"
 N_FEATURES = 11
+#: So many texts are judged at a time, since the features of their lines take more room than the texts.
+TEXTS = 2000
 
 RESULT = (
     "n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long, "
@@ -174,7 +176,7 @@ def line_judge(docs: DataFrame, labels: DataFrame, per_class: int = 500) -> Call
 
     @F.pandas_udf(RESULT)
     def judged(text: pd.Series) -> pd.DataFrame:
-        return judge(text.tolist(), theta)
+        return pd.concat([judge(text.iloc[at : at + TEXTS].tolist(), theta) for at in range(0, max(1, len(text)), TEXTS)], ignore_index=True)
 
     return judged
 
