@@ -6,6 +6,7 @@ import re
 from collections import Counter, defaultdict
 
 import numpy as np
+import pandas as pd
 import pytest
 
 from wattline.llm import collocations, sequence_packing, word_runs
@@ -139,3 +140,9 @@ def test_tables_without_rows_or_words(spark):
         docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
         assert collocations.collocations(docs).count() == 0
         assert sequence_packing.pack_documents(docs, TOKENIZER).count() == len(rows)
+
+
+def test_pair_counts_of_a_short_text_take_little_room():
+    frame = pd.DataFrame({"lang": ["en"], "text": [sentence(random.Random(1), 5000, "abcdefghijklmnopqrstuvwxyz")]})
+    rows = pd.concat(collocations._count_words_and_pairs(iter([frame])))
+    assert 0 < rows["pairs"].dropna().map(len).sum() < 1_000_000

@@ -11,6 +11,7 @@ rarely there is rare in fact, and no frequent phrase holds it; suffixes end befo
 
 from __future__ import annotations
 
+import zlib
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -22,13 +23,15 @@ from pyspark.sql import functions as F
 from wattline.llm.fingerprints import Stretches, joined, scramble
 from wattline.llm.near_duplicates import SPACE
 from wattline.llm.text import table, utf8
-from wattline.session import new_run_folder
+from wattline.session import new_run_folder, short_lived_shuffles
 
 MAX_WORDS = 4
 #: Capital letters become small ones, the marks that end a piece become line feeds, and a tab a blank.
 PLAIN = bytes.maketrans(bytes(range(65, 91)) + b".,;:!?\x0b\x0c\r\t", bytes(range(97, 123)) + b"\n" * 9 + b" ")
 #: Number of hashed pair counters (a power of two), and of counters in one row of the table that adds them up.
 PAIR_COUNTERS, ROW = 1 << 24, 1 << 16
+#: Texts are joined up to about this many bytes; their words and phrases take some 60 times as much room.
+JOINED_BYTES = 1 << 19
 #: Suffixes that one task holds at a time, about 400 bytes each.
 GROUP_SUFFIXES = 100_000
 
@@ -60,7 +63,7 @@ def _plain(text: str | None) -> bytes:
 def split_words(texts: pd.Series, langs: np.ndarray) -> Iterator[Words]:
     """Words of the texts in lower case; blanks between two words count as one."""
     done = 0
-    for data, starts, lengths in joined([_plain(t) for t in texts]):
+    for data, starts, lengths in joined([_plain(t) for t in texts], most=JOINED_BYTES):
         letters = np.frombuffer(data, np.uint8)
         apart = np.concatenate([[True], SPACE[letters], [True]])
         edge = np.flatnonzero(apart[1:] != apart[:-1])
@@ -93,13 +96,16 @@ def _count_words_and_pairs(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFr
     rows = pairs.reshape(-1, ROW)
     some = np.flatnonzero(rows.any(axis=1))
     if len(some):
-        yield pd.DataFrame({"lang": None, "word": None, "n": 0, "row": some, "pairs": [rows[i].tobytes() for i in some]})
+        # A task sees few of all pairs, so its rows are mostly zeros.
+        packed = [zlib.compress(rows[i].tobytes(), 1) for i in some]
+        yield pd.DataFrame({"lang": None, "word": None, "n": 0, "row": some, "pairs": packed})
 
 
 def _stored(df: DataFrame) -> DataFrame:
     """``df`` written to the shared folder and read back; as Parquet, words and phrases take little room there."""
     path = new_run_folder(df.sparkSession, "phrases")
-    df.write.parquet(path)
+    with short_lived_shuffles(df.sparkSession):
+        df.select("*").write.parquet(path)
     return df.sparkSession.read.parquet(path)
 
 
@@ -109,7 +115,7 @@ def _frequent_pairs(least: int):
         for frame in frames:
             for row, pairs in zip(frame["row"].tolist(), frame["pairs"]):
                 held = total.setdefault(row, np.zeros(ROW, np.uint16))
-                np.minimum(held + np.frombuffer(pairs, np.uint8), 255, out=held)
+                np.minimum(held + np.frombuffer(zlib.decompress(pairs), np.uint8), 255, out=held)
         if total:
             yield pd.DataFrame({"row": list(total), "bits": [np.packbits(held >= least).tobytes() for held in total.values()]})
 
