@@ -322,6 +322,18 @@ def test_search_for_repeats_holds_few_texts_at_a_time():
     assert found > 1500 and peak < 150e6
 
 
+def test_repeats_are_sorted_a_few_runs_at_a_time():
+    # random bytes, made up for the test; each piece occurs twice
+    n, data = 20_000, np.random.default_rng(1).bytes(275 * 10_000)
+    pieces = [data[i // 2 * 275 :][:275] for i in range(n)]
+    runs = pd.DataFrame({"text_id": range(n), "start": 0, "anchor": np.arange(n) // 2, "parts": 1, "piece": pieces, "part": 0})
+    tracemalloc.start()
+    found = pd.concat(repeated_spans._sorted_bucket(iter([runs[:9_999], runs[9_999:]])))
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert sorted(found["text_id"]) == list(range(n)) and set(found["place"]) == {76} and peak < 150e6
+
+
 def test_quality_describes_few_texts_at_a_time(docs, labels, monkeypatch):
     judged, judge, sizes = line_quality.line_judge(docs, labels), line_quality.judge, []
     monkeypatch.setattr(line_quality, "judge", lambda texts, theta: sizes.append(len(texts)) or judge(texts, theta))

@@ -12,7 +12,7 @@ import numpy as np
 
 BASE = 0x9E3779B97F4A7C15
 #: Texts are joined up to about this many bytes; a longer text stands alone.
-BATCH_BYTES = 1 << 21
+BATCH_BYTES = 1 << 20
 
 
 def scramble(x: np.ndarray) -> np.ndarray:

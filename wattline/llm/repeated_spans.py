@@ -30,6 +30,10 @@ WIDTH = SPAN - TOKEN + 1
 BUCKET_RUNS = 20_000
 #: Texts are searched for anchors in batches of about this many bytes, each of which takes some 150 bytes of memory meanwhile.
 RUN_BYTES = 1 << 19
+#: Runs whose strings are sorted at a time, about 20 KB of memory each, if no single anchor has more.
+HELD_RUNS = 4_000
+#: So many texts are cut into runs at a time, since the runs take more room than the texts.
+TEXTS = 500
 
 
 def runs_of(texts: list[bytes]) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
@@ -60,9 +64,11 @@ def runs_of(texts: list[bytes]) -> Iterator[tuple[int, np.ndarray, np.ndarray, n
 
 def _runs(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for batch in batches:
-        ids = batch["text_id"].to_numpy()
-        for owner, start, anchor, whole, count in runs_of([utf8(t) for t in batch["text"]]):
-            yield pd.DataFrame({"text_id": ids[owner], "place": start << 8 | count, "anchor": anchor, "whole": whole})
+        for at in range(0, len(batch), TEXTS):
+            some = batch.iloc[at : at + TEXTS]
+            ids = some["text_id"].to_numpy()
+            for owner, start, anchor, whole, count in runs_of([utf8(t) for t in some["text"]]):
+                yield pd.DataFrame({"text_id": ids[owner], "place": start << 8 | count, "anchor": anchor, "whole": whole})
 
 
 def repeated_suffixes(text: bytes, starts: np.ndarray, group: np.ndarray) -> np.ndarray:
@@ -109,30 +115,36 @@ def _sorted_bucket(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         first = runs["start"].to_numpy()[run[head]] + inner[head]
         return pd.DataFrame({"text_id": runs["text_id"].to_numpy()[run[head]], "place": first << 8 | count})
 
+    def key(runs: pd.DataFrame, at: int) -> tuple[int, int]:
+        return runs["anchor"].iat[at], runs["part"].iat[at]
+
     waiting: list[pd.DataFrame] = []
     for batch in batches:
-        waiting.append(batch)
-        if sum(map(len, waiting)) >= BUCKET_RUNS:
+        for at in range(0, len(batch), HELD_RUNS):
+            waiting.append(batch.iloc[at : at + HELD_RUNS])
+            last = key(waiting[-1], -1)
+            if sum(map(len, waiting)) < HELD_RUNS or key(waiting[0], 0) == last:
+                continue
             runs = pd.concat(waiting, ignore_index=True)
-            last = runs.iloc[-1]
-            open_ = ((runs["anchor"] == last["anchor"]) & (runs["part"] == last["part"])).to_numpy()
-            if not open_.all():
-                yield settled(runs[~open_].reset_index(drop=True))
+            open_ = ((runs["anchor"] == last[0]) & (runs["part"] == last[1])).to_numpy()
             waiting = [runs[open_]]
-    if waiting and sum(map(len, waiting)):
+            yield settled(runs[~open_].reset_index(drop=True))
+    if waiting:
         yield settled(pd.concat(waiting, ignore_index=True))
 
 
 def _pieces(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     """Cuts the bytes of the given runs out of their texts."""
     for batch in batches:
-        rows = [
-            (i, start, anchor, parts, raw[start : start + count + SPAN - 1])
-            for i, text, runs in zip(batch["text_id"], batch["text"], batch["runs"])
-            for raw in [utf8(text)]
-            for start, count, anchor, parts in ((r["place"] >> 8, r["place"] & 255, r["anchor"], r["parts"]) for r in runs)
-        ]
-        yield pd.DataFrame(rows, columns=["text_id", "start", "anchor", "parts", "piece"])
+        for at in range(0, len(batch), TEXTS):
+            some = batch.iloc[at : at + TEXTS]
+            rows = [
+                (i, place >> 8, anchor, n, raw[place >> 8 : (place >> 8) + (place & 255) + SPAN - 1])
+                for i, text, places, anchors, parts in zip(*(some[c] for c in ("text_id", "text", "place", "anchor", "parts")))
+                for raw in [utf8(text)]
+                for place, anchor, n in zip(places.tolist(), anchors.tolist(), parts.tolist())
+            ]
+            yield pd.DataFrame(rows, columns=["text_id", "start", "anchor", "parts", "piece"])
 
 
 def repeated_places(texts: DataFrame) -> DataFrame:
@@ -153,7 +165,7 @@ def repeated_places(texts: DataFrame) -> DataFrame:
     chosen = equal.groupBy("anchor", "whole").agg(F.min(F.struct("text_id", "place")).alias("r")).select("r.text_id", "r.place", "anchor")
     edges = single.select("text_id", "place", "anchor").unionByName(chosen).join(crowds, "anchor")
     listed = edges.groupBy("text_id").agg(F.collect_list(F.struct("place", "anchor", "parts")).alias("runs"))
-    pieces = texts.join(listed, "text_id").select("text_id", "text", "runs").mapInPandas(
+    pieces = texts.join(listed, "text_id").select("text_id", "text", "runs.place", "runs.anchor", "runs.parts").mapInPandas(
         _pieces, "text_id long, start long, anchor long, parts int, piece binary"
     )
     dealt = pieces.withColumn("part", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
