@@ -231,6 +231,22 @@ def test_few_solved_words_are_held_and_change_no_result(monkeypatch):
     assert found == want
 
 
+def test_only_one_word_of_a_text_is_searched_for_its_second_path(monkeypatch):
+    with open(MODEL, "rb") as file:
+        content = file.read()
+    model = token_counts.load_model(content)
+    pieces, searched = piece_lattice.Pieces(content, [-1 - i / 1000 for i in range(model.get_piece_size())]), []
+    search = pieces.search
+    monkeypatch.setattr(pieces, "search", lambda lattice, n: searched.append(n) or search(lattice, n))
+    rows = [prose(k, 50) + " 中é\U0001F642" for k in range(20)]
+    found = pieces.encode_all(rows)
+    assert len(searched) == len(rows)
+    for row, (paths, scores) in zip(rows, found):
+        words = [pieces.searched(w, 2) for w in token_counts.PRE_TOKEN.findall(" " + row)]
+        assert paths[0] == [i for ids, _ in words for i in ids[0]] and len(paths) == 2
+        assert scores[0] - scores[1] == pytest.approx(min(s[0] - s[1] for _, s in words if len(s) > 1))
+
+
 def test_top_k_equals_all_products(spark):
     r = random.Random(6)
     rows = [(i, [r.randint(-9, 9) for _ in range(6)]) for i in range(300)] + [(i, [3, -2, 0, 1, 5, 5]) for i in range(300, 340)]

@@ -4,14 +4,17 @@ All ways to cut a text into pieces form a lattice whose paths are worth the sum
 A forward Viterbi pass finds the best score up to each character.  A search from the end back to the start
 uses these as its estimate of what is still to come; as they are exact, it finds paths strictly from best to worst.
 A piece's score is the logarithm of its probability, which Spark counts in the texts as the library encodes them.
-No piece reaches across the start of a word, so each word has a lattice of its own, solved once per Python process.
+No piece reaches across the start of a word, so each word has a lattice of its own.  The forward pass takes many new words at once,
+one character of all of them after the other, and keeps what the second best way to each character is worth.  That tells
+in which word of a text the next best path is; only such words are searched.
 """
 
 from __future__ import annotations
 
 import os
 from collections import Counter
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterator
+from dataclasses import dataclass, fields
 from functools import lru_cache
 from heapq import heappop, heappush, nsmallest
 from itertools import chain, count
@@ -25,16 +28,41 @@ from pyspark.sql import functions as F
 from wattline.llm.text import table
 from wattline.llm.token_counts import BATCH, BLANK, PRE_TOKEN, load_model, splits_at_blanks
 
-#: Solved words that make up one generation, about 600 bytes each; a process holds two generations.
-REMEMBERED = 100_000
+#: Solved words that make up one generation, about 200 bytes each; a process holds two generations.
+REMEMBERED = 200_000
 #: So many different words are counted before the library encodes them.
 COUNTED = 100_000
 ENCODED = "ids array<int>, others array<array<int>>, scores array<double>"
 #: By character: the best score up to it, the last step of the path with that score, and all steps that end there.
 #: A step is where it starts, its ids and its score.
 Lattice = tuple[list[float], list[tuple], list[list[tuple]]]
-#: The best path's ids and score, the smallest loss of any other path, and losses and ids of the next best ones.
-Solved = tuple[tuple[int, ...], float, float, tuple[tuple[float, tuple[int, ...]], ...]]
+#: Longer words are solved one by one, and so many characters of others at a time, some 500 bytes of memory each.
+LONG, CHARACTERS = 40, 100_000
+
+
+@dataclass
+class Solved:
+    """By word: the number of ids on the best path, its score, and the smallest loss of any other path; ``ids`` of all words in a row."""
+
+    ids: np.ndarray
+    n: np.ndarray
+    scores: np.ndarray
+    losses: np.ndarray
+
+    def __post_init__(self):
+        self.first = np.cumsum(self.n) - self.n
+
+    def take(self, rows: np.ndarray) -> Solved:
+        n = self.n[rows]
+        ids = self.ids[np.repeat(self.first[rows] - (np.cumsum(n) - n), n) + np.arange(n.sum())]
+        return Solved(ids, n, self.scores[rows], self.losses[rows])
+
+    @staticmethod
+    def together(parts: list[Solved]) -> Solved:
+        return Solved(*(np.concatenate([getattr(p, f.name) for p in parts]) for f in fields(Solved)))
+
+
+NOTHING = Solved(np.zeros(0, np.int32), np.zeros(0, np.int64), np.zeros(0), np.zeros(0))
 
 
 class Pieces:
@@ -59,10 +87,24 @@ class Pieces:
         #: A byte is worth less than any other piece.
         self.byte_score = min(s for _, s in self.ids.values()) - 10
         self.byte_ids = byte_ids
-        #: Words solved lately, with ``n`` paths each, and those of the generation before.
-        self.known: dict[str, Solved] = {}
-        self.older: dict[str, Solved] = {}
-        self.n = 0
+        self.byte_numbers = np.array([byte_ids.get(b, 0) for b in range(256)])
+        #: The rows of words solved lately, and of those of the generation before.
+        self.known: dict[str, int] = {}
+        self.older: dict[str, int] = {}
+        self.solved, self.solved_before = NOTHING, NOTHING
+        #: The beginnings of all pieces are numbered.  ``moves`` has each number with the character that follows, in order, ``reached``
+        #: the number of the longer beginning.
+        numbers, moves = {"": 0}, {}
+        for piece in self.ids:
+            for k in range(1, len(piece) + 1):
+                if piece[:k] not in numbers:
+                    moves[numbers[piece[: k - 1]] << 21 | ord(piece[k - 1])] = numbers[piece[:k]] = len(numbers)
+        self.moves = np.array(sorted(moves), np.int64)
+        self.reached = np.array([moves[m] for m in self.moves.tolist()], np.int64)
+        self.piece_ids, self.piece_scores = np.zeros(len(numbers), np.int64), np.full(len(numbers), -np.inf)
+        for piece, (i, score) in self.ids.items():
+            self.piece_ids[numbers[piece]], self.piece_scores[numbers[piece]] = i, score
+        self.longest = max(map(len, self.ids))
 
     def extend(self, lattice: Lattice, word: str) -> None:
         """Carries the forward pass on to the end of ``word``; ``lattice`` covers a beginning of it."""
@@ -114,58 +156,145 @@ class Pieces:
             scores.append(-total)
         return found, scores
 
-    def solve(self, words: Iterable[str], n: int) -> Iterator[tuple[str, Solved]]:
-        """Each word with its best path, its score, and the next best ones with what they lose.
-
-        In alphabetical order, a word shares the forward pass over its beginning with the word before.
-        """
+    def searched(self, word: str, n: int) -> tuple[list[tuple[int, ...]], list[float]]:
+        """The ``n`` best paths through a word, best first, and their scores."""
         lattice: Lattice = ([0.0], [()], [[]])
-        before = ""
-        for word in sorted(words):
-            pieces = word.replace(" ", BLANK)
-            shared = next((i for i, (a, b) in enumerate(zip(pieces, before)) if a != b), min(len(pieces), len(before)))
-            for column in lattice:
-                del column[shared + 1 :]
-            self.extend(lattice, pieces)
-            found, scores = self.search(lattice, n)
-            others = tuple((scores[0] - s, ids) for s, ids in zip(scores[1:], found[1:]))
-            yield word, (found[0], scores[0], others[0][0] if others else float("inf"), others)
-            before = pieces
-
-    def encode_all(self, texts: list[str], n: int = 2) -> list[tuple[list[list[int]], list[float]]]:
-        """For each text the ids and the scores of the ``n`` best paths through it, best first."""
-        if n != self.n:
-            self.known, self.older, self.n = {}, {}, n
-        elif len(self.known) > REMEMBERED:
+        self.extend(lattice, word.replace(" ", BLANK))
+        return self.search(lattice, n)
+
+    def solve(self, words: list[str]) -> tuple[list[str], Solved]:
+        """The best path of each word, in the order of the words returned."""
+        words = sorted(words, key=len, reverse=True)
+        parts, at = [], 0
+        while at < len(words):
+            if len(words[at]) > LONG:
+                found, scores = self.searched(words[at], 2)
+                loss = scores[0] - scores[1] if len(scores) > 1 else np.inf
+                parts.append(Solved(np.array(found[0], np.int32), np.array([len(found[0])]), np.array(scores[:1]), np.array([loss])))
+                at += 1
+            else:
+                some = words[at : at + max(1, CHARACTERS // len(words[at]))]
+                parts.append(self.solve_together(some))
+                at += len(some)
+        return words, Solved.together([NOTHING, *parts])
+
+    def steps(self, chars: np.ndarray, after: Callable[[np.ndarray, int], np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+        """Ids and scores of the pieces of each length that begin at each character.
+
+        ``after`` gives the place of the character so many further in the same word, or -1.  A character without a piece has the id
+        ``-1 - character`` and is worth its bytes.
+        """
+        ids, scores = np.zeros((self.longest, len(chars)), np.int64), np.full((self.longest, len(chars)), -np.inf)
+        begin, number = np.arange(len(chars)), np.zeros(len(chars), np.int64)
+        for k in range(self.longest):
+            at = after(begin, k)
+            move = number << 21 | chars[at]
+            found = np.minimum(np.searchsorted(self.moves, move), len(self.moves) - 1)
+            goes_on = (at >= 0) & (self.moves[found] == move)
+            begin, number = begin[goes_on], self.reached[found[goes_on]]
+            ids[k, begin], scores[k, begin] = self.piece_ids[number], self.piece_scores[number]
+        alone = np.flatnonzero(scores[0] == -np.inf)
+        lone = chars[alone]
+        ids[0, alone], scores[0, alone] = -1 - lone, self.byte_score * (1 + (lone > 0x7F) + (lone > 0x7FF) + (lone > 0xFFFF))
+        return ids, scores
+
+    def solve_together(self, words: list[str]) -> Solved:
+        """The best paths of words of moderate length, the longest first."""
+        sizes = np.array(list(map(len, words)))
+        # The first characters of all words come first, then the second ones, and so on; longer words come before shorter ones.
+        n = np.concatenate([np.searchsorted(-sizes, -np.arange(sizes[0])), np.zeros(self.longest, np.int64)])
+        first = np.cumsum(n) - n
+        place = np.repeat(np.arange(len(n)), n)
+        word = np.arange(len(place)) - first[place]
+        text = np.frombuffer("".join(words).replace(" ", BLANK).encode("utf-32-le", "surrogatepass"), np.uint32).astype(np.int64)
+        chars = text[(np.cumsum(sizes) - sizes)[word] + place]
+        ids, scores = self.steps(chars, lambda at, k: np.where(word[at] < n[place[at] + k], first[place[at] + k] + word[at], -1))
+
+        # By character: the best score up to its end, the second best, and the length of the last piece, less one.
+        best, second, length = np.full(len(chars), -np.inf), np.full(len(chars), -np.inf), np.zeros(len(chars), np.int64)
+        for p in range(sizes[0]):
+            before = best[first[p - 1] : first[p - 1] + n[p]] if p else np.zeros(n[0])
+            for k in range(self.longest):
+                if not (m := n[p + k]):
+                    break
+                to = slice(first[p + k], first[p + k] + m)
+                score = before[:m] + scores[k, first[p] : first[p] + m]
+                # Of equal scores the longest last piece wins, which comes first.
+                length[to][score > best[to]] = k
+                np.maximum(second[to], np.minimum(best[to], score), out=second[to])
+                np.maximum(best[to], score, out=best[to])
+
+        left, end = np.arange(len(words)), sizes - 1
+        total = best[first[end] + left]
+        behind, loss = np.zeros(len(words)), np.full(len(words), np.inf)
+        owners, found = [], []
+        while len(left):
+            at = first[end] + left
+            loss[left] = np.minimum(loss[left], total[left] - (second[at] + behind[left]))
+            end = end - length[at]
+            step = length[at], first[end] + left
+            behind[left] += scores[step]
+            owners.append(left)
+            found.append(ids[step])
+            left, end = left[end > 0], end[end > 0] - 1
+        owner, flat = np.concatenate(owners[::-1]), np.concatenate(found[::-1])
+        order = np.argsort(owner, kind="stable")
+        owner, flat = owner[order], flat[order]
+        lone = -1 - flat[flat < 0]
+        if len(lone):
+            size = np.ones(len(flat), np.int64)
+            size[flat < 0] = 1 + (lone > 0x7F) + (lone > 0x7FF) + (lone > 0xFFFF)
+            owner, flat = np.repeat(owner, size), np.repeat(flat, size)
+            flat[flat < 0] = self.byte_numbers[np.frombuffer("".join(map(chr, lone.tolist())).encode("utf-8", "surrogatepass"), np.uint8)]
+        return Solved(flat.astype(np.int32), np.bincount(owner, minlength=len(words)), total, loss)
+
+    def rows_of(self, words: list[str]) -> np.ndarray:
+        """Where ``solved`` has each word, after solving the new ones."""
+        if len(self.known) > REMEMBERED:
             # Words still in use come back from the older generation; the others go with it.
-            self.known, self.older = {}, self.known
+            self.known, self.older, self.solved, self.solved_before = {}, self.known, NOTHING, self.solved
+        new = set(words) - self.known.keys()
+        again = list(new & self.older.keys())
+        fresh, solved = self.solve(list(new.difference(again)))
+        back = self.solved_before.take(np.fromiter(map(self.older.__getitem__, again), np.int64, len(again)))
+        self.known.update(zip(chain(again, fresh), range(len(self.known), len(self.known) + len(new))))
+        self.solved = Solved.together([self.solved, back, solved])
+        return np.fromiter(map(self.known.__getitem__, words), np.int64, len(words))
+
+    def best_paths(self, texts: list[str], n: int = 2) -> Iterator[tuple[list[np.ndarray], list[float]]]:
+        """For each text the ids and the scores of the ``n`` best paths through it, best first."""
         split = [PRE_TOKEN.findall(" " + t) if t else [] for t in texts]
-        new = set().union(*split) - self.known.keys()
-        again = {w: self.older[w] for w in new & self.older.keys()}
-        self.known.update(again)
-        self.known.update(self.solve(new - again.keys(), n))
-        return [self.join([self.known[w] for w in words], n) for words in split]
-
-    def join(self, entries: list[Solved], n: int) -> tuple[list[list[int]], list[float]]:
-        """The ``n`` best paths through a text and their scores, from those of its words."""
-        if not entries:
-            return [], []
-        total = sum(map(itemgetter(1), entries))
-        # The n best paths leave the best one in at most n - 1 words, and only in those where that costs least.
-        least = list(map(itemgetter(2), entries))
-        cheap = [least.index(min(least))] if n == 2 else nsmallest(n - 1, range(len(least)), key=least.__getitem__)
-        paths: list[tuple[float, dict[int, tuple[int, ...]]]] = [(0.0, {})]
-        for word in cheap:
-            more = [(loss + extra, {**changed, word: ids}) for loss, changed in paths for extra, ids in entries[word][3]]
-            paths = nsmallest(n, paths + more, key=itemgetter(0))
-        best = list(map(itemgetter(0), entries))
-        found = []
-        for _, changed in paths:
-            parts = best if not changed else best.copy()
-            for word, ids in changed.items():
-                parts[word] = ids
-            found.append(list(chain.from_iterable(parts)))
-        return found, [total - loss for loss, _ in paths]
+        rows = self.rows_of(list(chain.from_iterable(split)))
+        found, at = self.solved.take(rows), 0
+        worth = found.scores.tolist()
+        for words in split:
+            if not words:
+                yield [], []
+                continue
+            here = slice(at, at + len(words))
+            first, least, total = found.first[here], found.losses[here], sum(worth[here])
+            ids = found.ids[first[0] : first[-1] + found.n[here][-1]]
+            # The n best paths leave the best one in at most n - 1 words, and only in those where that costs least.
+            cheap = [int(least.argmin())] if n == 2 else np.argsort(least, kind="stable")[: n - 1].tolist()
+            paths: list[tuple[float, dict[int, tuple[int, ...]]]] = [(0.0, {})]
+            for word in cheap:
+                others, scores = self.searched(words[word], n)
+                more = [(loss + (scores[0] - s), {**changed, word: path}) for loss, changed in paths for s, path in zip(scores[1:], others[1:])]
+                paths = nsmallest(n, paths + more, key=itemgetter(0))
+            chosen = []
+            for _, changed in paths:
+                parts, done = [], 0
+                for word in sorted(changed):
+                    start = first[word] - first[0]
+                    parts += [ids[done:start], np.array(changed[word], np.int32)]
+                    done = start + found.n[at + word]
+                chosen.append(np.concatenate([*parts, ids[done:]]))
+            yield chosen, [total - loss for loss, _ in paths]
+            at += len(words)
+
+    def encode_all(self, texts: list[str], n: int = 2) -> list[tuple[list[list[int]], list[float]]]:
+        """``best_paths`` as lists of numbers."""
+        return [([ids.tolist() for ids in paths], scores) for paths, scores in self.best_paths(texts, n)]
 
     def decode(self, ids: list[int]) -> str:
         """The text of a sequence of ids; blocks that stand for blanks come back as blanks."""
@@ -235,9 +364,9 @@ def encoded(text: Column, model_file: str, scores: np.ndarray, n: int = 2) -> Co
             # The ids take more room than the texts, so they go back to Spark a few texts at a time.
             for at in range(0, len(texts), BATCH):
                 part, rows = [t or "" for t in texts.iloc[at : at + BATCH]], []
-                for (paths, worth), t in zip(pieces.encode_all(part, n), part):
-                    ids = np.array(paths[0] if paths else [], np.int32)
-                    rows.append((ids, [np.array(p, np.int32) for p in paths[1:]], worth, pieces.decode(ids.tolist()) == t))
+                for (paths, worth), t in zip(pieces.best_paths(part, n), part):
+                    ids = paths[0] if paths else np.zeros(0, np.int32)
+                    rows.append((ids, paths[1:], worth, pieces.decode(ids.tolist()) == t))
                 yield pd.DataFrame(rows, columns=["ids", "others", "scores", "restored"])
 
     return encode(text)
