@@ -146,3 +146,17 @@ def test_pair_counts_of_a_short_text_take_little_room():
     frame = pd.DataFrame({"lang": ["en"], "text": [sentence(random.Random(1), 5000, "abcdefghijklmnopqrstuvwxyz")]})
     rows = pd.concat(collocations._count_words_and_pairs(iter([frame])))
     assert 0 < rows["pairs"].dropna().map(len).sum() < 1_000_000
+
+
+def test_suffixes_end_before_rare_phrases():
+    # made-up words; each pair occurs often, most phrases of three words are rare
+    r, every = random.Random(2), np.full(collocations.COUNTED_WORDS * collocations.COUNTERS // collocations.ROW, None)
+    frame = pd.DataFrame({"lang": ["en"], "text": [" ".join(r.choice("abcdefghijklmnopqrst") for _ in range(30_000)) + " x y z" * 40]})
+    rows = pd.concat(collocations._count_words_and_pairs(iter([frame]))).dropna(subset="row")
+    bits = [bytes(collocations.ROW // 8) for _ in every]
+    for found in collocations._frequent(30)(iter([rows])):
+        for row, part in zip(found["row"], found["bits"]):
+            bits[row] = part
+    suffixes = pd.concat(collocations._suffixes(b"".join(bits))(iter([frame])))
+    assert len(suffixes) < 500 and suffixes["n"].sum() == 30_120
+    assert suffixes.set_index("suffix")["n"]["x y z x"] == 39

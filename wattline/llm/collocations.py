@@ -5,8 +5,9 @@ are the shorter phrases; a phrase occurs as often as the leaves below it add up
 their first words into groups that fit into memory: first words with too many suffixes are told apart by their
 second word as well, and so on.  Each group's subtrees are built in one task, without the others.
 
-A first pass counts words and, in a table of fixed size, pairs of neighbours by their hash.  A pair counted too
-rarely there is rare in fact, and no frequent phrase holds it; suffixes end before it.
+A first pass counts words, pairs and triples of neighbours by their hash, in tables of fixed size.  What is counted too
+rarely there is rare in fact, and no frequent phrase holds it; suffixes end before it.  Most places of a text have only rare
+phrases, so few different suffixes are left to be shuffled.
 """
 
 from __future__ import annotations
@@ -28,8 +29,10 @@ from wattline.session import new_run_folder, short_lived_shuffles
 MAX_WORDS = 4
 #: Capital letters become small ones, the marks that end a piece become line feeds, and a tab a blank.
 PLAIN = bytes.maketrans(bytes(range(65, 91)) + b".,;:!?\x0b\x0c\r\t", bytes(range(97, 123)) + b"\n" * 9 + b" ")
-#: Number of hashed pair counters (a power of two), and of counters in one row of the table that adds them up.
-PAIR_COUNTERS, ROW = 1 << 24, 1 << 16
+#: Hashed counters are kept for phrases of up to so many words.
+COUNTED_WORDS = 3
+#: Number of counters for each length (a power of two), and of counters in one row of the table that adds them up.
+COUNTERS, ROW = 1 << 24, 1 << 16
 #: Texts are joined up to about this many bytes; their words and phrases take some 60 times as much room.
 JOINED_BYTES = 1 << 19
 #: Suffixes that one task holds at a time, about 400 bytes each.
@@ -84,21 +87,29 @@ def _batches(frames: Iterator[pd.DataFrame]) -> Iterator[tuple[Words, np.ndarray
             yield words, np.asarray(names, object), salts
 
 
+def _slots(words: Words, salts: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """For 1, 2 and 3 words: the places where so many follow each other in a piece, and the counters of these phrases."""
+    at = np.arange(len(words.start))
+    for k in range(COUNTED_WORDS):
+        if k:
+            at = at[words.followed[at + k - 1]]
+        yield at, (words.keys(at, at + k, salts) % np.uint64(COUNTERS)).astype(np.int64) + k * COUNTERS
+
+
 def _count_words_and_pairs(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    pairs = np.zeros(PAIR_COUNTERS, np.uint8)
+    counts = np.zeros(COUNTED_WORDS * COUNTERS, np.uint8)
     for words, names, salts in _batches(frames):
-        every = np.arange(len(words.start))
-        _, first, n = np.unique(words.keys(every, every, salts), return_index=True, return_counts=True)
-        yield pd.DataFrame({"lang": names[words.lang[first]], "word": words.phrases(first, first), "n": n, "row": None, "pairs": None})
-        at = np.flatnonzero(words.followed)
-        slot, n = np.unique(words.keys(at, at + 1, salts) % np.uint64(PAIR_COUNTERS), return_counts=True)
-        pairs[slot] = np.minimum(pairs[slot] + n, 255)
-    rows = pairs.reshape(-1, ROW)
+        n = np.bincount(words.lang, minlength=len(names))
+        yield pd.DataFrame({"lang": names, "n": n, "row": None, "pairs": None})
+        for _, slots in _slots(words, salts):
+            slot, n = np.unique(slots, return_counts=True)
+            counts[slot] = np.minimum(counts[slot] + n, 255)
+    rows = counts.reshape(-1, ROW)
     some = np.flatnonzero(rows.any(axis=1))
     if len(some):
-        # A task sees few of all pairs, so its rows are mostly zeros.
+        # A task sees few of all phrases, so its rows are mostly zeros.
         packed = [zlib.compress(rows[i].tobytes(), 1) for i in some]
-        yield pd.DataFrame({"lang": None, "word": None, "n": 0, "row": some, "pairs": packed})
+        yield pd.DataFrame({"lang": None, "n": 0, "row": some, "pairs": packed})
 
 
 def _stored(df: DataFrame) -> DataFrame:
@@ -109,13 +120,13 @@ def _stored(df: DataFrame) -> DataFrame:
     return df.sparkSession.read.parquet(path)
 
 
-def _frequent_pairs(least: int):
+def _frequent(least: int):
     def add_up(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         total: dict[int, np.ndarray] = {}
         for frame in frames:
-            for row, pairs in zip(frame["row"].tolist(), frame["pairs"]):
+            for row, counts in zip(frame["row"].tolist(), frame["pairs"]):
                 held = total.setdefault(row, np.zeros(ROW, np.uint16))
-                np.minimum(held + np.frombuffer(zlib.decompress(pairs), np.uint8), 255, out=held)
+                np.minimum(held + np.frombuffer(zlib.decompress(counts), np.uint8), 255, out=held)
         if total:
             yield pd.DataFrame({"row": list(total), "bits": [np.packbits(held >= least).tobytes() for held in total.values()]})
 
@@ -123,18 +134,20 @@ def _frequent_pairs(least: int):
 
 
 def _suffixes(frequent: bytes):
-    """Finds for each place the longest phrase of 2 to 4 words whose neighbours may all be frequent pairs."""
+    """Finds for each place the longest phrase of up to 4 words whose parts of up to 3 words may all be frequent."""
 
     def cut(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         bits = np.unpackbits(np.frombuffer(frequent, np.uint8)).view(bool)
         for words, names, salts in _batches(frames):
-            at = np.flatnonzero(words.followed)
-            goes_on = np.zeros(len(words.start) + MAX_WORDS, bool)
-            goes_on[at] = bits[words.keys(at, at + 1, salts) % np.uint64(PAIR_COUNTERS)]
-            first = np.flatnonzero(goes_on)
-            last, more = first + 1, np.ones(len(first), bool)
-            for k in range(1, MAX_WORDS - 1):
-                more &= goes_on[first + k]
+            often = np.zeros((COUNTED_WORDS, len(words.start) + MAX_WORDS), bool)
+            for k, (at, slots) in enumerate(_slots(words, salts)):
+                often[k, at] = bits[slots]
+            first = np.flatnonzero(often[0])
+            last, more = first.copy(), np.ones(len(first), bool)
+            for size in range(2, MAX_WORDS + 1):
+                # A phrase with one word more ends with a part that has to be frequent as well.
+                part = min(size, COUNTED_WORDS)
+                more &= often[part - 1, first + size - part]
                 last += more
             _, one, n = np.unique(words.keys(first, last, salts), return_index=True, return_counts=True)
             if len(one):
@@ -155,7 +168,7 @@ def _subtree(least: int):
         def close(depth: int) -> None:
             while len(path) > depth:
                 n = totals.pop()
-                if len(path) > 1 and (n >= least or len(path) < shared):
+                if n >= least or len(path) < shared:
                     found.append((lang, " ".join(path), n))
                 path.pop()
                 if totals:
@@ -201,24 +214,25 @@ def _grouped(suffixes: DataFrame, group_suffixes: int) -> DataFrame:
 
 
 def phrase_counts(docs: DataFrame, least: int = 30, group_suffixes: int = GROUP_SUFFIXES) -> tuple[DataFrame, DataFrame]:
-    """All words with their counts, and all phrases of 2 to 4 words that occur ``least`` times or more, by language.
+    """The number of words of each language, and all phrases of 1 to 4 words that occur ``least`` times or more in it.
 
     ``least`` may be up to 255.  Phrases don't reach across ``.,;:!?`` or line ends.  Null texts are empty; a null
     language is ``und``.  Repeated rows count each time.
     """
     texts = docs.select(F.coalesce("lang", F.lit("und")).alias("lang"), "text").where("text IS NOT NULL")
-    scan = _stored(texts.mapInPandas(_count_words_and_pairs, "lang string, word string, n long, row int, pairs binary"))
-    words = _stored(scan.where("word IS NOT NULL").groupBy("lang", "word").agg(F.sum("n").alias("n")))
+    scan = _stored(texts.mapInPandas(_count_words_and_pairs, "lang string, n long, row int, pairs binary"))
+    totals = scan.where("row IS NULL").groupBy("lang").agg(F.sum("n").alias("n"))
     rows = scan.where("row IS NOT NULL").select("row", "pairs").repartition("row")
-    # One bit for each pair counter: 2 MB, whatever the input.
-    bits = bytearray(PAIR_COUNTERS // 8)
-    for row, part in rows.mapInPandas(_frequent_pairs(least), "row int, bits binary").collect():
-        bits[row * ROW // 8 : (row + 1) * ROW // 8] = part
+    # One bit for each counter: 6 MB, whatever the input.
+    bits = bytearray(COUNTED_WORDS * COUNTERS // 8)
+    with short_lived_shuffles(docs.sparkSession):
+        for row, part in rows.mapInPandas(_frequent(least), "row int, bits binary").collect():
+            bits[row * ROW // 8 : (row + 1) * ROW // 8] = part
     suffixes = texts.mapInPandas(_suffixes(bytes(bits)), "lang string, suffix string, n long")
     suffixes = _stored(suffixes.groupBy("lang", "suffix").agg(F.sum("n").alias("n")))
     counted = _grouped(suffixes, group_suffixes).groupBy("group").applyInPandas(_subtree(least), "lang string, phrase string, n long")
     phrases = counted.groupBy("lang", "phrase").agg(F.sum("n").alias("n")).where(F.col("n") >= least)
-    return words, _stored(phrases)
+    return totals, _stored(phrases)
 
 
 def _first_and_rest(phrase: str, n_words: str, k: str) -> tuple:
@@ -231,9 +245,9 @@ def collocations(docs: DataFrame, least: int = 30, top: int = 2000, group_suffix
     A phrase that occurs ``a`` times, cut in two parts that occur ``l`` and ``r`` times, scores ``2000000 * a / (l + r)``,
     rounded down; its lowest-scoring cut counts.  Phrases that mostly occur inside a longer one are left out.
     """
-    words, phrases = phrase_counts(docs, least, group_suffixes)
+    totals, found = phrase_counts(docs, least, group_suffixes)
     sizes = F.size(F.split("phrase", " "))
-    held = words.where(F.col("n") >= least).select("lang", F.col("word").alias("part"), "n").unionByName(phrases.select("lang", F.col("phrase").alias("part"), "n"))
+    held, phrases = found.withColumnRenamed("phrase", "part"), found.where(F.instr("phrase", " ") > 0)
     cuts = phrases.select("lang", "phrase", F.col("n").alias("a"), sizes.alias("size")).withColumn("k", F.explode(F.sequence(F.lit(1), F.col("size") - 1)))
     first, rest = _first_and_rest("phrase", "size", "k")
     cuts = cuts.withColumns({"first": first, "rest": rest})
@@ -252,8 +266,7 @@ def collocations(docs: DataFrame, least: int = 30, top: int = 2000, group_suffix
 
     rank = F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("cut.score"), F.desc("a"), "phrase"))
     best = kept.withColumn("rank", rank).where(F.col("rank") <= top)
-    total = words.groupBy("lang").agg(F.sum("n").alias("n"))
-    return best.join(total, "lang").select("lang", "rank", "phrase", "a", "cut.l", "cut.r", "n", "cut.score")
+    return best.join(totals, "lang").select("lang", "rank", "phrase", "a", "cut.l", "cut.r", "n", "cut.score")
 
 
 def document_collocations(spark: SparkSession, folder: str) -> DataFrame:
