@@ -260,6 +260,22 @@ def test_top_k_equals_all_products(spark):
     assert {tuple(x) for x in top_k.top_k(vectors, F.col("vec_id") % 20 == 0, shard_rows=100, query_rows=7).collect()} == want
 
 
+def test_top_k_searches_a_shard_for_many_queries_at_once():
+    """The hits of each are right, also with equal, zero and far larger vectors and a repeated id."""
+    r = np.random.default_rng(3)
+    vectors = r.integers(-99, 99, (500, 12))
+    vectors[:40], vectors[40:60], vectors[60] = vectors[0], 0, 2**24
+    ids = r.permutation(500)
+    ids[7] = ids[8]
+    shard = top_k.Shard(ids, vectors)
+    asked = np.arange(0, 500, 9)
+    found = list(shard.search(ids[asked], vectors[asked], 5))
+    assert len(found) == len(asked)
+    for q, (near, scores) in zip(asked, found):
+        every = sorted((-int(v @ vectors[q]), int(i)) for i, v in zip(ids, vectors) if i != ids[q])
+        assert [(-int(s), int(i)) for i, s in zip(near, scores)] == every[:5]
+
+
 def test_page_text_drops_asides_and_what_a_site_repeats(spark):
     page = "<title>t</title><div class=x><p>Our site &amp; friends</div><div id=b><h1>Title {0}</h1><p>Words  of<br>page {0} &lt;3</div><nav>menu</nav><div class='cookie-note'>ok</div><script>'</p>'</script>"
     rows = [(i, "http://a.example/" + str(i), page.format(i)) for i in range(12)] + [(50, None, None), (51, "x", ""), (52, "http://b.example", "<p>one<p>two")]

op7_nearest_vectors: add up the strong terms of many queries at once

Symptom: The exact vector search spent 1449 Python CPU seconds per input GB on 0.02 GB of embeddings (51,282 vectors), nearly all of its time.
Evidence: One search of 8,192 vectors took about 9 ms. Each query copied most of the shard's term lists, and its sums left out negative products, so they ruled out almost no vector and the weak terms were tried on all of them.
Fix: One matrix product now adds up the essential terms of 64 queries with their signs, and the best of these sums raise the k-th best score before weak terms are tried. The hits are the same.
Effect: at 0.6 GB of input CPU 200 -> 132 s, shuffle 0.02 -> 0.02 GB, spill 0.00 -> 0.00 GB, read 0.08 -> 0.08 GB, longest task 13 -> 4 s, peak JVM execution memory of a task 101 -> 101 MB; at 6 GB of input CPU 8984 -> 898 s, shuffle 0.88 -> 0.88 GB, spill 0.00 -> 0.00 GB, read 0.77 -> 0.77 GB, longest task 680 -> 57 s, peak JVM execution memory of a task 264 -> 264 MB; with hot keys, at 0.6 GB of input CPU 170 -> 121 s, shuffle 0.02 -> 0.02 GB, spill 0.00 -> 0.00 GB, read 0.07 -> 0.07 GB, longest task 11 -> 4 s, peak JVM execution memory of a task 101 -> 101 MB.

@@ -3,8 +3,8 @@
 A vector's components are its terms: component ``d`` of a query finds the vectors that are not zero there
 with the same sign.  The best such product bounds what a term can add.  Terms whose bounds together stay
 under the k-th best score so far are non-essential: a vector found by them alone can't compete.  The
-postings of the others are added up, the non-essential terms are probed, strongest first, while a
-vector can still compete, and what remains is scored in full.
+others are added up for many queries at once, the best of these sums raise the k-th best score, the non-essential
+terms are probed, strongest first, while a vector can still compete, and what remains is scored in full.
 """
 
 from __future__ import annotations
@@ -19,50 +19,61 @@ from pyspark.sql import functions as F
 from wattline.llm.text import table
 
 HITS = "query_id long, vec_id long, score long"
+#: Queries whose sums over a shard are held at once.
+TOGETHER = 64
 
 
 class Shard:
-    """Vectors of one shard, by term: ``postings[sign][d]`` holds the size of component d where it has that sign."""
+    """Vectors of one shard, by term: ``terms[d]`` holds component d of each, ``most[sign][d]`` its greatest size with that
+    sign, and ``heads[sign][d]`` the places of the vectors with the most of it."""
 
-    def __init__(self, ids: np.ndarray, vectors: np.ndarray):
+    def __init__(self, ids: np.ndarray, vectors: np.ndarray, seeds: int = 64):
         order = np.argsort(ids, kind="stable")
         self.ids, self.vectors = ids[order], vectors[order]
-        exact = self.vectors.T.astype(np.float64)
-        self.postings = np.stack([np.maximum(exact, 0), np.maximum(-exact, 0)])
-        self.most = self.postings.max(2)
-
-    def search(self, query_id: int, query: np.ndarray, k: int, seeds: int = 64) -> tuple[np.ndarray, np.ndarray]:
-        """Ids and scores of the k best vectors other than the query's own; equal scores go to smaller ids."""
-        sign, terms = (query < 0).astype(int), np.arange(len(query))
-        size = np.abs(query.astype(np.float64))
-        bounds = size * self.most[sign, terms]
-        order = terms[np.argsort(bounds, kind="stable")]
-        upto = np.cumsum(bounds[order]) * (1 + 1e-12)
-        own = self.ids == query_id
+        self.terms = np.ascontiguousarray(self.vectors.T, np.float64)
+        self.most = np.stack([self.terms.max(1), -self.terms.min(1)]).clip(0)
+        last = min(seeds, len(ids)) - 1
+        self.heads = np.stack([np.argpartition(x, last)[:, :seeds] for x in (-self.terms, self.terms)])
+
+    def kth_best(self, places: np.ndarray, query_id: int, query: np.ndarray, k: int) -> float:
+        """The k-th best score among some of the vectors, the query's own left out."""
+        scores = self.vectors[places[self.ids[places] != query_id]] @ query
+        return float(np.partition(scores, -k)[-k]) if len(scores) >= k else -np.inf
+
+    def search(self, query_ids: np.ndarray, queries: np.ndarray, k: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """For each query the ids and scores of the k best vectors other than its own; equal scores go to smaller ids.
+
+        One matrix product adds up the essential terms of all the queries.
+        """
+        parts, sign = queries.astype(np.float64), (queries < 0).astype(int)
+        bounds = np.abs(parts) * self.most[sign, np.arange(queries.shape[1])]
+        order = np.argsort(bounds, axis=1, kind="stable")
+        upto = np.cumsum(np.take_along_axis(bounds, order, 1), axis=1)
+        rounding = 1e-12 * (np.abs(parts) @ self.most.max(0))
         # The vectors with the most of the strongest term give a first k-th best score.
-        lead = self.postings[sign[order[-1]], order[-1]] if len(order) else np.zeros(len(own))
-        first = np.argpartition(-lead, min(seeds, len(lead) - 1))[:seeds]
-        scores = self.vectors[first[~own[first]]] @ query
-        floor = np.partition(scores, -k)[-k] if len(scores) >= k else -np.inf
-        weak = int(np.searchsorted(upto, floor, side="left"))
-        strong = order[weak:]
-        sums = np.zeros(len(own))
-        for s in (0, 1):
-            part = strong[sign[strong] == s]
-            sums += size[part] @ self.postings[s, part]
-        rest = upto[weak - 1] if weak else 0.0
-        alive = np.flatnonzero((sums + rest >= floor) & ~own)
-        sums = sums[alive]
-        for at in range(weak - 1, -1, -1):
-            if len(alive) <= 4 * k:
-                break
-            d = order[at]
-            sums = sums + size[d] * self.postings[sign[d], d, alive]
-            fit = sums + (upto[at - 1] if at else 0.0) >= floor
-            alive, sums = alive[fit], sums[fit]
-        scores = self.vectors[alive] @ query
-        best = np.argsort(-scores, kind="stable")[:k]
-        return self.ids[alive[best]], scores[best]
+        rows, top = np.arange(len(queries)), order[:, -1]
+        floors = [self.kth_best(*x, k) for x in zip(self.heads[sign[rows, top], top], query_ids, queries)]
+        weak = [int(np.searchsorted(u, floor, side="left")) for u, floor in zip(upto, floors)]
+        essential = parts.copy()
+        for row, terms, n in zip(essential, order, weak):
+            row[terms[:n]] = 0
+        for i, sums in enumerate(essential @ self.terms):
+            leaders = np.argpartition(-sums, min(4 * k, len(sums)) - 1)[: 4 * k]
+            floor = max(floors[i], self.kth_best(leaders, query_ids[i], queries[i], k)) - rounding[i]
+            rest = upto[i, weak[i] - 1] if weak[i] else 0.0
+            alive = np.flatnonzero(sums >= floor - rest)
+            alive = alive[self.ids[alive] != query_ids[i]]
+            sums = sums[alive]
+            for at in range(weak[i] - 1, -1, -1):
+                if len(alive) <= 4 * k:
+                    break
+                d = order[i, at]
+                sums = sums + parts[i, d] * self.terms[d, alive]
+                fit = sums + (upto[i, at - 1] if at else 0.0) >= floor
+                alive, sums = alive[fit], sums[fit]
+            scores = self.vectors[alive] @ queries[i]
+            best = np.argsort(-scores, kind="stable")[:k]
+            yield self.ids[alive[best]], scores[best]
 
 
 def _matrix(vectors: pd.Series, width: int) -> np.ndarray:
@@ -89,13 +100,15 @@ def top_k(vectors: DataFrame, is_query: Column, k: int = 5, shard_rows: int = 81
     queries = vectors.where(is_query).select("vec_id", "vector", part(2, blocks).alias("block"), each(shards).alias("shard"))
 
     def hits(asked: pd.DataFrame, held: pd.DataFrame) -> pd.DataFrame:
-        found: Iterator = iter(())
+        parts = []
         if len(asked) and len(held):
             width = max(1, asked["vector"].map(len).max(), held["vector"].map(len).max())
             shard = Shard(held["vec_id"].to_numpy(), _matrix(held["vector"], width))
-            pairs = zip(asked["vec_id"], _matrix(asked["vector"], width))
-            found = ((np.full(len(ids), q), ids, scores) for q, v in pairs for ids, scores in [shard.search(q, v, k)])
-        parts = [np.stack(x, 1) for x in found]
+            query_ids, queries = asked["vec_id"].to_numpy(), _matrix(asked["vector"], width)
+            for at in range(0, len(asked), TOGETHER):
+                some = query_ids[at : at + TOGETHER]
+                found = shard.search(some, queries[at : at + TOGETHER], k)
+                parts += [np.stack((np.full(len(ids), q), ids, scores), 1) for q, (ids, scores) in zip(some, found)]
         return pd.DataFrame(np.concatenate(parts) if parts else np.zeros((0, 3), np.int64), columns=["query_id", "vec_id", "score"])
 
     key = ("shard", "block")
