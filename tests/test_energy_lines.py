@@ -3,6 +3,7 @@ from functools import reduce
 
 from pyspark.sql import DataFrame
 
+from wattline.operators.tables import stage_by
 from wattline.plans import energy_load, nightly
 from wattline.sources import energy_csv
 from wattline.sources.raw_tables import read_table
@@ -54,6 +55,21 @@ def test_rejections_and_values(spark):
     assert values == {2: 1234.56, 7: None}
 
 
+def test_stored_lines_are_placed_and_rejected_without_parsing_again(spark, tmp_path):
+    # made-up landed lines: a repeated hour, one that can't be placed, bad lines, a missing text and a line that comes twice
+    good = "27.10.2024 {0};27.10.2024 {0};1.000,5"
+    repeated = [good.format(t) for t in ("02:00", "02:45", "02:00", "02:45", "03:00", "03:00")] + [None, "", "1;2", "x;y;1,0"]
+    other = FILE.replace("DE-LU", "AT")
+    df = lines(spark, repeated).unionByName(lines(spark, [good.format("02:15"), good.format("04:00")], other))
+    df = df.unionByName(df.where("line_no = 4"))
+    checked = stage_by(energy_csv.checked_lines(df), str(tmp_path / "checked"), [])
+    for of in (energy_csv.localized_lines, energy_csv.rejected_lines, energy_load.parsed_lines):
+        plain, stored = of(df), of(df, checked=checked)
+        assert sorted(map(repr, stored.select(plain.columns).collect())) == sorted(map(repr, plain.collect()))
+        parses = [" split(" in x._jdf.queryExecution().optimizedPlan().toString() for x in (plain, stored)]
+        assert parses == [True, False]
+
+
 def test_keyed_append_is_idempotent(spark, tmp_path):
     df = lines(spark, ["01.01.2024  00:00;01.01.2024  00:15;1,0", "01.01.2024  00:15;01.01.2024  00:30;2,0"])
     target = str(tmp_path / "actual_consumption")

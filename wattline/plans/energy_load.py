write_landing_parquet: parse landed lines once

Symptom: Writing the landing copies took 4176 JVM CPU seconds per input GB on 122,205 landed lines.
Evidence: The job parsed every line four times: for the rejects and for the copies, and both times once more to find the few lines of the repeated autumn hour. Those two extra passes returned 52 rows each and were, next to writing the files, its longest stages.
Fix: The lines are parsed once and stored, as the full load already does. Rejects, the placing on UTC and the copies read the stored columns. Rows are the same, also for missing texts and lines that come twice.
Effect: at 1 GB of input CPU 1155 -> 794 s, shuffle 0.52 -> 0.44 GB, spill 0.00 -> 0.00 GB, read 0.43 -> 0.42 GB, longest task 50 -> 52 s, peak JVM execution memory of a task 101 -> 71 MB; at 6 GB of input CPU 4810 -> 3209 s, shuffle 3.16 -> 2.70 GB, spill 0.00 -> 0.00 GB, read 2.64 -> 2.50 GB, longest task 204 -> 295 s, peak JVM execution memory of a task 352 -> 352 MB; with hot keys, at 1 GB of input CPU 1140 -> 813 s, shuffle 0.52 -> 0.44 GB, spill 0.00 -> 0.00 GB, read 0.43 -> 0.42 GB, longest task 40 -> 58 s, peak JVM execution memory of a task 101 -> 71 MB.

@@ -26,9 +26,12 @@ LONG_COLUMNS = ("feed", "area", "file_name", "line_no", "Datum_von", "Datum_bis"
                 "column_name", "value")
 
 
-def parsed_lines(lines: DataFrame, zone: str = BERLIN) -> DataFrame:
-    """Valid lines placed on UTC, with ``Datum_von``/``Datum_bis`` and a measure map."""
-    return _parsed(energy_csv.localized_lines(lines, zone))
+def parsed_lines(lines: DataFrame, zone: str = BERLIN, checked: DataFrame | None = None) -> DataFrame:
+    """Valid lines placed on UTC, with ``Datum_von``/``Datum_bis`` and a measure map.
+
+    ``checked`` may give the result of :func:`energy_csv.checked_lines`, if it is stored.
+    """
+    return _parsed(energy_csv.localized_lines(lines, zone, checked))
 
 
 def _parsed(placed: DataFrame) -> DataFrame:
@@ -151,13 +154,14 @@ def load_energy_files(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 # Landing copies partitioned by local day ------------------------------------------------------
 
-def write_landing_by_day(spark: SparkSession, lines: DataFrame, landing_path: str) -> DataFrame:
+def write_landing_by_day(spark: SparkSession, lines: DataFrame, landing_path: str,
+                         checked: DataFrame | None = None) -> DataFrame:
     """Write parsed lines as Parquet partitioned by feed, area and local day.
 
     A rerun replaces only the partitions it writes.  Returns one row per written
-    partition with its number of lines and contributing files.
+    partition with its number of lines and contributing files.  ``checked`` is that of :func:`parsed_lines`.
     """
-    parsed = materialize(loadable(parsed_lines(lines))
+    parsed = materialize(loadable(parsed_lines(lines, checked=checked))
                          .withColumn("local_date", F.to_date("local_from")))
     rows = landing_rows(parsed, feed_columns(parsed), "feed", "area", "local_date", "file_name", "line_no",
                         "local_from", "Datum_von", "Datum_bis")
@@ -171,8 +175,10 @@ def write_landing_parquet(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Landing copies of all parsed lines by feed, area and local day."""
     lines = read_table(spark, tables_dir, "energy_files")
     run = new_run_folder(spark, "energy-landing")
-    store_rejects(lines, run, dt.datetime.now(dt.timezone.utc))
-    return write_landing_by_day(spark, lines, f"{run}/landing/energy_by_day")
+    # the rejects and the copies both place the lines on UTC, which goes over them twice, so they are parsed and stored first
+    checked = tables.stage_by(energy_csv.checked_lines(lines), f"{run}/staging/checked_lines", [])
+    store_rejects(lines, run, dt.datetime.now(dt.timezone.utc), energy_csv.rejected_lines(lines, checked=checked))
+    return write_landing_by_day(spark, lines, f"{run}/landing/energy_by_day", checked)
 
 
 # Keyed append ----------------------------------------------------------------------------------

@@ -101,8 +101,13 @@ def checked_lines(lines: DataFrame) -> DataFrame:
     return _with_measures(classified_lines(lines), "reason")
 
 
-def valid_lines(lines: DataFrame) -> DataFrame:
-    """Valid data lines with measure labels, clean names and parsed values as arrays."""
+def valid_lines(lines: DataFrame, checked: DataFrame | None = None) -> DataFrame:
+    """Valid data lines with measure labels, clean names and parsed values as arrays.
+
+    ``checked`` may give the result of :func:`checked_lines`, if it is stored.
+    """
+    if checked is not None:
+        return checked.where(F.col("reason").isNull()).drop("reason")
     return _with_measures(classified_lines(lines).where(F.col("reason").isNull()))
 
 
@@ -186,9 +191,9 @@ def localize_lines(valid: DataFrame, zone: str = BERLIN, order_group: str = "fil
             .drop("_first", "_in_gap", "_ambiguous", "_day", "_n_steps", "_step_at"))
 
 
-def localized_lines(lines: DataFrame, zone: str = BERLIN) -> DataFrame:
-    """Valid lines with their UTC interval."""
-    return localize_lines(valid_lines(lines), zone)
+def localized_lines(lines: DataFrame, zone: str = BERLIN, checked: DataFrame | None = None) -> DataFrame:
+    """Valid lines with their UTC interval; ``checked`` is that of :func:`valid_lines`."""
+    return localize_lines(valid_lines(lines, checked), zone)
 
 
 def unreadable_files(lines: DataFrame) -> DataFrame:
@@ -205,13 +210,13 @@ def unreadable_files(lines: DataFrame) -> DataFrame:
                     strip_line_end(F.col("line")).alias("line")))
 
 
-def rejected_lines(lines: DataFrame, zone: str = BERLIN) -> DataFrame:
+def rejected_lines(lines: DataFrame, zone: str = BERLIN, checked: DataFrame | None = None) -> DataFrame:
     """Every line after the header that cannot be loaded, with the reason.
 
     Besides the parse reasons of :func:`classified_lines`, a valid line whose
-    start cannot be placed on UTC is ``unplaced``.
+    start cannot be placed on UTC is ``unplaced``.  ``checked`` is that of :func:`valid_lines`.
     """
-    return rejected_of(classified_lines(lines), localized_lines(lines, zone))
+    return rejected_of(classified_lines(lines) if checked is None else checked, localized_lines(lines, zone, checked))
 
 
 def rejected_of(classified: DataFrame, placed: DataFrame) -> DataFrame:
