@@ -1,9 +1,10 @@
 import datetime as dt
 from decimal import Decimal
+from fractions import Fraction
 
 from pyspark.sql import functions as F
 
-from wattline.operators.resample import interpolate_linear, lead_columns
+from wattline.operators.resample import interpolate_linear, lead_columns, linear_step
 from wattline.plans import weather
 
 T0 = dt.datetime(2024, 1, 1, tzinfo=dt.timezone.utc)
@@ -28,6 +29,20 @@ def test_interpolation_cases(spark):
     assert got["Hamburg"] == [350.0, 265.0, 180.0, 95.0, 10.0, 10.0, 10.0, 10.0]
 
 
+def test_steps_round_halves_away_from_zero_without_dividing_decimals(spark):
+    pairs = [(a, b) for a in ("-999999999.9", "-2.3", "-0.1", "0.0", "0.2", "7.7", "999999999.9", None)
+             for b in ("-999999999.8", "-0.3", "0.0", "0.1", "7.9", "999999999.9", None)]
+    df = spark.createDataFrame([(a, b, m) for a, b in pairs for m in (0, 10, 15, 30, 45)], "v string, w string, m int")
+    out = df.select("*", linear_step(F.col("v").cast("decimal(10,1)"), F.col("w").cast("decimal(10,1)"), F.col("m")).alias("x"))
+    for r in out.collect():
+        v, w = (None if x is None else Fraction(x) for x in (r["v"], r["v"] if r["w"] is None else r["w"]))
+        tenths = None if v is None else 10 * (v + (w - v) * r["m"] / 60)
+        want = None if v is None else (1 if tenths > 0 else -1) * int(abs(tenths) + Fraction(1, 2))
+        assert r["x"] == (None if want is None else Decimal(want) / 10), r
+    plan = out._jdf.queryExecution().optimizedPlan().toString()
+    assert "/ 60.0)" in plan and "/ 60)" not in plan
+
+
 def test_lead_crosses_blocks_and_gaps(spark):
     rows = [(1, "Kiel", h, float(h)) for h in (0, 1, 500, 2000)]
     df = hourly(spark, rows)

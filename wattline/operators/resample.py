@@ -9,6 +9,7 @@ table.  Gaps of any length are therefore handled exactly, with no fixed overlap.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from decimal import Decimal
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -72,18 +73,18 @@ def lead_columns(df: DataFrame, columns: Sequence[str], key: Sequence[str] | str
     return out
 
 
-def linear_step(value: Column, next_value: Column, minute: Column | int,
-                scale: int = 1, to_type: str = "decimal(10,1)") -> Column:
-    """``round(v + (w - v) * minute / 60)`` with ``w = v`` when the next value is missing.
+def linear_step(value: Column, next_value: Column, minute: Column | int, to_type: str = "decimal(10,1)") -> Column:
+    """``round(v + (w - v) * minute / 60)`` to one decimal, with ``w = v`` when the next value is missing.
 
-    Computed in exact decimals: the measures carry one decimal and minutes are
-    quarters of an hour, so the product is exact before rounding half away from zero.
+    The measures carry one decimal.  Counted in tenths they are whole numbers, which doubles hold exactly, as they do
+    the halves that round away from zero.  Dividing decimals gives the same at several times the cost.
     """
-    v = value.cast("decimal(12,1)")
-    w = F.coalesce(next_value.cast("decimal(12,1)"), v)
+    tenths = lambda x: F.rint(x.cast("decimal(12,1)").cast("double") * 10)
     m = minute if isinstance(minute, Column) else F.lit(minute)
-    stepped = v + (w - v) * m.cast("decimal(4,0)") / F.lit(60).cast("decimal(4,0)")
-    return F.round(stepped, scale).cast(to_type)
+    v = tenths(value)
+    stepped = v + (F.coalesce(tenths(next_value), v) - v) * m / 60
+    rounded = F.signum(stepped) * F.floor(F.abs(stepped) + 0.5)
+    return (rounded.cast("long").cast("decimal(12,0)") * F.lit(Decimal("0.1"))).cast(to_type)
 
 
 def interpolate_linear(df: DataFrame, columns: Sequence[str], key: Sequence[str] | str,
